@@ -167,16 +167,16 @@ def _simulate_block_fn(n_trials: int, seed: int, cfg: Config):
         n = len(players)
         # Draws depend only on (seed, event, block, field), never on which task runs them.
         rng = np.random.default_rng([int(seed), event_id & 0x7FFFFFFFFFFFFFFF, block])
-        z = rng.standard_normal((n_here, n, rounds))
+        z = rng.standard_normal((n_here, n, rounds), dtype=np.float32)
         # The shared round difficulty moves every entrant equally, so it changes
         # no cut, rank or probability; it is left out here.
         out = []
         for model, grp in pdf.groupby("model_type", sort=True):
             grp = grp.set_index("player_id").reindex(players)
-            mu = grp["mu"].to_numpy(dtype=float)
-            sigma = grp["sigma"].to_numpy(dtype=float)
+            mu = grp["mu"].to_numpy(dtype=np.float64)
+            sigma = grp["sigma"].to_numpy(dtype=np.float64)
             present = ~np.isnan(mu)
-            scores = -mu[None, :, None] + sigma[None, :, None] * z
+            scores = (-mu[None, :, None] + sigma[None, :, None] * z).astype(np.float64)
             scores = np.where(present[None, :, None], scores, np.inf)
             n_live = int(present.sum())
             first = scores[:, :, :cut_after].sum(axis=2)
@@ -231,6 +231,13 @@ def simulate_outcomes(params: DataFrame, names: DataFrame, n_trials: int | None
     work = params.select("event_id", "model_type", "player_id", "mu", "sigma").join(blocks, "event_id").select(
         "*", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)).alias("block")
     )
+    # The input rows are few and small while the work per group is heavy, so
+    # size-based partition coalescing would put every block in one task.  An
+    # explicit partition count (kept by adaptive execution) spreads the
+    # blocks over the cluster; the grouping below reuses this partitioning.
+    total_blocks = blocks.agg(F.sum("_blocks")).first()[0] or 1
+    slots = params.sparkSession.sparkContext.defaultParallelism
+    work = work.repartition(int(max(1, min(total_blocks, 4 * slots))), "event_id", "block")
     counts = work.groupBy("event_id", "block").applyInPandas(_simulate_block_fn(n_trials, seed, cfg), COUNT_SCHEMA)
     totals = counts.groupBy("event_id", "model_type", "player_id").agg(
         *[F.sum(c).alias(c) for c in ("trials", "wins", "top5", "top10", "top25", "missed_cut")]
