@@ -56,13 +56,27 @@ def land_rounds(round_feed: DataFrame, cfg: Config = DEFAULT) -> DataFrame:
     )
 
 
+def played_round_count(n_rounds: int = 4) -> Column:
+    """Number of non-null round structs of a record."""
+    total = F.lit(0)
+    for k in range(1, n_rounds + 1):
+        total = total + F.col(f"round_{k}").isNotNull().cast("int")
+    return total
+
+
 def latest_records(round_feed: DataFrame) -> DataFrame:
     """Keep the latest fetch of each (event, season, player) record.
 
-    ``row_number() = 1`` is planned with a partial per-partition top-1 before
-    the shuffle, so exact repeats and stale fetches are dropped map-side.
+    Records fetched at the same instant should be repeats; when they are not,
+    the one with more played rounds wins, then the greater name and finish
+    text, so the choice never depends on partitioning.  ``row_number() = 1``
+    is planned with a partial per-partition top-1 before the shuffle, so
+    repeats and stale fetches are dropped map-side.
     """
-    w = Window.partitionBy(*RECORD_KEY).orderBy(F.col("fetched_at").desc())
+    w = Window.partitionBy(*RECORD_KEY).orderBy(
+        F.col("fetched_at").desc(), played_round_count().desc(),
+        F.col("player_name").desc_nulls_last(), F.col("fin_text").desc_nulls_last(),
+    )
     return round_feed.withColumn("_pick", F.row_number().over(w)).where("_pick = 1").drop("_pick")
 
 
