@@ -161,43 +161,45 @@ def _simulate_block_fn(n_trials: int, seed: int, cfg: Config):
         event_id = int(pdf["event_id"].iloc[0])
         block = int(pdf["block"].iloc[0])
         per_block = int(pdf["trials_per_block"].iloc[0])
-        start = block * per_block
-        n_here = min(per_block, n_trials - start)
+        n_here = min(per_block, n_trials - block * per_block)
         players = np.sort(pdf["player_id"].unique())
         n = len(players)
         # Draws depend only on (seed, event, block, field), never on which task runs them.
         rng = np.random.default_rng([int(seed), event_id & 0x7FFFFFFFFFFFFFFF, block])
-        z = rng.standard_normal((n_here, n, rounds), dtype=np.float32)
-        # The shared round difficulty moves every entrant equally, so it changes
-        # no cut, rank or probability; it is left out here.
+        # Cut and finish depend on the sums of rounds before and after the cut only.
+        # A sum of m independent standard normals is sqrt(m) times one, so two
+        # draws per entrant and trial carry the whole distribution.  The shared
+        # round difficulty moves every entrant equally, so it changes no cut,
+        # rank or probability and is left out here.
+        early = rng.standard_normal((n_here, n), dtype=np.float32) * np.float32(np.sqrt(cut_after))
+        late = rng.standard_normal((n_here, n), dtype=np.float32) * np.float32(np.sqrt(rounds - cut_after))
+        kth = [k - 1 for k in ks if k < n]
         out = []
         for model, grp in pdf.groupby("model_type", sort=True):
             grp = grp.set_index("player_id").reindex(players)
             mu = grp["mu"].to_numpy(dtype=np.float64)
             sigma = grp["sigma"].to_numpy(dtype=np.float64)
             present = ~np.isnan(mu)
-            scores = (-mu[None, :, None] + sigma[None, :, None] * z).astype(np.float64)
-            scores = np.where(present[None, :, None], scores, np.inf)
-            n_live = int(present.sum())
-            first = scores[:, :, :cut_after].sum(axis=2)
-            if n_live >= cut_top_n:
+            mu32 = np.where(present, mu, 0.0).astype(np.float32)
+            sd32 = np.where(present, sigma, 0.0).astype(np.float32)
+            first = early * sd32 - np.float32(cut_after) * mu32
+            first[:, ~present] = np.inf
+            if int(present.sum()) >= cut_top_n:
                 nth = np.partition(first, cut_top_n - 1, axis=1)[:, cut_top_n - 1]
-                line = np.maximum(nth, first.min(axis=1) + cut_within)
-                made = first <= line[:, None]
+                made = first <= (np.maximum(nth, first.min(axis=1) + np.float32(cut_within)))[:, None]
             else:
                 made = np.isfinite(first)
-            total = np.where(made, scores.sum(axis=2), np.inf)
-            best = total.min(axis=1)
-            wins = made & (total == best[:, None])
-            counts = {"wins": wins.sum(axis=0)}
+            total = first + late * sd32 - np.float32(rounds - cut_after) * mu32
+            total[~made] = np.inf
+            counts = {"wins": (made & (total == total.min(axis=1)[:, None])).sum(axis=0)}
+            # Continuous draws do not tie, so "within the first k" is "at most the
+            # k-th smallest survivor total"; one partial sort gives every k.
+            part = np.partition(total, kth, axis=1) if kth else None
             for k in ks:
-                # Continuous draws do not tie, so "within the first k" is "at most the
-                # k-th smallest survivor total"; a partial sort per trial is enough.
                 if k >= n:
                     inside = made
                 else:
-                    kth = np.partition(total, k - 1, axis=1)[:, k - 1]
-                    inside = made & (total <= kth[:, None])
+                    inside = made & (total <= part[:, k - 1][:, None])
                 counts[f"top{k}"] = inside.sum(axis=0)
             counts["missed_cut"] = (~made).sum(axis=0)
             frame = pd.DataFrame({"player_id": players, **counts})[present]
