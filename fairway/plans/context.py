@@ -3,20 +3,58 @@
 A :class:`Lakehouse` builds each view once per job and hands the same
 DataFrame to every consumer.  The views that many others read (staged
 rounds, the current field, entrant features, the training set and the ridge
-solutions) are materialised when first used, so each is computed once per
-job and later plans start from stored rows.
+solutions) are materialised when first used and shared by later jobs of the
+same session while the raw files are unchanged, so later plans start from
+stored rows instead of the raw feeds.
 """
 
 from __future__ import annotations
 
-from functools import cached_property
+from functools import cached_property, wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
 from fairway.config import DEFAULT, Config
 from fairway.operators import evaluation, features, forecast, history, reporting, ridge, scenarios, staging
 from fairway.session import materialize
-from fairway.sources.tables import read_table
+from fairway.sources.tables import RAW_TABLES, read_table, table_path
+
+# Materialised views shared by the jobs of one session, keyed by the state of
+# the raw files they were built from; a changed input file gives a new key.
+_SHARED: dict[tuple, DataFrame] = {}
+
+
+def _input_signature(spark: SparkSession, tables_dir: str) -> tuple:
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    state = []
+    for name in RAW_TABLES:
+        path = jvm.org.apache.hadoop.fs.Path(table_path(tables_dir, name))
+        fs = path.getFileSystem(conf)
+        if not fs.exists(path):
+            state.append((name, None))
+            continue
+        total, latest = 0, 0
+        for status in fs.listStatus(path):
+            total += status.getLen()
+            latest = max(latest, status.getModificationTime())
+        state.append((name, total, latest))
+    return tuple(state)
+
+
+def shared(build):
+    """Materialise a view once per session and input state; later jobs reuse it."""
+
+    @wraps(build)
+    def view(self: "Lakehouse") -> DataFrame:
+        key = (self.spark.sparkContext.applicationId, self.tables_dir, self.cfg, build.__name__, self.signature)
+        found = _SHARED.get(key)
+        if found is None:
+            found = materialize(build(self))
+            _SHARED[key] = found
+        return found
+
+    return cached_property(view)
 
 
 class Lakehouse:
@@ -27,13 +65,17 @@ class Lakehouse:
         self.tables_dir = tables_dir
         self.cfg = cfg
 
+    @cached_property
+    def signature(self) -> tuple:
+        return _input_signature(self.spark, self.tables_dir)
+
     def raw(self, name: str) -> DataFrame:
         return read_table(self.spark, self.tables_dir, name)
 
     # staging -----------------------------------------------------------------
-    @cached_property
+    @shared
     def rounds(self) -> DataFrame:
-        return materialize(staging.stage_rounds(self.raw("round_feed"), self.cfg))
+        return staging.stage_rounds(self.raw("round_feed"), self.cfg)
 
     @cached_property
     def players(self) -> DataFrame:
@@ -55,9 +97,9 @@ class Lakehouse:
     def decompositions(self) -> DataFrame:
         return staging.stage_decompositions(self.raw("decomposition_feed"))
 
-    @cached_property
+    @shared
     def field(self) -> DataFrame:
-        return materialize(staging.current_event_field(self.raw("field_feed"), self.raw("tournaments")))
+        return staging.current_event_field(self.raw("field_feed"), self.raw("tournaments"))
 
     @cached_property
     def vendor_choice(self) -> DataFrame:
@@ -105,24 +147,24 @@ class Lakehouse:
     def fit(self) -> DataFrame:
         return features.fit_score(self.field, self.skills, self.profile, self.cfg)
 
-    @cached_property
+    @shared
     def entrant_features(self) -> DataFrame:
-        return materialize(features.entrant_features(
+        return features.entrant_features(
             self.field, self.rankings, self.skills, self.career, self.volatility,
             self.profile, self.fit, self.momentum, self.cfg,
-        ))
+        )
 
-    @cached_property
+    @shared
     def training(self) -> DataFrame:
-        return materialize(features.training_set(
+        return features.training_set(
             self.season_means, self.expanding_prior, self.prior_dist, self.dist_baseline,
             self.skills, self.approach, self.cfg,
-        ))
+        )
 
     # model -------------------------------------------------------------------
-    @cached_property
+    @shared
     def solutions(self) -> DataFrame:
-        return materialize(ridge.ridge_solutions(self.training, self.cfg))
+        return ridge.ridge_solutions(self.training, self.cfg)
 
     @cached_property
     def models(self) -> DataFrame:
@@ -159,7 +201,7 @@ class Lakehouse:
     def prediction_ranks(self) -> DataFrame:
         return evaluation.prediction_ranks(self.signals)
 
-    @cached_property
+    @shared
     def backtest(self) -> DataFrame:
         return evaluation.run_backtest(self.prediction_ranks, self.standings, self.cfg)
 

@@ -25,8 +25,12 @@ def check_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.check_schema(spark, present, REQUIRED_COLUMNS)
 
 
-def check_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
-    lake = Lakehouse(spark, tables_dir)
+def _lake(spark: SparkSession, tables_dir: str, lake: Lakehouse | None) -> Lakehouse:
+    return lake if lake is not None else Lakehouse(spark, tables_dir)
+
+
+def check_keys(spark: SparkSession, tables_dir: str, lake: Lakehouse | None = None) -> DataFrame:
+    lake = _lake(spark, tables_dir, lake)
     subjects = [
         ("stage_players", lake.players, ("player_id",)),
         ("stage_rankings", lake.rankings, ("player_id",)),
@@ -41,8 +45,8 @@ def check_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.union_all(quality.check_keys(df, name, keys) for name, df, keys in subjects)
 
 
-def check_accepted_values(spark: SparkSession, tables_dir: str) -> DataFrame:
-    lake = Lakehouse(spark, tables_dir)
+def check_accepted_values(spark: SparkSession, tables_dir: str, lake: Lakehouse | None = None) -> DataFrame:
+    lake = _lake(spark, tables_dir, lake)
     return quality.union_all([
         quality.check_accepted_values(lake.rounds, "stage_rounds.is_anomalous", "is_anomalous", [True, False]),
         quality.check_accepted_values(lake.rounds, "stage_rounds.round_num", "round_num", [1, 2, 3, 4]),
@@ -67,8 +71,8 @@ EVENT_BOUNDS = {
 
 
 def check_row_counts(spark: SparkSession, tables_dir: str, table_bounds: dict | None = None,
-                     event_bounds: dict | None = None) -> DataFrame:
-    lake = Lakehouse(spark, tables_dir)
+                     event_bounds: dict | None = None, lake: Lakehouse | None = None) -> DataFrame:
+    lake = _lake(spark, tables_dir, lake)
     tb = TABLE_BOUNDS if table_bounds is None else table_bounds
     eb = EVENT_BOUNDS if event_bounds is None else event_bounds
     per_event = {
@@ -98,21 +102,22 @@ def check_anomaly_flag(spark: SparkSession, tables_dir: str) -> DataFrame:
         quality.check_flag_season(read_table(spark, tables_dir, "tournaments"), "tournaments"))
 
 
-def check_feature_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality.check_feature_ranges(Lakehouse(spark, tables_dir).entrant_features)
+def check_feature_ranges(spark: SparkSession, tables_dir: str, lake: Lakehouse | None = None) -> DataFrame:
+    return quality.check_feature_ranges(_lake(spark, tables_dir, lake).entrant_features)
 
 
-def check_forecast_plausibility(spark: SparkSession, tables_dir: str, results: DataFrame | None = None) -> DataFrame:
+def check_forecast_plausibility(spark: SparkSession, tables_dir: str, results: DataFrame | None = None,
+                                lake: Lakehouse | None = None) -> DataFrame:
     """Plausibility of forecast results; by default the vendor forecasts stand in for them."""
-    lake = Lakehouse(spark, tables_dir)
+    lake = _lake(spark, tables_dir, lake)
     if results is None:
         results = reporting.results_from_vendor(lake.raw("vendor_forecast"))
     return quality.check_forecast_plausibility(results, lake.entrant_features)
 
 
 def check_required_members(spark: SparkSession, tables_dir: str, fragments: Sequence[str] = (), k: int = 10,
-                           at_least: int = 3) -> DataFrame:
-    lake = Lakehouse(spark, tables_dir)
+                           at_least: int = 3, lake: Lakehouse | None = None) -> DataFrame:
+    lake = _lake(spark, tables_dir, lake)
     return quality.check_required_members(lake.field, top_entrants(lake.entrant_features, k), fragments, at_least)
 
 
@@ -124,16 +129,17 @@ def run_quality_checks(spark: SparkSession, tables_dir: str, warehouse: str | No
     Key and value tests on staged tables come first.  With ``fail=True`` a
     failed check raises :class:`QualityCheckFailed` after the report is stored.
     """
+    lake = Lakehouse(spark, tables_dir)
     frames = [
         check_schema(spark, tables_dir),
-        check_keys(spark, tables_dir),
-        check_accepted_values(spark, tables_dir),
-        check_row_counts(spark, tables_dir),
+        check_keys(spark, tables_dir, lake),
+        check_accepted_values(spark, tables_dir, lake),
+        check_row_counts(spark, tables_dir, lake=lake),
         check_season_coverage(spark, tables_dir),
         check_anomaly_flag(spark, tables_dir),
-        check_feature_ranges(spark, tables_dir),
-        check_forecast_plausibility(spark, tables_dir, results),
-        check_required_members(spark, tables_dir, fragments),
+        check_feature_ranges(spark, tables_dir, lake),
+        check_forecast_plausibility(spark, tables_dir, results, lake),
+        check_required_members(spark, tables_dir, fragments, lake=lake),
     ]
     report = publish(spark, quality.overall(quality.union_all(frames)), "quality_report", warehouse)
     if fail:
