@@ -333,6 +333,278 @@ DISPLAY_NAMES_SQL = """SELECT player_id, player_name,
     ELSE player_name END AS display_name
 FROM golfers"""
 
+STAGE_APPROACH_SQL = f"""SELECT player_id, player_name,
+  {_nn('app_50_100_fw_sg_per_shot')} AS sg_50_100_fw, {_nn('app_100_150_fw_sg_per_shot')} AS sg_100_150_fw,
+  {_nn('app_150_200_fw_sg_per_shot')} AS sg_150_200_fw, {_nn('app_over_200_fw_sg_per_shot')} AS sg_over_200_fw,
+  {_nn('app_under_150_rgh_sg_per_shot')} AS sg_under_150_rgh, {_nn('app_over_150_rgh_sg_per_shot')} AS sg_over_150_rgh
+FROM approach_feed"""
+
+STAGE_DECOMPOSITIONS_SQL = f"""SELECT event_id, event_name, player_id, player_name,
+  {_nn('timing_adjustment')} AS timing_adjustment, {_nn('baseline_pred')} AS baseline_pred,
+  {_nn('final_pred')} AS final_pred FROM decomposition_feed"""
+
+STAGE_FORECAST_ARCHIVE_SQL = f"""SELECT event_id, season, player_id, player_name, fin_text,
+  {_nn('win')} AS win_pct, {_nn('top_3')} AS top3_pct, {_nn('top_5')} AS top5_pct, {_nn('top_10')} AS top10_pct,
+  {_nn('top_20')} AS top20_pct, {_nn('top_30')} AS top30_pct, {_nn('make_cut')} AS make_cut_pct,
+  {_nn('first_round_leader')} AS first_round_leader_pct FROM forecast_archive"""
+
+INGEST_HISTORICAL_ROUNDS_SQL = "\nUNION ALL\n".join(
+    f"""SELECT event_id, season, player_id, player_name, fin_text, CAST({k} AS INTEGER) AS round_num,
+  round_{k}.score AS score, round_{k}.sg_total AS sg_total, round_{k}.sg_ott AS sg_ott, round_{k}.sg_app AS sg_app,
+  round_{k}.sg_arg AS sg_arg, round_{k}.sg_putt AS sg_putt, round_{k}.driving_acc AS driving_acc,
+  round_{k}.driving_dist AS driving_dist, season = 2020 AS is_anomalous, fetched_at
+FROM round_feed WHERE round_{k} IS NOT NULL"""
+    for k in (1, 2, 3, 4)
+)
+
+# Country codes as the display map lists them (three letters -> two letters).
+_COUNTRY_PAIRS = (
+    ("USA", "US"), ("ENG", "GB"), ("SCO", "GB"), ("WAL", "GB"), ("NIR", "GB"), ("AUS", "AU"), ("ESP", "ES"),
+    ("JPN", "JP"), ("KOR", "KR"), ("RSA", "ZA"), ("CAN", "CA"), ("IRL", "IE"), ("GER", "DE"), ("FRA", "FR"),
+    ("ITA", "IT"), ("SWE", "SE"), ("NOR", "NO"), ("DEN", "DK"), ("FIN", "FI"), ("ARG", "AR"), ("COL", "CO"),
+    ("MEX", "MX"), ("CHN", "CN"), ("NZL", "NZ"), ("AUT", "AT"), ("BEL", "BE"), ("NED", "NL"), ("CZE", "CZ"),
+    ("THA", "TH"), ("FIJ", "FJ"),
+)
+_ISO2 = "CASE upper(country_code) " + " ".join(f"WHEN '{a}' THEN '{b}'" for a, b in _COUNTRY_PAIRS) + " ELSE '' END"
+
+ENRICH_COUNTRY_SQL = f"""WITH c AS (SELECT player_id, country_code, coalesce({_ISO2}, '') AS iso2 FROM golfers)
+SELECT player_id, country_code, iso2,
+  CASE WHEN iso2 = '' THEN '' ELSE chr(127462 + ascii(substr(iso2, 1, 1)) - 65) || chr(127462 + ascii(substr(iso2, 2, 1)) - 65) END AS flag
+FROM c"""
+
+LOOKUP_PLAYER_SQL = """SELECT * FROM golfers
+WHERE CAST(player_id AS VARCHAR) = '' OR player_name = '' OR contains(player_name, '')"""
+
+TRAINING_CTE = f"""{PRIOR_CTE},
+sm AS (SELECT event_id, player_id, season, max(player_name) AS player_name, avg(sg_total) AS sg_mean FROM usable GROUP BY ALL),
+ep AS (
+  SELECT a.event_id, a.player_id, a.season, coalesce(avg(b.sg_mean), 0.0) AS prior_venue_sg,
+    count(b.sg_mean) AS prior_appearances
+  FROM sm a LEFT JOIN sm b ON a.event_id = b.event_id AND a.player_id = b.player_id AND b.season < a.season
+  GROUP BY ALL
+),
+base AS (SELECT event_id, season, avg(CASE WHEN prior_dist_rounds >= 4 THEN prior_dist_mean END) AS field_avg_dist
+  FROM prior GROUP BY ALL),
+tskills AS (SELECT player_id, {_nn('sg_app')} AS sg_app, {_nn('sg_putt')} AS sg_putt, {_nn('sg_ott')} AS sg_ott,
+  {_nn('sg_arg')} AS sg_arg FROM skill_feed),
+tappr AS (SELECT player_id, {_nn('app_over_200_fw_sg_per_shot')} AS sg_over_200_fw FROM approach_feed),
+training AS (
+  SELECT sm.event_id, sm.player_id, sm.season, sm.player_name, sm.sg_mean AS sg_total,
+    k.sg_app AS sg_approach, k.sg_putt AS sg_putting, k.sg_ott AS sg_off_tee, k.sg_arg AS sg_around_green,
+    ep.prior_venue_sg, ep.prior_appearances,
+    coalesce(p.prior_dist_mean - b.field_avg_dist, 0.0) AS driving_dist_vs_avg,
+    coalesce(a.sg_over_200_fw, 0.0) AS long_approach_sg
+  FROM sm LEFT JOIN ep USING (event_id, player_id, season) LEFT JOIN prior p USING (event_id, player_id, season)
+  LEFT JOIN base b USING (event_id, season) LEFT JOIN tskills k USING (player_id) LEFT JOIN tappr a USING (player_id)
+  WHERE sm.season >= 2021
+)"""
+
+BUILD_TRAINING_SET_SQL = f"WITH {TRAINING_CTE} SELECT * FROM training"
+
+SEASON_DISTRIBUTION_SQL = f"""WITH {TRAINING_CTE},
+d AS (
+  SELECT event_id, season, count(*) AS n_rows,
+    count(*) FILTER (WHERE sg_total IS NOT NULL AND sg_approach IS NOT NULL AND sg_putting IS NOT NULL
+      AND sg_off_tee IS NOT NULL AND sg_around_green IS NOT NULL AND prior_venue_sg IS NOT NULL
+      AND prior_appearances IS NOT NULL AND driving_dist_vs_avg IS NOT NULL AND long_approach_sg IS NOT NULL) AS n_complete
+  FROM training GROUP BY ALL
+)
+SELECT *, count(*) OVER (PARTITION BY event_id) AS n_seasons FROM d"""
+
+HISTORICAL_MANUAL_SIGNAL_SQL = f"""WITH {TRAINING_CTE},
+early AS (
+  SELECT t.event_id, t.season, t.player_id,
+    (SELECT avg(u.sg_total) FROM usable u WHERE u.event_id = t.event_id AND u.player_id = t.player_id
+       AND u.season < t.season) AS prior, 0.0 AS gap, 0.0 AS long
+  FROM (SELECT DISTINCT event_id, season, player_id FROM sr WHERE season = 2019) t
+),
+late AS (
+  SELECT event_id, season, player_id, prior_venue_sg AS prior, driving_dist_vs_avg AS gap, long_approach_sg AS long
+  FROM training WHERE season BETWEEN 2021 AND 2025
+),
+r AS (SELECT * FROM early UNION ALL SELECT * FROM late),
+j AS (
+  SELECT r.*,
+    coalesce({_nn('s.sg_app')}, 0) AS app, coalesce({_nn('s.sg_putt')}, 0) AS putt, coalesce({_nn('s.sg_ott')}, 0) AS ott,
+    coalesce({_nn('s.sg_arg')}, 0) AS arg, coalesce({_nn('s.driving_acc')}, 0) AS acc,
+    coalesce({_nn('g.skill_estimate')}, 0) AS overall
+  FROM r LEFT JOIN skill_feed s USING (player_id) LEFT JOIN rating_feed g USING (player_id)
+),
+f AS (
+  SELECT *, 0.28 * app + 0.20 * putt + 0.04 * ott + 0.18 * arg + 0.16 * coalesce(gap, 0) + 0.10 * coalesce(long, 0)
+    + 0.04 * acc AS fit_proxy FROM j
+)
+SELECT event_id, season, player_id, fit_proxy,
+  (0.40 * overall + 0.30 * coalesce(prior, 0) + 0.20 * fit_proxy) * CASE WHEN overall = 0 THEN 0.6 ELSE 1.0 END AS signal
+FROM f"""
+
+SCORE_CONTRIBUTIONS_SQL = f"""WITH {FEATURES_CTE}
+SELECT event_id, player_id, 'overall' AS component, 0.40 AS weight, sg_overall_rolling AS value,
+  0.40 * sg_overall_rolling AS contribution FROM features
+UNION ALL SELECT event_id, player_id, 'venue_history', 0.30, venue_sg_total, 0.30 * venue_sg_total FROM features
+UNION ALL SELECT event_id, player_id, 'fit', 0.20, fit_score, 0.20 * fit_score FROM features
+UNION ALL SELECT event_id, player_id, 'momentum', 0.10, momentum_delta, 0.10 * momentum_delta FROM features"""
+
+EXTRACT_CTE = f"""{FEATURES_CTE},
+hf AS (SELECT DISTINCT event_id FROM vendor_forecast WHERE model_key = 'baseline_history_fit'),
+chosen AS (
+  SELECT event_id, player_id, {_nn('win')} / 100.0 AS benchmark_win_pct FROM vendor_forecast
+  WHERE model_key = 'baseline_history_fit' OR (model_key = 'baseline' AND event_id NOT IN (SELECT event_id FROM hf))
+),
+results AS (
+  SELECT event_id, model_key AS model_type, player_id, player_name, {_nn('win')} / 100.0 AS win_pct,
+    {_nn('top_5')} / 100.0 AS top5_pct, {_nn('top_10')} / 100.0 AS top10_pct, 1.0 - {_nn('make_cut')} / 100.0 AS miss_cut_pct
+  FROM vendor_forecast
+),
+extract AS (
+  SELECT r.event_id, r.model_type, r.player_id, r.player_name, g.country, g.country_code, f.vendor_rank,
+    r.win_pct, r.top5_pct, r.top10_pct, r.miss_cut_pct, f.fit_score, c.benchmark_win_pct
+  FROM results r LEFT JOIN golfers g USING (player_id) LEFT JOIN features f USING (event_id, player_id)
+  LEFT JOIN chosen c USING (event_id, player_id)
+),
+comparison AS (
+  SELECT event_id, player_id,
+    CASE WHEN count(*) FILTER (WHERE model_type = 'baseline_history_fit') > 0
+      THEN max(win_pct) FILTER (WHERE model_type = 'baseline_history_fit') ELSE 0.0 END AS win_baseline_history_fit,
+    CASE WHEN count(*) FILTER (WHERE model_type = 'baseline') > 0
+      THEN max(win_pct) FILTER (WHERE model_type = 'baseline') ELSE 0.0 END AS win_baseline,
+    max(benchmark_win_pct) AS benchmark
+  FROM extract GROUP BY ALL
+)"""
+
+PUBLISH_RANKINGS_EXTRACT_SQL = f"WITH {EXTRACT_CTE} SELECT * FROM extract"
+MODEL_COMPARISON_SQL = f"WITH {EXTRACT_CTE} SELECT * FROM comparison"
+
+BENCHMARK_EDGE_SQL = f"""WITH {EXTRACT_CTE}
+SELECT event_id, model_type, player_id, 100 * win_pct - 100 * benchmark_win_pct AS edge_pp,
+  CAST(sign(100 * win_pct - 100 * benchmark_win_pct) AS INTEGER) AS edge_sign FROM extract"""
+
+_DISPLAY = ("CASE WHEN strpos(player_name, ', ') > 0 THEN substr(player_name, strpos(player_name, ', ') + 2) || ' ' "
+            "|| substr(player_name, 1, strpos(player_name, ', ') - 1) ELSE player_name END")
+
+RENDER_LEADERBOARD_SQL = f"""WITH {EXTRACT_CTE},
+rows AS (SELECT * FROM extract WHERE model_type = 'baseline_history_fit'),
+graded AS (
+  SELECT *,
+    CASE WHEN fit_score IS NOT NULL THEN
+      (rank() OVER (PARTITION BY event_id ORDER BY fit_score DESC NULLS LAST)
+       + (count(*) OVER (PARTITION BY event_id, fit_score) - 1) / 2.0)
+      / count(fit_score) OVER (PARTITION BY event_id) END AS p
+  FROM rows
+),
+board AS (
+  SELECT event_id,
+    CAST(row_number() OVER (PARTITION BY event_id ORDER BY win_pct DESC NULLS LAST, player_id) AS INTEGER) AS position,
+    player_id, {_DISPLAY} AS display_name, win_pct * 100 AS win, top5_pct * 100 AS top5, top10_pct * 100 AS top10,
+    miss_cut_pct * 100 AS miss_cut,
+    CASE WHEN p <= 0.10 THEN 'A+' WHEN p <= 0.25 THEN 'A' WHEN p <= 0.45 THEN 'B+' WHEN p <= 0.65 THEN 'B'
+      WHEN p <= 0.80 THEN 'C+' ELSE 'C' END AS fit_grade,
+    benchmark_win_pct
+  FROM graded
+)
+SELECT event_id, position, player_id, display_name, win, top5, top10, miss_cut, fit_grade,
+  CASE WHEN max(win) OVER (PARTITION BY event_id) > 0 THEN 100 * win / max(win) OVER (PARTITION BY event_id) ELSE 0.0 END AS win_bar,
+  win - 100 * benchmark_win_pct AS edge, CAST(sign(win - 100 * benchmark_win_pct) AS INTEGER) AS edge_sign
+FROM board"""
+
+REFRESH_EVENT_FIELD_SQL = f"""WITH
+cal AS (SELECT DISTINCT event_id, season, lower(event_name) AS cname FROM tournaments),
+matching AS (
+  SELECT f.* FROM field_feed f JOIN cal c ON f.event_id = c.event_id AND f.season = c.season
+  WHERE contains(lower(f.event_name), c.cname)
+),
+snaps AS (
+  SELECT event_id, fetched_at, row_number() OVER (PARTITION BY event_id ORDER BY fetched_at DESC) AS age
+  FROM (SELECT DISTINCT event_id, fetched_at FROM matching)
+),
+lat AS (SELECT DISTINCT m.event_id, m.player_id, m.player_name FROM matching m JOIN snaps s USING (event_id, fetched_at) WHERE age = 1),
+prev AS (SELECT DISTINCT m.event_id, m.player_id, m.player_name FROM matching m JOIN snaps s USING (event_id, fetched_at) WHERE age = 2),
+diff AS (
+  SELECT coalesce(l.event_id, p.event_id) AS event_id, coalesce(l.player_id, p.player_id) AS player_id,
+    CASE WHEN l.player_id IS NOT NULL THEN l.player_name ELSE p.player_name END AS player_name,
+    CASE WHEN l.player_id IS NOT NULL THEN 'added' ELSE 'removed' END AS change
+  FROM lat l FULL JOIN prev p ON l.event_id = p.event_id AND l.player_id = p.player_id
+  WHERE l.player_id IS NULL OR p.player_id IS NULL
+)
+SELECT d.*, s.fetched_at AS snapshot_at FROM diff d JOIN snaps s ON s.event_id = d.event_id AND s.age = 1"""
+
+CHECK_ANOMALY_FLAG_SQL = f"""WITH landed AS ({INGEST_HISTORICAL_ROUNDS_SQL})
+SELECT 'flag_missing_2020' AS "check", 'landed_rounds' AS subject,
+  CAST(count(*) FILTER (WHERE season = 2020 AND NOT coalesce(is_anomalous, false)) AS DOUBLE) AS observed,
+  count(*) FILTER (WHERE season = 2020 AND NOT coalesce(is_anomalous, false)) = 0 AS passed FROM landed
+UNION ALL
+SELECT 'flag_outside_2020', 'landed_rounds',
+  CAST(count(*) FILTER (WHERE season <> 2020 AND coalesce(is_anomalous, false)) AS DOUBLE),
+  count(*) FILTER (WHERE season <> 2020 AND coalesce(is_anomalous, false)) = 0 FROM landed
+UNION ALL
+SELECT 'flag_missing_2020', 'tournaments',
+  CAST(count(*) FILTER (WHERE season = 2020 AND NOT coalesce(is_anomalous, false)) AS DOUBLE),
+  count(*) FILTER (WHERE season = 2020 AND NOT coalesce(is_anomalous, false)) = 0 FROM tournaments
+UNION ALL
+SELECT 'flag_outside_2020', 'tournaments',
+  CAST(count(*) FILTER (WHERE season <> 2020 AND coalesce(is_anomalous, false)) AS DOUBLE),
+  count(*) FILTER (WHERE season <> 2020 AND coalesce(is_anomalous, false)) = 0 FROM tournaments"""
+
+CHECK_ACCEPTED_VALUES_SQL = f"""WITH {STAGED_ROUNDS_CTE}
+SELECT 'accepted_values' AS "check", 'stage_rounds.is_anomalous' AS subject,
+  CAST(count(*) FILTER (WHERE is_anomalous IS NOT NULL AND is_anomalous NOT IN (true, false)) AS DOUBLE) AS observed,
+  count(*) FILTER (WHERE is_anomalous IS NOT NULL AND is_anomalous NOT IN (true, false)) = 0 AS passed FROM sr
+UNION ALL
+SELECT 'accepted_values', 'stage_rounds.round_num',
+  CAST(count(*) FILTER (WHERE round_num IS NOT NULL AND round_num NOT IN (1, 2, 3, 4)) AS DOUBLE),
+  count(*) FILTER (WHERE round_num IS NOT NULL AND round_num NOT IN (1, 2, 3, 4)) = 0 FROM sr
+UNION ALL
+SELECT 'accepted_values', 'vendor_forecast.model_key',
+  CAST(count(*) FILTER (WHERE model_key IS NOT NULL AND model_key NOT IN ('baseline_history_fit', 'baseline')) AS DOUBLE),
+  count(*) FILTER (WHERE model_key IS NOT NULL AND model_key NOT IN ('baseline_history_fit', 'baseline')) = 0
+FROM vendor_forecast"""
+
+CHECK_SEASON_COVERAGE_SQL = """WITH
+rq AS (SELECT e.event_id, s.season FROM (SELECT DISTINCT event_id FROM round_feed) e,
+       (SELECT unnest([2019, 2021, 2022, 2023, 2024, 2025]) AS season) s),
+fq AS (SELECT e.event_id, s.season FROM (SELECT DISTINCT event_id FROM forecast_archive) e,
+       (SELECT unnest([2020, 2021, 2022, 2023, 2024, 2025]) AS season) s),
+rc AS (SELECT event_id, season, count(*) AS n FROM round_feed GROUP BY ALL),
+fc AS (SELECT event_id, season, count(*) AS n FROM forecast_archive GROUP BY ALL)
+SELECT 'season_present' AS "check", 'round_feed:' || q.event_id || ':' || q.season AS subject,
+  CAST(coalesce(c.n, 0) AS DOUBLE) AS observed, coalesce(c.n, 0) > 0 AS passed
+FROM rq q LEFT JOIN rc c USING (event_id, season)
+UNION ALL
+SELECT 'season_present', 'forecast_archive:' || q.event_id || ':' || q.season,
+  CAST(coalesce(c.n, 0) AS DOUBLE), coalesce(c.n, 0) > 0
+FROM fq q LEFT JOIN fc c USING (event_id, season)"""
+
+CHECK_FEATURE_RANGES_SQL = f"""WITH {FEATURES_CTE},
+c AS (
+  SELECT event_id,
+    count(*) FILTER (WHERE NOT (venue_mu BETWEEN -5 AND 5)) AS mu_range,
+    count(*) FILTER (WHERE NOT (player_sigma BETWEEN 1 AND 6)) AS sigma_range,
+    count(*) FILTER (WHERE player_sigma = 3.0 AND venue_rounds_played >= 10) AS sigma_default_implies_short_history,
+    count(*) FILTER (WHERE player_id IS NULL OR player_name IS NULL OR venue_mu IS NULL OR player_sigma IS NULL) AS not_null
+  FROM features GROUP BY ALL
+)
+SELECT "check", CAST(event_id AS VARCHAR) AS subject, CAST(o AS DOUBLE) AS observed, o = 0 AS passed
+FROM c UNPIVOT (o FOR "check" IN (mu_range, sigma_range, sigma_default_implies_short_history, not_null))"""
+
+CHECK_FORECAST_PLAUSIBILITY_SQL = f"""WITH {EXTRACT_CTE},
+n AS (SELECT event_id, count(*) AS entrants FROM features GROUP BY ALL),
+a AS (
+  SELECT event_id, model_type, count(*) AS rows, sum(win_pct) AS win_sum, max(win_pct) AS max_win,
+    avg(miss_cut_pct) AS mean_miss_cut
+  FROM results GROUP BY ALL
+),
+j AS (SELECT a.*, coalesce(n.entrants, 0) AS entrants FROM a LEFT JOIN n USING (event_id))
+SELECT 'count_match' AS "check", event_id || ':' || model_type AS subject, CAST(rows - entrants AS DOUBLE) AS observed,
+  rows - entrants = 0 AS passed FROM j
+UNION ALL SELECT 'win_sum', event_id || ':' || model_type, win_sum, coalesce(win_sum BETWEEN 0.98 AND 1.02, false) FROM j
+UNION ALL SELECT 'max_win', event_id || ':' || model_type, max_win, coalesce(max_win <= 0.25, false) FROM j
+UNION ALL SELECT 'mean_miss_cut', event_id || ':' || model_type, mean_miss_cut,
+  coalesce(mean_miss_cut BETWEEN 0.25 AND 0.55, false) FROM j"""
+
+CHECK_REQUIRED_MEMBERS_SQL = f"""WITH {FIELD_CTE}
+SELECT DISTINCT 'members_in_top_k' AS "check", CAST(event_id AS VARCHAR) AS subject, 0.0 AS observed, false AS passed
+FROM field"""
+
 REFERENCE_SQL = {
     "stage_rounds": STAGE_ROUNDS_SQL,
     "participants": PARTICIPANTS_SQL,
@@ -361,4 +633,27 @@ REFERENCE_SQL = {
     "stage_skills": STAGE_SKILLS_SQL,
     "ingest_vendor_forecast": INGEST_VENDOR_FORECAST_SQL,
     "display_names": DISPLAY_NAMES_SQL,
+    "stage_approach": STAGE_APPROACH_SQL,
+    "stage_decompositions": STAGE_DECOMPOSITIONS_SQL,
+    "stage_forecast_archive": STAGE_FORECAST_ARCHIVE_SQL,
+    "ingest_historical_rounds": INGEST_HISTORICAL_ROUNDS_SQL,
+    "enrich_country": ENRICH_COUNTRY_SQL,
+    "lookup_player": LOOKUP_PLAYER_SQL,
+    "build_training_set": BUILD_TRAINING_SET_SQL,
+    "season_distribution": SEASON_DISTRIBUTION_SQL,
+    "historical_manual_signal": HISTORICAL_MANUAL_SIGNAL_SQL,
+    "score_contributions": SCORE_CONTRIBUTIONS_SQL,
+    "publish_rankings_extract": PUBLISH_RANKINGS_EXTRACT_SQL,
+    "model_comparison": MODEL_COMPARISON_SQL,
+    "benchmark_edge": BENCHMARK_EDGE_SQL,
+    "render_leaderboard": RENDER_LEADERBOARD_SQL,
+    "refresh_event_field": REFRESH_EVENT_FIELD_SQL,
+    "upsert_rounds": STAGE_ROUNDS_SQL,
+    "stream_round_feed": STAGE_ROUNDS_SQL,
+    "check_anomaly_flag": CHECK_ANOMALY_FLAG_SQL,
+    "check_accepted_values": CHECK_ACCEPTED_VALUES_SQL,
+    "check_season_coverage": CHECK_SEASON_COVERAGE_SQL,
+    "check_feature_ranges": CHECK_FEATURE_RANGES_SQL,
+    "check_forecast_plausibility": CHECK_FORECAST_PLAUSIBILITY_SQL,
+    "check_required_members": CHECK_REQUIRED_MEMBERS_SQL,
 }
