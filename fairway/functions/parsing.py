@@ -17,9 +17,13 @@ DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 _INF = float("inf")
 
 
+# Characters removed around text values: space, tab, line feed, vertical tab, form feed, carriage return.
+WHITE_SPACE = " \t\n\u000b\f\r"
+
+
 def strip_space(col: Column) -> Column:
     """Remove white space (spaces, tabs, line breaks) around a string."""
-    return F.regexp_replace(col, r"^\s+|\s+$", "")
+    return F.btrim(col, F.lit(WHITE_SPACE))
 
 
 def finite(col: Column) -> Column:
