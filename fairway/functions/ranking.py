@@ -1,57 +1,219 @@
-"""The five kinds of rank used by the jobs, each with an explicit NULL policy.
+"""Ranks within groups that stay parallel when one group is very large.
 
-* ordinal (``row_number``) with a declared tie-break,
-* minimum rank, ties share the lowest position,
-* average rank, ties share the mean of their positions,
-* truncated average rank,
-* SQL percent rank.
+A window partitioned by an event sorts the whole event in one task, and one
+event may hold a large share of all rows.  The ranks here never do that:
+
+1. rows are reduced to the distinct values of each group with their counts
+   (a grouped aggregate that combines map-side, so heavy ties collapse);
+2. each group's values are split into ranges at approximate quantiles, so a
+   large group becomes many window partitions;
+3. a running count inside each range plus the counts of earlier ranges (a
+   tiny table, one row per group and range) gives, for every value, the
+   number of rows ordered strictly before it.
 
-All are windows partitioned by a group key such as ``event_id``; the groups are
-fields of one edition, never the round-level fact table.
+Every rank below is built from that count:
+
+* minimum rank (ties share the lowest position),
+* average rank (ties share the mean of their positions),
+* truncated average rank,
+* SQL percent rank,
+* ordinal positions for a multi-key order with a unique tie-break, as a sum
+  of minimum ranks of each key within the groups of the keys before it.
+
+NULL values sort last.  The ranges come from the data only, so recomputing a
+lost partition gives the same ranks.  Groups small enough for one task (the
+largest is measured first) are ranked with an ordinary window instead, which
+is the cheaper plan there.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# Value ranges per group: a group is split at this many approximate quantiles.
+RANGES = 32
+_QUANTILES = [i / RANGES for i in range(1, RANGES)]
+
+# Groups up to this many rows are ranked with a plain window (one task sorts a
+# group); larger groups take the range-split path.  The largest group is
+# measured with one small aggregate before choosing, as a broadcast is chosen
+# behind a size check.
+SINGLE_TASK_ROWS = 2_000_000
+
+
+def largest_group(df: DataFrame, by: Sequence[str]) -> int:
+    """Rows in the largest group (0 for no rows); the result is one number."""
+    top = df.groupBy(*by).agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n")).first()[0]
+    return int(top or 0)
+
+
+def _fits_one_task(df: DataFrame, by: Sequence[str]) -> bool:
+    return largest_group(df, by) <= SINGLE_TASK_ROWS
+
+
+def _order(value: str, descending: bool) -> Column:
+    return F.col(value).desc_nulls_last() if descending else F.col(value).asc_nulls_last()
+
 
 def _keys(by: str | Sequence[str]) -> list[str]:
     return [by] if isinstance(by, str) else list(by)
 
 
-def min_rank_desc(value: str, by: str | Sequence[str]) -> Column:
-    """1 + number of rows in the group with a strictly greater value; NULL has no rank."""
-    w = Window.partitionBy(*_keys(by)).orderBy(F.col(value).desc_nulls_last())
-    return F.when(F.col(value).isNotNull(), F.rank().over(w)).cast("int")
+def _join(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """Equi-join on ``keys`` where NULL matches NULL (earlier sort keys may be NULL)."""
+    r = right.select(*[F.col(c).alias(f"_r_{c}") if c in keys else F.col(c) for c in right.columns])
+    cond = [left[k].eqNullSafe(r[f"_r_{k}"]) for k in keys]
+    return left.join(r, cond, how).drop(*[f"_r_{k}" for k in keys])
 
 
-def average_rank(value: str, by: str | Sequence[str], descending: bool = True) -> Column:
-    """Mean of the 1-based positions that tied values occupy; NULL has no rank.
+def _rows_before(df: DataFrame, by: list[str], value: str, descending: bool) -> DataFrame:
+    """Per (group, distinct value): rows with that value and rows ordered strictly before it.
 
-    NULLs sort after every value, so they never shift the ranks of values.
+    Columns: ``by``, ``value``, ``_ties``, ``_before``.  NULL values come after
+    every non-NULL value of their group.
     """
-    order = F.col(value).desc_nulls_last() if descending else F.col(value).asc_nulls_last()
-    keys = _keys(by)
-    w = Window.partitionBy(*keys).orderBy(order)
-    ties = Window.partitionBy(*keys, value)
-    avg = F.rank().over(w) + (F.count(F.lit(1)).over(ties) - F.lit(1)) / F.lit(2.0)
-    return F.when(F.col(value).isNotNull(), avg)
-
+    v = F.col(value)
+    key = (-v.cast("double")) if descending else v.cast("double")
+    distinct = df.groupBy(*by, value).agg(F.count(F.lit(1)).alias("_ties")).withColumn("_key", key)
+    bounds = distinct.where(F.col("_key").isNotNull()).groupBy(*by).agg(
+        F.percentile_approx("_key", _QUANTILES).alias("_bounds")
+    )
+    placed = _join(distinct, bounds, by, "left").withColumn(
+        "_range",
+        F.when(F.col("_key").isNull(), F.lit(RANGES)).otherwise(
+            F.coalesce(F.size(F.filter("_bounds", lambda b: b < F.col("_key"))), F.lit(0))
+        ),
+    ).drop("_bounds")
+    inside = Window.partitionBy(*by, "_range").orderBy("_key").rowsBetween(Window.unboundedPreceding, -1)
+    placed = placed.withColumn("_local", F.coalesce(F.sum("_ties").over(inside), F.lit(0)))
+    per_range = placed.groupBy(*by, "_range").agg(F.sum("_ties").alias("_range_rows"))
+    earlier = Window.partitionBy(*by).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_range.withColumn("_offset", F.coalesce(F.sum("_range_rows").over(earlier), F.lit(0))).drop(
+        "_range_rows"
+    )
+    return _join(placed, offsets, [*by, "_range"]).select(
+        *by, value, "_ties", (F.col("_offset") + F.col("_local")).alias("_before")
+    )
+
+
+def _attach(df: DataFrame, ranks: DataFrame, by: list[str], value: str, prefix: str) -> DataFrame:
+    renamed = ranks.select(*by, value, F.col("_ties").alias(f"{prefix}_ties"), F.col("_before").alias(f"{prefix}_before"))
+    return _join(df, renamed, [*by, value], "left")
+
+
+def with_min_rank(df: DataFrame, by: str | Sequence[str], value: str, out: str,
+                  descending: bool = True, null_rank: bool = False) -> DataFrame:
+    """Add ``out`` = 1 + rows of the group ordered strictly before the row's value.
+
+    NULL values get no rank unless ``null_rank`` (then they rank after all values).
+    """
+    return with_min_ranks(df, by, [(value, out, descending)], null_rank)
 
-def truncated_average_rank_desc(value: str, by: str | Sequence[str]) -> Column:
-    """Average descending rank truncated to an integer (3.5 -> 3)."""
-    return F.floor(average_rank(value, by, descending=True)).cast("int")
 
+def with_min_ranks(df: DataFrame, by: str | Sequence[str], specs: Sequence[tuple[str, str, bool]],
+                   null_rank: bool = False) -> DataFrame:
+    """Several minimum ranks ``(value, out, descending)`` over the same groups.
 
-def percent_rank_desc(value: str, by: str | Sequence[str]) -> Column:
-    """SQL percent rank by value descending, NULLs last: (rank - 1) / (n - 1), 0 for n = 1."""
-    w = Window.partitionBy(*_keys(by)).orderBy(F.col(value).desc_nulls_last())
-    return F.percent_rank().over(w)
+    Every rank table is computed from ``df`` itself and joined once, so the
+    plan grows linearly with the number of ranks.
+    """
+    by = _keys(by)
+    if _fits_one_task(df, by):
+        out_df = df
+        for value, out, desc in specs:
+            rank = F.rank().over(Window.partitionBy(*by).orderBy(_order(value, desc))).cast("int")
+            out_df = out_df.withColumn(out, rank if null_rank else F.when(F.col(value).isNotNull(), rank))
+        return out_df
+    out_df = df
+    for i, (value, out, desc) in enumerate(specs):
+        prefix = f"_m{i}"
+        out_df = _attach(out_df, _rows_before(df, by, value, desc), by, value, prefix)
+        rank = (F.col(f"{prefix}_before") + F.lit(1)).cast("int")
+        if not null_rank:
+            rank = F.when(F.col(value).isNotNull(), rank)
+        out_df = out_df.withColumn(out, rank).drop(f"{prefix}_ties", f"{prefix}_before")
+    return out_df
+
+
+def with_average_ranks(df: DataFrame, by: str | Sequence[str], specs: Sequence[tuple[str, str, bool]]) -> DataFrame:
+    """Average ranks ``(value, out, descending)``: the mean of the positions tied values occupy."""
+    by = _keys(by)
+    if _fits_one_task(df, by):
+        out_df = df
+        for value, out, desc in specs:
+            rank = F.rank().over(Window.partitionBy(*by).orderBy(_order(value, desc)))
+            ties = F.count(F.lit(1)).over(Window.partitionBy(*by, value))
+            avg = rank + (ties - F.lit(1)) / F.lit(2.0)
+            out_df = out_df.withColumn(out, F.when(F.col(value).isNotNull(), avg))
+        return out_df
+    out_df = df
+    for i, (value, out, desc) in enumerate(specs):
+        prefix = f"_a{i}"
+        out_df = _attach(out_df, _rows_before(df, by, value, desc), by, value, prefix)
+        avg = F.col(f"{prefix}_before") + (F.col(f"{prefix}_ties") + F.lit(1)) / F.lit(2.0)
+        out_df = out_df.withColumn(out, F.when(F.col(value).isNotNull(), avg)).drop(
+            f"{prefix}_ties", f"{prefix}_before"
+        )
+    return out_df
+
+
+def with_average_rank(df: DataFrame, by: str | Sequence[str], value: str, out: str,
+                      descending: bool = True) -> DataFrame:
+    """Add ``out`` = mean of the 1-based positions the row's tied values occupy; NULL has none."""
+    return with_average_ranks(df, by, [(value, out, descending)])
+
+
+def with_truncated_average_rank(df: DataFrame, by: str | Sequence[str], value: str, out: str,
+                                descending: bool = True) -> DataFrame:
+    """Average rank truncated to an integer (3.5 -> 3)."""
+    tmp = f"_{out}_avg"
+    return with_average_rank(df, by, value, tmp, descending).withColumn(
+        out, F.floor(F.col(tmp)).cast("int")
+    ).drop(tmp)
+
+
+def with_percent_rank(df: DataFrame, by: str | Sequence[str], value: str, out: str,
+                      descending: bool = True) -> DataFrame:
+    """Add ``out`` = (rank - 1) / (n - 1) over all rows of the group, NULLs last; 0 when n = 1."""
+    by = _keys(by)
+    if _fits_one_task(df, by):
+        order = _order(value, descending)
+        return df.withColumn(out, F.percent_rank().over(Window.partitionBy(*by).orderBy(order)))
+    sizes = df.groupBy(*by).agg(F.count(F.lit(1)).alias("_n"))
+    ranked = _join(with_min_rank(df, by, value, "_r", descending, null_rank=True), sizes, by)
+    pct = F.when(F.col("_n") > 1, (F.col("_r") - F.lit(1)) / (F.col("_n") - F.lit(1))).otherwise(F.lit(0.0))
+    return ranked.withColumn(out, pct).drop("_r", "_n")
+
+
+def with_ordinal(df: DataFrame, by: str | Sequence[str], order: Sequence[tuple[str, bool]], out: str) -> DataFrame:
+    """Add ``out`` = 1..n in the order given by ``(column, descending)`` pairs, NULLs last per key.
+
+    The last key must make the order total (for example the player id).  The
+    position is 1 plus, for each key, the rows that tie on all earlier keys
+    and come strictly before on this one.  Each key's table is computed from
+    ``df`` and joined once.
+    """
+    by = _keys(by)
+    if _fits_one_task(df, by):
+        w = Window.partitionBy(*by).orderBy(*[_order(c, d) for c, d in order])
+        return df.withColumn(out, F.row_number().over(w).cast("int"))
+    out_df = df
+    parts = []
+    for i, (col, desc) in enumerate(order):
+        prefix = f"_o{i}"
+        group = by + [c for c, _ in order[:i]]
+        out_df = _attach(out_df, _rows_before(df, group, col, desc), group, col, prefix)
+        parts.append(F.col(f"{prefix}_before"))
+        out_df = out_df.drop(f"{prefix}_ties")
+    total = parts[0]
+    for p in parts[1:]:
+        total = total + p
+    return out_df.withColumn(out, (total + F.lit(1)).cast("int")).drop(*[f"_o{i}_before" for i in range(len(order))])
 
 
 def ordinal(by: str | Sequence[str], *order: Column) -> Column:
-    """Positions 1..n in the given order; the caller supplies the tie-break."""
+    """Positions 1..n by a window; for small groups such as a handful of rows per event."""
     return F.row_number().over(Window.partitionBy(*_keys(by)).orderBy(*order)).cast("int")

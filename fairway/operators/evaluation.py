@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from fairway.config import DEFAULT, Config
 from fairway.functions.parsing import nan_to_null
-from fairway.functions.ranking import average_rank, ordinal, truncated_average_rank_desc
+from fairway.functions.ranking import ordinal, with_average_ranks, with_ordinal, with_truncated_average_rank
 from fairway.operators import history
 
 EDITION = ("event_id", "season")
@@ -31,10 +31,9 @@ def actual_standings(rounds: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("rounds_played"),
         (F.max("round_num") >= 3).alias("made_cut"),
     )
-    return agg.withColumn(
-        "actual_rank",
-        ordinal(list(EDITION), F.col("made_cut").desc(), F.col("total_sg").desc(), F.col("player_id").asc()),
-    ).select("event_id", "season", "player_id", "player_name", "total_sg", "rounds_played", "made_cut", "actual_rank")
+    ranked = with_ordinal(agg, list(EDITION), [("made_cut", True), ("total_sg", True), ("player_id", False)],
+                          "actual_rank")
+    return ranked.select("event_id", "season", "player_id", "player_name", "total_sg", "rounds_played", "made_cut", "actual_rank")
 
 
 def _zero(c: str) -> Column:
@@ -107,7 +106,9 @@ def stack_signals(manual: DataFrame, oof: DataFrame, archive: DataFrame, cfg: Co
 
 def prediction_ranks(signals: DataFrame) -> DataFrame:
     """Average descending rank of each signal within (event, season, model), truncated."""
-    return signals.withColumn("pred_rank", truncated_average_rank_desc("signal", list(EDITION_MODEL)))
+    return with_truncated_average_rank(signals, list(EDITION_MODEL), "signal", "pred_rank", descending=True).select(
+        "event_id", "season", "model_type", "player_id", "signal", "pred_rank"
+    )
 
 
 def backtest_calendar(cfg: Config = DEFAULT) -> list[tuple[str, int]]:
@@ -120,9 +121,11 @@ def backtest_calendar(cfg: Config = DEFAULT) -> list[tuple[str, int]]:
 def _aligned(ranks: DataFrame, standings: DataFrame, cfg: Config) -> DataFrame:
     k = cfg.backtest.top_k
     joined = ranks.join(standings.select(*EDITION, "player_id", "actual_rank"), [*EDITION, "player_id"], "inner")
-    return joined.withColumn(
-        "joined_position", ordinal(list(EDITION_MODEL), F.col("pred_rank").asc(), F.col("player_id").asc())
-    ).withColumn("in_pred_top", F.col("joined_position") <= k).withColumn("in_actual_top", F.col("actual_rank") <= k)
+    positioned = with_ordinal(joined, list(EDITION_MODEL), [("pred_rank", False), ("player_id", False)],
+                              "joined_position")
+    return positioned.withColumn("in_pred_top", F.col("joined_position") <= k).withColumn(
+        "in_actual_top", F.col("actual_rank") <= k
+    )
 
 
 def top10_overlap(ranks: DataFrame, standings: DataFrame, cfg: Config = DEFAULT) -> DataFrame:
@@ -141,8 +144,9 @@ def run_backtest(ranks: DataFrame, standings: DataFrame, cfg: Config = DEFAULT)
     """
     b = cfg.backtest
     aligned = _aligned(ranks, standings, cfg)
-    aligned = aligned.withColumn("_pr", average_rank("pred_rank", list(EDITION_MODEL), descending=False))
-    aligned = aligned.withColumn("_ar", average_rank("actual_rank", list(EDITION_MODEL), descending=False))
+    aligned = with_average_ranks(
+        aligned, list(EDITION_MODEL), [("pred_rank", "_pr", False), ("actual_rank", "_ar", False)]
+    )
     metrics = aligned.groupBy(*EDITION_MODEL).agg(
         F.count(F.lit(1)).alias("n"),
         F.covar_pop("_pr", "_ar").alias("_cov"),

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from fairway.functions.display import display_name, flag_of_iso2, iso2_code
 from fairway.functions.parsing import nan_to_null
-from fairway.functions.ranking import average_rank, min_rank_desc, ordinal, percent_rank_desc
+from fairway.functions.ranking import with_average_rank, with_min_ranks, with_ordinal, with_percent_rank
 
 ENTRANT = ("event_id", "player_id")
 
@@ -97,15 +97,16 @@ def percentile_grades(df: DataFrame, value: str = "fit_score", by: Sequence[str]
     """Average descending rank over the number of non-NULL values, and its letter grade."""
     by = list(by)
     counts = df.groupBy(*by).agg(F.count(value).alias("_n"))
-    ranked = df.join(counts, by).withColumn("_r", average_rank(value, by, descending=True))
+    ranked = with_average_rank(df, by, value, "_r", descending=True).join(counts, by)
     return ranked.withColumn("p", F.col("_r") / F.col("_n")).withColumn("grade", grade_of(F.col("p"))).drop(
         "_r", "_n"
     )
 
 
 def fit_percent_rank(features: DataFrame) -> DataFrame:
-    return features.select("event_id", "player_id", "fit_score",
-                           percent_rank_desc("fit_score", "event_id").alias("pct_rank"))
+    return with_percent_rank(
+        features.select("event_id", "player_id", "fit_score"), "event_id", "fit_score", "pct_rank"
+    )
 
 
 CATEGORY_COLUMNS = ("sg_app", "sg_putt", "sg_ott", "sg_arg", "sg_overall_rolling")
@@ -113,18 +114,19 @@ CATEGORY_COLUMNS = ("sg_app", "sg_putt", "sg_ott", "sg_arg", "sg_overall_rolling
 
 def category_ranks(features: DataFrame) -> DataFrame:
     """Minimum descending rank per event of four skills and the overall rating."""
-    return features.select(
-        "event_id", "player_id", *[min_rank_desc(c, "event_id").alias(f"{c}_rank") for c in CATEGORY_COLUMNS]
-    )
+    base = features.select("event_id", "player_id", *CATEGORY_COLUMNS)
+    out = with_min_ranks(base, "event_id", [(c, f"{c}_rank", True) for c in CATEGORY_COLUMNS])
+    return out.select("event_id", "player_id", *[f"{c}_rank" for c in CATEGORY_COLUMNS])
 
 
 def render_leaderboard(extract: DataFrame, model_type: str, view: str = "all") -> DataFrame:
     """Leaderboard rows of one model: positions, percentages, grade, bar width and edge."""
     rows = extract.where(F.col("model_type") == model_type)
     graded = percentile_grades(rows, "fit_score", ("event_id",)).withColumnRenamed("grade", "fit_grade")
+    graded = with_ordinal(graded, "event_id", [("win_pct", True), ("player_id", False)], "position")
     board = graded.select(
         "event_id",
-        ordinal("event_id", F.col("win_pct").desc_nulls_last(), F.col("player_id").asc()).alias("position"),
+        "position",
         "player_id",
         display_name(F.col("player_name")).alias("display_name"),
         (F.col("win_pct") * F.lit(100.0)).alias("win"),

@@ -26,6 +26,7 @@ from pyspark.sql import types as T
 
 from fairway.config import DEFAULT, Config
 from fairway.functions.draws import standard_normal
+from fairway.functions.ranking import with_ordinal
 
 EDITION = ("event_id", "season")
 
@@ -45,21 +46,28 @@ def apply_cut(rounds: DataFrame, cfg: Config = DEFAULT) -> DataFrame:
         *EDITION, "player_id",
         F.when(F.col("_n") == p.cut_after, F.col("_sum")).alias("two_round_total"),
     )
-    w = Window.partitionBy(*EDITION).orderBy(F.col("two_round_total").asc_nulls_last())
-    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    stats = totals.select(
-        "*",
-        F.nth_value("two_round_total", p.cut_top_n).over(whole).alias("_nth"),
-        F.min("two_round_total").over(whole).alias("_lead"),
-        F.count("two_round_total").over(whole).alias("_count"),
+    # The cut line needs the n-th lowest total of each edition.  Keeping the n
+    # lowest per edition is planned as a per-partition group limit before the
+    # shuffle, so no task ever sorts a whole edition.
+    lowest = Window.partitionBy(*EDITION).orderBy(F.col("two_round_total").asc())
+    nth = (
+        totals.where(F.col("two_round_total").isNotNull())
+        .withColumn("_pos", F.row_number().over(lowest))
+        .where(F.col("_pos") <= p.cut_top_n)
+        .groupBy(*EDITION)
+        .agg(F.max(F.when(F.col("_pos") == p.cut_top_n, F.col("two_round_total"))).alias("_nth"))
     )
+    stats = totals.groupBy(*EDITION).agg(
+        F.min("two_round_total").alias("_lead"), F.count("two_round_total").alias("_count")
+    ).join(nth, list(EDITION), "left")
+    joined = totals.join(stats, list(EDITION))
     line = F.when(
         F.col("_count") >= p.cut_top_n, F.greatest(F.col("_nth"), F.col("_lead") + F.lit(p.cut_within))
     )
     made = F.when(F.col("two_round_total").isNull(), F.lit(False)).when(
         F.col("_count") >= p.cut_top_n, F.col("two_round_total") <= F.col("cut_line")
     ).otherwise(F.lit(True))
-    return stats.withColumn("cut_line", line).select(
+    return joined.withColumn("cut_line", line).select(
         *EDITION, "player_id", "two_round_total", "cut_line", made.alias("made_cut")
     )
 
@@ -78,15 +86,13 @@ def finish_positions(rounds: DataFrame, cut: DataFrame, cfg: Config = DEFAULT) -
         F.when(survived, F.col("_sum")).alias("total_score"),
         survived.alias("survived"),
     )
-    order = Window.partitionBy(*EDITION).orderBy(
-        F.col("survived").desc(), F.col("total_score").asc_nulls_last(), F.col("player_id").asc()
-    )
-    whole = Window.partitionBy(*EDITION)
-    best = F.min(F.when(F.col("survived"), F.col("total_score"))).over(whole)
-    return with_total.select(
-        *EDITION, "player_id", "total_score", "survived",
-        F.row_number().over(order).cast("int").alias("position"),
-        (F.col("survived") & (F.col("total_score") == best)).alias("is_winner"),
+    best = with_total.groupBy(*EDITION).agg(F.min(F.when(F.col("survived"), F.col("total_score"))).alias("_best"))
+    ranked = with_ordinal(
+        with_total, list(EDITION), [("survived", True), ("total_score", False), ("player_id", False)], "position"
+    ).join(best, list(EDITION))
+    return ranked.select(
+        *EDITION, "player_id", "total_score", "survived", "position",
+        (F.col("survived") & (F.col("total_score") == F.col("_best"))).alias("is_winner"),
     )
 
 

@@ -193,7 +193,7 @@ class Lakehouse:
             self.rounds, self.training, self.raw("skill_feed"), self.raw("rating_feed"), self.cfg
         )
 
-    @cached_property
+    @shared
     def signals(self) -> DataFrame:
         return evaluation.stack_signals(self.manual_signal, self.oof, self.raw("forecast_archive"), self.cfg)
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fairway.operators import evaluation
 from fairway.plans.context import Lakehouse
-from fairway.plans.storage import publish, table_location
+from fairway.plans.storage import dataset_warehouse, publish, table_location
 from fairway.sources.sinks import read_current, table_exists
 from fairway.sources.tables import require_rows
 
@@ -38,6 +38,7 @@ def run_backtest(spark: SparkSession, tables_dir: str, warehouse: str | None = N
     The regression signal comes from the saved out-of-fold predictions when
     they are stored, so the back-test does not refit the models.
     """
+    warehouse = dataset_warehouse(spark, tables_dir, warehouse)
     lake = Lakehouse(spark, tables_dir)
     require_rows(lake.rounds, "staged rounds")
     oof_location = table_location(spark, "ridge_out_of_fold", warehouse)

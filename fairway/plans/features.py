@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fairway.operators import features
 from fairway.plans.context import Lakehouse
-from fairway.plans.storage import publish
+from fairway.plans.storage import dataset_warehouse, publish
 from fairway.sources.tables import require_rows
 
 
@@ -27,6 +27,7 @@ def build_entrant_features(spark: SparkSession, tables_dir: str, warehouse: str
 
     Fails when the current field or the staged rounds are empty.
     """
+    warehouse = dataset_warehouse(spark, tables_dir, warehouse)
     lake = Lakehouse(spark, tables_dir)
     require_rows(lake.field, "current event field")
     require_rows(lake.rounds, "staged rounds")
@@ -38,6 +39,7 @@ def build_training_set(spark: SparkSession, tables_dir: str, warehouse: str | No
 
     Fails when the staged rounds are empty.
     """
+    warehouse = dataset_warehouse(spark, tables_dir, warehouse)
     lake = Lakehouse(spark, tables_dir)
     require_rows(lake.rounds, "staged rounds")
     return publish(spark, lake.training, "training_set", warehouse)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fairway.operators import quality, reporting, staging
 from fairway.operators.features import top_entrants
 from fairway.plans.context import Lakehouse
-from fairway.plans.storage import publish
+from fairway.plans.storage import dataset_warehouse, publish
 from fairway.sources.tables import REQUIRED_COLUMNS, read_table, table_path, try_read
 
 
@@ -129,6 +129,7 @@ def run_quality_checks(spark: SparkSession, tables_dir: str, warehouse: str | No
     Key and value tests on staged tables come first.  With ``fail=True`` a
     failed check raises :class:`QualityCheckFailed` after the report is stored.
     """
+    warehouse = dataset_warehouse(spark, tables_dir, warehouse)
     lake = Lakehouse(spark, tables_dir)
     frames = [
         check_schema(spark, tables_dir),

@@ -2,12 +2,24 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from fairway.session import warehouse_root
 from fairway.sources.sinks import read_current, replace_table
 
 
+def dataset_warehouse(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> str:
+    """The warehouse a job writes to: the one given, else a folder of the session's
+    warehouse that belongs to this tables folder, so jobs over different inputs
+    never read each other's stored models, tables or stream progress."""
+    if warehouse:
+        return warehouse.rstrip("/")
+    tag = hashlib.sha1(tables_dir.rstrip("/").encode("utf-8")).hexdigest()[:12]
+    return f"{warehouse_root(spark)}/{tag}"
+
+
 def table_location(spark: SparkSession, name: str, warehouse: str | None = None) -> str:
     root = (warehouse or warehouse_root(spark)).rstrip("/")
     return f"{root}/{name}"

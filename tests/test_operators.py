@@ -115,8 +115,8 @@ def test_grades_and_ranks(spark):
                                  "event_id long, season int, model_type string, player_id long, signal double")
     pr = {r.player_id: r.pred_rank for r in evaluation.prediction_ranks(five).collect()}
     assert [pr[i] for i in range(5)] == [1, 3, 3, 3, 3]
-    from fairway.functions.ranking import min_rank_desc
-    mr = {r.player_id: r.r for r in five.select("player_id", min_rank_desc("signal", "event_id").alias("r")).collect()}
+    from fairway.functions.ranking import with_min_rank
+    mr = {r.player_id: r.r for r in with_min_rank(five, "event_id", "signal", "r").collect()}
     assert [mr[i] for i in range(5)] == [1, 2, 2, 2, 2]
 
 
