@@ -216,3 +216,42 @@ def backtest_report(backtest: DataFrame) -> DataFrame:
         F.round("top10_precision", 3).alias("top10_pct"),
         "winner_rank", "notes",
     )
+
+
+CALIBRATION_BUCKETS = 10
+
+
+def archive_calibration(archive: DataFrame, positions: DataFrame, cut: DataFrame,
+                        buckets: int = CALIBRATION_BUCKETS) -> DataFrame:
+    """How well archived pre-event probabilities match what happened.
+
+    Each archived entrant with a real result contributes one row per market
+    (win, top 10, make cut): its predicted probability as a fraction and
+    whether the event happened.  Rows are grouped into equal-width
+    probability buckets; a well calibrated forecast has a realised rate close
+    to the mean prediction in every bucket.  One grouped aggregate, combined
+    map-side.
+    """
+    outcomes = positions.join(cut.select(*EDITION, "player_id", "made_cut"), [*EDITION, "player_id"])
+    joined = archive.join(outcomes, [*EDITION, "player_id"], "inner")
+    markets = F.array(
+        F.struct(F.lit("win").alias("market"), (F.col("win_pct") / 100.0).alias("p"),
+                 F.col("is_winner").alias("hit")),
+        F.struct(F.lit("top10").alias("market"), (F.col("top10_pct") / 100.0).alias("p"),
+                 (F.col("survived") & (F.col("position") <= 10)).alias("hit")),
+        F.struct(F.lit("make_cut").alias("market"), (F.col("make_cut_pct") / 100.0).alias("p"),
+                 F.col("made_cut").alias("hit")),
+    )
+    rows = joined.select(F.inline(markets)).where(F.col("p").isNotNull() & F.col("hit").isNotNull())
+    bucket = F.least(F.greatest(F.floor(F.col("p") * buckets), F.lit(0)), F.lit(buckets - 1)).cast("int")
+    out = rows.withColumn("bucket", bucket).groupBy("market", "bucket").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.avg("p").alias("mean_predicted"),
+        F.avg(F.col("hit").cast("double")).alias("realized_rate"),
+    )
+    return out.select(
+        "market", "bucket",
+        (F.col("bucket") / F.lit(float(buckets))).alias("lower"),
+        ((F.col("bucket") + 1) / F.lit(float(buckets))).alias("upper"),
+        "n", "mean_predicted", "realized_rate",
+    )

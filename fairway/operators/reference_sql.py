@@ -605,6 +605,22 @@ CHECK_REQUIRED_MEMBERS_SQL = f"""WITH {FIELD_CTE}
 SELECT DISTINCT 'members_in_top_k' AS "check", CAST(event_id AS VARCHAR) AS subject, 0.0 AS observed, false AS passed
 FROM field"""
 
+ARCHIVE_CALIBRATION_SQL = f"""WITH {CUT_CTE},
+arch AS (SELECT event_id, season, player_id, {_nn('win')} / 100.0 AS pw, {_nn('top_10')} / 100.0 AS pt,
+  {_nn('make_cut')} / 100.0 AS pc FROM forecast_archive),
+j AS (SELECT a.*, p.is_winner, p.survived, p.position, c.made_cut
+  FROM arch a JOIN pos p USING (event_id, season, player_id) JOIN cut c USING (event_id, season, player_id)),
+m AS (
+  SELECT 'win' AS market, pw AS p, is_winner AS hit FROM j
+  UNION ALL SELECT 'top10', pt, survived AND position <= 10 FROM j
+  UNION ALL SELECT 'make_cut', pc, made_cut FROM j
+),
+b AS (SELECT market, p, hit, CAST(least(greatest(floor(p * 10), 0), 9) AS INTEGER) AS bucket FROM m
+  WHERE p IS NOT NULL AND hit IS NOT NULL)
+SELECT market, bucket, bucket / 10.0 AS lower, (bucket + 1) / 10.0 AS upper, count(*) AS n,
+  avg(p) AS mean_predicted, avg(CASE WHEN hit THEN 1.0 ELSE 0.0 END) AS realized_rate
+FROM b GROUP BY ALL"""
+
 REFERENCE_SQL = {
     "stage_rounds": STAGE_ROUNDS_SQL,
     "participants": PARTICIPANTS_SQL,
@@ -656,4 +672,5 @@ REFERENCE_SQL = {
     "check_feature_ranges": CHECK_FEATURE_RANGES_SQL,
     "check_forecast_plausibility": CHECK_FORECAST_PLAUSIBILITY_SQL,
     "check_required_members": CHECK_REQUIRED_MEMBERS_SQL,
+    "archive_calibration": ARCHIVE_CALIBRATION_SQL,
 }

@@ -62,3 +62,12 @@ def metric_pivot(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def backtest_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return evaluation.backtest_report(_backtest(spark, tables_dir))
+
+
+def archive_calibration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Calibration of the vendor's archived probabilities against real results, by market and bucket."""
+    from fairway.operators.staging import stage_forecast_archive
+
+    lake = Lakehouse(spark, tables_dir)
+    archive = stage_forecast_archive(lake.raw("forecast_archive"))
+    return evaluation.archive_calibration(archive, lake.positions, lake.cut)

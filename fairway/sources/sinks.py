@@ -4,7 +4,8 @@ A table is a folder of versions, ``<table>/version=<n>/``.  Replacing a
 table writes version ``n + 1`` and readers take the highest complete version,
 so a job never deletes or overwrites files it did not create in the same run,
 a reader never sees a half-written table, and a rerun after a crash simply
-writes the next version.  A version is complete once Spark's ``_SUCCESS``
+writes the next version.  The only removal is of a version the same call has
+just written when it turned out empty.  A version is complete once Spark's ``_SUCCESS``
 marker is present.
 
 Partitioned tables (forecast results by event and model, the serving extract
@@ -66,19 +67,41 @@ def table_exists(spark: SparkSession, table: str) -> bool:
     return latest_version(spark, table) is not None
 
 
-def replace_table(df: DataFrame, table: str) -> int:
-    """Write ``df`` as the next version of ``table``; return the rows written.
+def _discard_own_version(spark: SparkSession, target: str) -> None:
+    """Remove a version folder this call has just written (and nothing else)."""
+    fs, jpath = _fs(spark, target)
+    fs.delete(jpath, True)
+
+
+def _write_version(df: DataFrame, table: str, keys: Sequence[str] = ()) -> int:
+    """Write ``df`` once as the next version; an empty result leaves no version behind.
 
-    An empty ``df`` writes nothing and leaves the current version in place.
+    The plan runs once: rows are counted from the written files, and a version
+    that came out empty is removed again, so the current version stays.
     """
     spark = df.sparkSession
-    if df.isEmpty():
-        return 0
     versions = _version_numbers(spark, table)
     n = (versions[-1] + 1) if versions else 1
     target = f"{table}/{VERSION}={n}"
-    df.write.mode("errorifexists").parquet(target)
-    return spark.read.parquet(target).count()
+    writer = df.write.mode("errorifexists")
+    if keys:
+        writer = writer.partitionBy(*keys)
+    writer.parquet(target)
+    try:
+        rows = spark.read.parquet(target).count()
+    except Exception:
+        rows = 0
+    if rows == 0:
+        _discard_own_version(spark, target)
+    return rows
+
+
+def replace_table(df: DataFrame, table: str) -> int:
+    """Write ``df`` as the next version of ``table``; return the rows written.
+
+    An empty ``df`` leaves the current version in place.
+    """
+    return _write_version(df, table)
 
 
 def read_current(spark: SparkSession, table: str) -> DataFrame:
@@ -94,14 +117,7 @@ def replace_partitions(df: DataFrame, table: str, keys: Sequence[str]) -> int:
 
     An empty ``df`` writes nothing.
     """
-    spark = df.sparkSession
-    if df.isEmpty():
-        return 0
-    versions = _version_numbers(spark, table)
-    n = (versions[-1] + 1) if versions else 1
-    target = f"{table}/{VERSION}={n}"
-    df.write.mode("errorifexists").partitionBy(*keys).parquet(target)
-    return spark.read.parquet(target).count()
+    return _write_version(df, table, keys)
 
 
 def _partition_paths(spark: SparkSession, table: str, keys: Sequence[str],
