@@ -199,13 +199,16 @@ def _simulate_block_fn(n_trials: int, seed: int, cfg: Config):
             total[~made] = np.inf
             counts = {"wins": (made & (total == total.min(axis=1)[:, None])).sum(axis=0)}
             # Continuous draws do not tie, so "within the first k" is "at most the
-            # k-th smallest survivor total"; one partial sort gives every k.
-            part = np.partition(total, kth, axis=1) if kth else None
+            # k-th smallest survivor total".  One partial sort isolates the
+            # largest k; sorting just those columns gives every smaller k.
+            if kth:
+                widest = kth[-1] + 1
+                head = np.sort(np.partition(total, kth[-1], axis=1)[:, :widest], axis=1)
             for k in ks:
                 if k >= n:
                     inside = made
                 else:
-                    inside = made & (total <= part[:, k - 1][:, None])
+                    inside = made & (total <= head[:, k - 1][:, None])
                 counts[f"top{k}"] = inside.sum(axis=0)
             counts["missed_cut"] = (~made).sum(axis=0)
             frame = pd.DataFrame({"player_id": players, **counts})[present]
