@@ -17,6 +17,31 @@ class QualityCheckFailed(RuntimeError):
     """At least one data-quality check failed."""
 
 
+# Raw tables each check reads; a check whose tables are missing or lack a
+# required column is reported as not run (and failed), never as passed.
+_FEATURE_INPUTS = ("field_feed", "tournaments", "rating_feed", "skill_feed", "approach_feed", "round_feed",
+                   "decomposition_feed")
+CHECK_INPUTS = {
+    "check_keys": ("golfers", *_FEATURE_INPUTS),
+    "check_accepted_values": ("round_feed", "vendor_forecast"),
+    "check_row_counts": ("golfers", "forecast_archive", *_FEATURE_INPUTS),
+    "check_season_coverage": ("round_feed", "forecast_archive"),
+    "check_anomaly_flag": ("round_feed", "tournaments"),
+    "check_feature_ranges": _FEATURE_INPUTS,
+    "check_forecast_plausibility": ("vendor_forecast", *_FEATURE_INPUTS),
+    "check_required_members": _FEATURE_INPUTS,
+}
+
+
+def _usable_tables(spark: SparkSession, tables_dir: str) -> set[str]:
+    usable = set()
+    for name, cols in REQUIRED_COLUMNS.items():
+        df = try_read(spark, table_path(tables_dir, name))
+        if df is not None and all(c in df.columns for c in cols):
+            usable.add(name)
+    return usable
+
+
 def check_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
     present = {}
     for name in REQUIRED_COLUMNS:
@@ -131,17 +156,26 @@ def run_quality_checks(spark: SparkSession, tables_dir: str, warehouse: str | No
     """
     warehouse = dataset_warehouse(spark, tables_dir, warehouse)
     lake = Lakehouse(spark, tables_dir)
-    frames = [
-        check_schema(spark, tables_dir),
-        check_keys(spark, tables_dir, lake),
-        check_accepted_values(spark, tables_dir, lake),
-        check_row_counts(spark, tables_dir, lake=lake),
-        check_season_coverage(spark, tables_dir),
-        check_anomaly_flag(spark, tables_dir),
-        check_feature_ranges(spark, tables_dir, lake),
-        check_forecast_plausibility(spark, tables_dir, results, lake),
-        check_required_members(spark, tables_dir, fragments, lake=lake),
+    usable = _usable_tables(spark, tables_dir)
+    checks = [
+        ("check_keys", lambda: check_keys(spark, tables_dir, lake)),
+        ("check_accepted_values", lambda: check_accepted_values(spark, tables_dir, lake)),
+        ("check_row_counts", lambda: check_row_counts(spark, tables_dir, lake=lake)),
+        ("check_season_coverage", lambda: check_season_coverage(spark, tables_dir)),
+        ("check_anomaly_flag", lambda: check_anomaly_flag(spark, tables_dir)),
+        ("check_feature_ranges", lambda: check_feature_ranges(spark, tables_dir, lake)),
+        ("check_forecast_plausibility", lambda: check_forecast_plausibility(spark, tables_dir, results, lake)),
+        ("check_required_members", lambda: check_required_members(spark, tables_dir, fragments, lake=lake)),
     ]
+    frames = [check_schema(spark, tables_dir)]
+    skipped = []
+    for name, run in checks:
+        if set(CHECK_INPUTS[name]) <= usable:
+            frames.append(run())
+        else:
+            skipped.append(("not_run", name, None, False))
+    if skipped:
+        frames.append(spark.createDataFrame(skipped, quality.CHECK_SCHEMA))
     report = publish(spark, quality.overall(quality.union_all(frames)), "quality_report", warehouse)
     if fail:
         failed = report.where("check = 'overall' and not passed").count()
