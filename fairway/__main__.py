@@ -13,6 +13,7 @@ from fairway.session import build_session
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse the command line, run one job and return the exit status."""
     parser = argparse.ArgumentParser(prog="fairway")
     parser.add_argument("job", choices=["refresh", "train", "backtest", "quality", "stream"])
     parser.add_argument("tables_dir")

@@ -112,6 +112,7 @@ def prediction_ranks(signals: DataFrame) -> DataFrame:
 
 
 def backtest_calendar(cfg: Config = DEFAULT) -> list[tuple[str, int]]:
+    """(model, season) pairs the back-test scores: the manual score over its seasons, the regression and the benchmark over theirs."""
     s = cfg.seasons
     return [("manual", y) for y in s.manual_backtest] + [
         (m, y) for m in ("regression", "benchmark") for y in s.model_backtest

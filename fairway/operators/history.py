@@ -113,6 +113,7 @@ def prior_round_mean(targets: DataFrame, rounds: DataFrame, measure: str) -> Dat
 
 
 def distance_rounds(rounds: DataFrame, cfg: Config = DEFAULT) -> DataFrame:
+    """Rounds outside the anomalous seasons that carry a driving distance."""
     return usable_rounds(rounds, measure="driving_dist", cfg=cfg)
 
 

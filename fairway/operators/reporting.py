@@ -104,6 +104,7 @@ def percentile_grades(df: DataFrame, value: str = "fit_score", by: Sequence[str]
 
 
 def fit_percent_rank(features: DataFrame) -> DataFrame:
+    """SQL percent rank of each entrant's fit score within its event, highest first."""
     return with_percent_rank(
         features.select("event_id", "player_id", "fit_score"), "event_id", "fit_score", "pct_rank"
     )
@@ -172,10 +173,12 @@ def player_profiles(features: DataFrame, ranks: DataFrame, grades: DataFrame, pa
 
 
 def display_names(players: DataFrame) -> DataFrame:
+    """Each player's display name ('First Last')."""
     return players.select("player_id", "player_name", display_name(F.col("player_name")).alias("display_name"))
 
 
 def enrich_country(players: DataFrame) -> DataFrame:
+    """Two-letter country code and flag symbol of each player, '' when the code is unknown."""
     iso2 = iso2_code(F.col("country_code"))
     return players.select("player_id", "country_code", iso2.alias("iso2")).withColumn(
         "flag", flag_of_iso2(F.col("iso2"))

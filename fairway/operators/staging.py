@@ -99,6 +99,7 @@ def stage_rounds(round_feed: DataFrame, cfg: Config = DEFAULT) -> DataFrame:
 
 
 def stage_players(golfers: DataFrame) -> DataFrame:
+    """Player list with a boolean amateur flag; other columns as delivered."""
     return golfers.select(
         "player_id", "player_name", "country", "country_code",
         flag_is_one(F.col("amateur")).alias("is_amateur"),
@@ -106,6 +107,7 @@ def stage_players(golfers: DataFrame) -> DataFrame:
 
 
 def stage_rankings(rating_feed: DataFrame) -> DataFrame:
+    """Vendor ratings: strict vendor rank, lenient world rank, NaN-free overall rating, amateur flag."""
     return rating_feed.select(
         "player_id", "player_name", "country", "primary_tour",
         F.col("vendor_rank").cast("int").alias("vendor_rank"),
@@ -119,6 +121,7 @@ SKILL_MEASURES = ("sg_ott", "sg_app", "sg_arg", "sg_putt", "sg_total", "driving_
 
 
 def stage_skills(skill_feed: DataFrame) -> DataFrame:
+    """Current skill snapshot with NaN measures as NULL; nothing defaulted or recomputed."""
     return skill_feed.select(
         "player_id", "player_name", *[nan_to_null(F.col(c)).alias(c) for c in SKILL_MEASURES]
     )
@@ -128,6 +131,7 @@ APPROACH_BUCKETS = ("50_100_fw", "100_150_fw", "150_200_fw", "over_200_fw", "und
 
 
 def stage_approach(approach_feed: DataFrame) -> DataFrame:
+    """Approach skill with the six distance-and-lie buckets under short names, NaN as NULL."""
     return approach_feed.select(
         "player_id", "player_name",
         *[nan_to_null(F.col(f"app_{b}_sg_per_shot")).alias(f"sg_{b}") for b in APPROACH_BUCKETS],
@@ -135,6 +139,7 @@ def stage_approach(approach_feed: DataFrame) -> DataFrame:
 
 
 def stage_decompositions(decomposition_feed: DataFrame) -> DataFrame:
+    """Vendor forecast breakdown per event and player, NaN as NULL."""
     return decomposition_feed.select(
         "event_id", "event_name", "player_id", "player_name",
         *[nan_to_null(F.col(c)).alias(c) for c in ("timing_adjustment", "baseline_pred", "final_pred")],
@@ -149,6 +154,7 @@ ARCHIVE_PROBABILITIES = (
 
 
 def stage_forecast_archive(forecast_archive: DataFrame) -> DataFrame:
+    """Archived pre-event probabilities (percent) per entrant and edition, NaN as NULL."""
     return forecast_archive.select(
         "event_id", "season", "player_id", "player_name", "fin_text",
         *[nan_to_null(F.col(src)).alias(dst) for src, dst in ARCHIVE_PROBABILITIES],

@@ -12,22 +12,27 @@ from fairway.sources.tables import require_rows
 
 
 def actual_standings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Real finishing order of each past edition from summed strokes gained, cut-makers first."""
     return Lakehouse(spark, tables_dir).standings
 
 
 def historical_manual_signal(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The manual expected score rebuilt for past editions from current ratings and prior history."""
     return Lakehouse(spark, tables_dir).manual_signal
 
 
 def stack_signals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Manual, out-of-fold regression and vendor signals of past editions in one shape."""
     return Lakehouse(spark, tables_dir).signals
 
 
 def prediction_ranks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predicted rank per edition and model: average descending rank of the signal, truncated."""
     return Lakehouse(spark, tables_dir).prediction_ranks
 
 
 def top10_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Players in both a model's predicted top 10 and the real top 10 of each past edition."""
     lake = Lakehouse(spark, tables_dir)
     return evaluation.top10_overlap(lake.prediction_ranks, lake.standings, lake.cfg)
 
@@ -53,14 +58,17 @@ def _backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def backtest_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per event and model: editions scored, mean, worst and best rank correlation, mean precision."""
     return evaluation.backtest_summary(_backtest(spark, tables_dir))
 
 
 def metric_pivot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Season-by-model rank correlations of the manual and regression scores with their plain mean."""
     return evaluation.metric_pivot(_backtest(spark, tables_dir))
 
 
 def backtest_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Back-test rows with rounded metrics, numbered by season and then correlation."""
     return evaluation.backtest_report(_backtest(spark, tables_dir))
 
 

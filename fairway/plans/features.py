@@ -11,14 +11,17 @@ from fairway.sources.tables import require_rows
 
 
 def driving_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per entrant: mean driving distance at the event, gap to the event baseline, long-approach skill."""
     return Lakehouse(spark, tables_dir).profile
 
 
 def momentum(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per rated entrant: weighted vendor timing adjustment plus the player's trend at the event."""
     return Lakehouse(spark, tables_dir).momentum
 
 
 def fit_score(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Course-fit score per entrant with a skill snapshot."""
     return Lakehouse(spark, tables_dir).fit
 
 
@@ -46,12 +49,15 @@ def build_training_set(spark: SparkSession, tables_dir: str, warehouse: str | No
 
 
 def season_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Training rows and complete rows per event and season, and each event's number of seasons."""
     return features.season_distribution(Lakehouse(spark, tables_dir).training)
 
 
 def top_entrants(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """The k best entrants of each upcoming edition by manual expected score."""
     return features.top_entrants(Lakehouse(spark, tables_dir).entrant_features, k)
 
 
 def score_contributions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The four weighted components of each entrant's manual expected score."""
     return features.score_contributions(Lakehouse(spark, tables_dir).entrant_features)

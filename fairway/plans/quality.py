@@ -43,6 +43,7 @@ def _usable_tables(spark: SparkSession, tables_dir: str) -> set[str]:
 
 
 def check_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each required raw table exists and how many required columns it lacks."""
     present = {}
     for name in REQUIRED_COLUMNS:
         df = try_read(spark, table_path(tables_dir, name))
@@ -55,6 +56,7 @@ def _lake(spark: SparkSession, tables_dir: str, lake: Lakehouse | None) -> Lakeh
 
 
 def check_keys(spark: SparkSession, tables_dir: str, lake: Lakehouse | None = None) -> DataFrame:
+    """NULL and repeated keys of every staged and derived table."""
     lake = _lake(spark, tables_dir, lake)
     subjects = [
         ("stage_players", lake.players, ("player_id",)),
@@ -71,6 +73,7 @@ def check_keys(spark: SparkSession, tables_dir: str, lake: Lakehouse | None = No
 
 
 def check_accepted_values(spark: SparkSession, tables_dir: str, lake: Lakehouse | None = None) -> DataFrame:
+    """Values outside the accepted lists: anomaly flag, round number, model key."""
     lake = _lake(spark, tables_dir, lake)
     return quality.union_all([
         quality.check_accepted_values(lake.rounds, "stage_rounds.is_anomalous", "is_anomalous", [True, False]),
@@ -97,6 +100,7 @@ EVENT_BOUNDS = {
 
 def check_row_counts(spark: SparkSession, tables_dir: str, table_bounds: dict | None = None,
                      event_bounds: dict | None = None, lake: Lakehouse | None = None) -> DataFrame:
+    """Table sizes, whole and per event, against inclusive bounds."""
     lake = _lake(spark, tables_dir, lake)
     tb = TABLE_BOUNDS if table_bounds is None else table_bounds
     eb = EVENT_BOUNDS if event_bounds is None else event_bounds
@@ -115,6 +119,7 @@ def check_row_counts(spark: SparkSession, tables_dir: str, table_bounds: dict |
 def check_season_coverage(spark: SparkSession, tables_dir: str,
                           round_seasons: Sequence[int] = (2019, 2021, 2022, 2023, 2024, 2025),
                           archive_seasons: Sequence[int] = (2020, 2021, 2022, 2023, 2024, 2025)) -> DataFrame:
+    """Rows per required season of every event in the rounds and the forecast archive."""
     return quality.check_season_coverage(read_table(spark, tables_dir, "round_feed"), "round_feed",
                                          round_seasons).unionByName(
         quality.check_season_coverage(read_table(spark, tables_dir, "forecast_archive"), "forecast_archive",
@@ -122,12 +127,14 @@ def check_season_coverage(spark: SparkSession, tables_dir: str,
 
 
 def check_anomaly_flag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows whose anomalous-season flag disagrees with the season, each direction separately."""
     landed = staging.land_rounds(read_table(spark, tables_dir, "round_feed"))
     return quality.check_flag_season(landed, "landed_rounds").unionByName(
         quality.check_flag_season(read_table(spark, tables_dir, "tournaments"), "tournaments"))
 
 
 def check_feature_ranges(spark: SparkSession, tables_dir: str, lake: Lakehouse | None = None) -> DataFrame:
+    """Per event: expected score and deviation ranges, default deviation use, missing values."""
     return quality.check_feature_ranges(_lake(spark, tables_dir, lake).entrant_features)
 
 
@@ -142,6 +149,7 @@ def check_forecast_plausibility(spark: SparkSession, tables_dir: str, results: D
 
 def check_required_members(spark: SparkSession, tables_dir: str, fragments: Sequence[str] = (), k: int = 10,
                            at_least: int = 3, lake: Lakehouse | None = None) -> DataFrame:
+    """Named players present in each field, and how many of them rank among the top entrants."""
     lake = _lake(spark, tables_dir, lake)
     return quality.check_required_members(lake.field, top_entrants(lake.entrant_features, k), fragments, at_least)
 

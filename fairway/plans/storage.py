@@ -21,6 +21,7 @@ def dataset_warehouse(spark: SparkSession, tables_dir: str, warehouse: str | Non
 
 
 def table_location(spark: SparkSession, name: str, warehouse: str | None = None) -> str:
+    """Folder of table ``name`` in the warehouse."""
     root = (warehouse or warehouse_root(spark)).rstrip("/")
     return f"{root}/{name}"
 

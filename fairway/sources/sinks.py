@@ -59,11 +59,13 @@ def _complete(spark: SparkSession, table: str, n: int) -> bool:
 
 
 def latest_version(spark: SparkSession, table: str) -> int | None:
+    """Number of the newest complete version of ``table``, or ``None``."""
     done = [n for n in _version_numbers(spark, table) if _complete(spark, table, n)]
     return done[-1] if done else None
 
 
 def table_exists(spark: SparkSession, table: str) -> bool:
+    """Whether ``table`` has a complete version."""
     return latest_version(spark, table) is not None
 
 

@@ -70,6 +70,7 @@ class MissingTableError(RuntimeError):
 
 
 def table_path(root: str, name: str) -> str:
+    """Path of raw table ``name`` in ``root``."""
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
