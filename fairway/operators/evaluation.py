@@ -18,6 +18,12 @@ from fairway.operators import history
 EDITION = ("event_id", "season")
 EDITION_MODEL = ("event_id", "season", "model_type")
 
+# Declared schema of the stored back-test table.
+BACKTEST_SCHEMA = (
+    "event_id bigint, season int, model_type string, spearman_corr double, top10_precision double, "
+    "winner_rank int, n_players int, notes string"
+)
+
 
 def actual_standings(rounds: DataFrame) -> DataFrame:
     """Finishing order per edition from summed strokes gained, cut-makers first.

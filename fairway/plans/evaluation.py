@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from fairway.operators import evaluation
 from fairway.plans.context import Lakehouse
@@ -50,7 +51,8 @@ def run_backtest(spark: SparkSession, tables_dir: str, warehouse: str | None = N
     oof = read_current(spark, oof_location) if table_exists(spark, oof_location) else lake.oof
     signals = evaluation.stack_signals(lake.manual_signal, oof, lake.raw("forecast_archive"), lake.cfg)
     result = evaluation.run_backtest(evaluation.prediction_ranks(signals), lake.standings, lake.cfg)
-    return publish(spark, result, "backtest", warehouse)
+    typed = result.to(StructType.fromDDL(evaluation.BACKTEST_SCHEMA))
+    return publish(spark, typed, "backtest", warehouse)
 
 
 def _backtest(spark: SparkSession, tables_dir: str) -> DataFrame:

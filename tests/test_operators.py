@@ -202,3 +202,22 @@ def test_contributions_sum_to_manual_mu(spark):
     total = parts.where("player_id = 1").agg(F.sum("contribution")).first()[0]
     assert total == pytest.approx(0.40 * 2 + 0.30 * 1 + 0.20 * 0.5 + 0.10 * 0.2)
     assert parts.where("player_id = 2 and component = 'overall'").first().contribution is None
+
+
+def test_entity_metric_check(spark):
+    from fairway.operators import quality
+
+    # Made-up forecast rows.
+    results = spark.createDataFrame([(1, "Alder, Kim", 0.10), (1, "Birch, Lee", 0.40), (2, "Cedar, Max", 0.30)],
+                                    "event_id long, player_name string, miss_cut_pct double")
+    favourite = F.col("player_name").contains("Alder")
+    ok = quality.check_entity_metric(results, "favourite_miss_cut", "Alder", favourite, "miss_cut_pct",
+                                     F.col("miss_cut_pct") < 0.15).first()
+    assert (ok.observed, ok.passed) == (0.10, True)
+    per_event = {r.subject: r.passed for r in quality.check_entity_metric(
+        results, "favourite_miss_cut", "Alder", favourite, "miss_cut_pct", F.col("miss_cut_pct") < 0.15,
+        by=["event_id"]).collect()}
+    assert per_event == {"1:Alder": True, "2:Alder": False}
+    missing = quality.check_entity_metric(results, "favourite_miss_cut", "Nobody", F.col("player_name") == "x",
+                                          "miss_cut_pct", F.col("miss_cut_pct") < 0.15).first()
+    assert (missing.observed, missing.passed) == (None, False)
