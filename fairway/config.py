@@ -87,9 +87,11 @@ class ForecastParams:
     top_ks: tuple[int, ...] = (5, 10, 25)
     n_trials: int = 100_000
     seed: int = 2026
-    # Trial-by-entrant cells simulated in one task.  Bounds task memory at
-    # about 4 rounds x 8 bytes x cells x a few temporaries.
-    cells_per_task: int = 400_000
+    # Trial-by-entrant cells simulated in one task group.  Two float32 draws
+    # per cell plus a few per-model temporaries keep a group near 25 bytes per
+    # cell (about 100 MB at the default); larger blocks mean fewer groups and
+    # less per-group overhead.
+    cells_per_task: int = 4_000_000
 
 
 @dataclass(frozen=True)
