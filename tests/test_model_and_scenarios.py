@@ -163,3 +163,16 @@ def test_native_path_for_large_fields_agrees_with_blocks(spark):
         pbar = (a + b) / 2
         tol = 5 * np.sqrt(2 * pbar * (1 - pbar) / n) + 1e-3
         assert ((a - b).abs() <= tol).all(), col
+
+
+def test_standardisation_matches_numpy(spark, sf001):
+    lake = Lakehouse(spark, sf001)
+    feats = list(DEFAULT.ridge.features)
+    rows = complete_rows(lake.training).toPandas()
+    stats = ridge.standardize_features(lake.solutions).toPandas().set_index(["event_id", "feature"])
+    for event_id, grp in rows.groupby("event_id"):
+        for f in feats:
+            x = grp[f].to_numpy(float)
+            scale = x.std() if not np.isclose(x.std(), 0.0, atol=1e-12) else 1.0
+            assert stats.loc[(event_id, f), "mean"] == pytest.approx(x.mean(), rel=1e-9, abs=1e-9)
+            assert stats.loc[(event_id, f), "scale"] == pytest.approx(scale, rel=1e-7, abs=1e-9)
