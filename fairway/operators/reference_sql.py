@@ -621,6 +621,43 @@ SELECT market, bucket, bucket / 10.0 AS lower, (bucket + 1) / 10.0 AS upper, cou
   avg(p) AS mean_predicted, avg(CASE WHEN hit THEN 1.0 ELSE 0.0 END) AS realized_rate
 FROM b GROUP BY ALL"""
 
+PLAYER_PROFILES_SQL = f"""WITH {EXTRACT_CTE},
+cat_ranks AS (
+  SELECT event_id, player_id,
+    CAST(rank() OVER (PARTITION BY event_id ORDER BY sg_app DESC NULLS LAST) AS INTEGER) AS sg_app_rank,
+    CAST(rank() OVER (PARTITION BY event_id ORDER BY sg_putt DESC NULLS LAST) AS INTEGER) AS sg_putt_rank,
+    CAST(rank() OVER (PARTITION BY event_id ORDER BY sg_ott DESC NULLS LAST) AS INTEGER) AS sg_ott_rank,
+    CAST(rank() OVER (PARTITION BY event_id ORDER BY sg_arg DESC NULLS LAST) AS INTEGER) AS sg_arg_rank,
+    CAST(CASE WHEN sg_overall_rolling IS NOT NULL
+      THEN rank() OVER (PARTITION BY event_id ORDER BY sg_overall_rolling DESC NULLS LAST) END AS INTEGER)
+      AS sg_overall_rolling_rank
+  FROM features
+),
+g AS (
+  SELECT event_id, player_id,
+    CASE WHEN fit_score IS NOT NULL THEN
+      (rank() OVER (PARTITION BY event_id ORDER BY fit_score DESC NULLS LAST)
+       + (count(*) OVER (PARTITION BY event_id, fit_score) - 1) / 2.0)
+      / count(fit_score) OVER (PARTITION BY event_id) END AS p
+  FROM features
+),
+ms AS (SELECT event_id, avg(player_sigma) AS s FROM features GROUP BY ALL),
+manual AS (
+  SELECT event_id, player_id, venue_mu AS base_mu,
+    venue_mu * CASE WHEN sg_overall_is_null OR recent_starts < 4 THEN 0.60 WHEN recent_starts < 8 THEN 0.82 ELSE 1.0 END AS mu
+  FROM features
+)
+SELECT f.event_id, f.player_id,
+  CASE WHEN strpos(f.player_name, ', ') > 0 THEN substr(f.player_name, strpos(f.player_name, ', ') + 2) || ' '
+    || substr(f.player_name, 1, strpos(f.player_name, ', ') - 1) ELSE f.player_name END AS display_name,
+  f.venue_mu, f.fit_score, m.base_mu, m.mu,
+  r.sg_app_rank, r.sg_putt_rank, r.sg_ott_rank, r.sg_arg_rank, r.sg_overall_rolling_rank,
+  CASE WHEN g.p <= 0.10 THEN 'A+' WHEN g.p <= 0.25 THEN 'A' WHEN g.p <= 0.45 THEN 'B+' WHEN g.p <= 0.65 THEN 'B'
+    WHEN g.p <= 0.80 THEN 'C+' ELSE 'C' END AS grade,
+  c.win_baseline_history_fit, c.win_baseline, c.benchmark
+FROM features f JOIN manual m USING (event_id, player_id) JOIN cat_ranks r USING (event_id, player_id)
+JOIN g USING (event_id, player_id) LEFT JOIN comparison c USING (event_id, player_id)"""
+
 REFERENCE_SQL = {
     "stage_rounds": STAGE_ROUNDS_SQL,
     "participants": PARTICIPANTS_SQL,
@@ -673,4 +710,5 @@ REFERENCE_SQL = {
     "check_forecast_plausibility": CHECK_FORECAST_PLAUSIBILITY_SQL,
     "check_required_members": CHECK_REQUIRED_MEMBERS_SQL,
     "archive_calibration": ARCHIVE_CALIBRATION_SQL,
+    "player_profiles": PLAYER_PROFILES_SQL,
 }
