@@ -9,7 +9,10 @@ names.
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import re
+import tempfile
+
+from pyspark.sql import DataFrame, SparkSession
 
 WAREHOUSE_CONF = "spark.fairway.warehouse"
 
@@ -47,16 +50,25 @@ def warehouse_root(spark: SparkSession) -> str:
     return base.rstrip("/") + "/fairway"
 
 
-def ensure_checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> str | None:
-    """Return the session's checkpoint folder, setting ``fallback`` only when none is set."""
-    current = spark.sparkContext.getCheckpointDir()
-    if current:
-        return current
-    conf_dir = spark.conf.get("spark.checkpoint.dir", None)
-    chosen = conf_dir or fallback
-    if chosen:
-        spark.sparkContext.setCheckpointDir(chosen)
-    return spark.sparkContext.getCheckpointDir()
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """The session's checkpoint folder, set first where the session names none.
+
+    ``spark.checkpoint.dir`` names it on a cluster.  Without that setting a session on one machine gets a
+    new temporary folder and a session on a cluster a folder in its warehouse, which executors share.
+    """
+    context = spark.sparkContext
+    if not context.getCheckpointDir():
+        folder = spark.conf.get("spark.checkpoint.dir", None)
+        if not folder and re.fullmatch(r"local(\[[^,]*(,\s*\d+)?\])?", context.master):
+            folder = tempfile.mkdtemp(prefix="fairway-checkpoints-")
+        context.setCheckpointDir(folder or spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/checkpoints")
+    return context.getCheckpointDir()
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the shared checkpoint folder, so that consumers and retries read it from there."""
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
 
 
 def materialize(df):
