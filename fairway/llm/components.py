@@ -16,20 +16,20 @@ def connected_components(links: DataFrame) -> DataFrame:
     with very many links is never gathered in one place.  The number of rounds grows with the logarithm of
     the longest path.
     """
-    links = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a != b").distinct()
-    links, before = cut_lineage(links), None
+    links = cut_lineage(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a != b").distinct())
+    state = _state(links)
     while True:
-        state = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if state == before:
-            break
-        before = state
         both = links.union(links.select("b", "a"))
         low = cut_lineage(both.groupBy("a").agg(F.min("b").alias("low")).withColumn("low", F.least("a", "low")))
         passed = both.where("b > a").join(low, "a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
-        passed = cut_lineage(passed)
-        low = cut_lineage(passed.groupBy("a").agg(F.min("b").alias("low")))
-        passed = passed.join(low, "a")
-        links = passed.where("b != low").select(F.col("b").alias("a"), F.col("low").alias("b")).union(low.select("a", "low"))
-        links = cut_lineage(links.distinct())
-    roots = links.select("b").distinct()
-    return links.toDF("doc_id", "component_id").union(roots.select("b", "b"))
+        low = passed.groupBy("a").agg(F.min("b").alias("low"))
+        links = passed.join(low, "a").select(F.when(F.col("b") > F.col("low"), F.col("b")).otherwise(F.col("a")).alias("a"), F.col("low").alias("b"))
+        links = cut_lineage(links.union(low).distinct())
+        before, state = state, _state(links)
+        if state == before:
+            return links.toDF("doc_id", "component_id").union(links.select("b", "b").distinct())
+
+
+def _state(links: DataFrame) -> tuple:
+    """Count and checksum of the links, which stay the same once every id points to its component."""
+    return tuple(links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())

@@ -4,14 +4,15 @@ A document is the set of its word shingles, summarised by minwise tokens: two do
 a probability equal to their Jaccard similarity.  Every tree sends a document down a path on which each node
 chooses the token to branch by.  Nodes that become small are compared exhaustively by their tokens; larger ones
 branch again.  Independent trees repeat this, so that similar documents meet in one of them almost surely.
-That gives loose groups; inside each, links are confirmed on the full shingle sets.
+This gives loose groups; inside each, links are confirmed on the full shingle sets.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import reduce
+from math import ceil, log
 
 import numpy as np
 import pyarrow as pa
@@ -28,8 +29,8 @@ from fairway.session import cut_lineage
 class NearSettings:
     """Documents are linked when 100 * intersection >= ``percent`` * union of their ``shingle_words``-word shingles.
 
-    A pair at the threshold stays together over ``depth`` tokens with probability (percent / 100) ** depth in
-    each of ``trees`` trees.  Nodes above ``node_rows`` branch again, at most ``rounds`` times; what is then
+    A pair at the threshold stays together over ``depth`` tokens with probability (percent / 100) ** depth, and
+    there are as many trees as the target ``recall`` of such pairs takes.  Nodes above ``node_rows`` branch again, at most ``rounds`` times; what is then
     still together shares so many tokens that it forms one loose group.  Loose groups are confirmed in
     blocks of ``block_rows`` documents.
     """
@@ -37,13 +38,18 @@ class NearSettings:
     shingle_words: int = 5
     percent: int = 80
     tokens: int = 64
-    trees: int = 16
-    depth: int = 3
+    recall: float = 0.9999
+    depth: int = 5
     rounds: int = 2
     node_rows: int = 512
     block_rows: int = 500
     loose_margin: float = 0.22
 
+    @property
+    def trees(self) -> int:
+        """Number of independent trees."""
+        return ceil(log(1 - self.recall) / log(1 - (self.percent / 100) ** self.depth))
+
 
 def shingle_sets(texts: pa.Array, length: int) -> Iterator[np.ndarray]:
     """Sorted distinct shingle hashes of each text; a text with fewer words has its whole sequence as one."""
@@ -101,27 +107,28 @@ def _similar_in_nodes(settings: NearSettings):
         for node in nodes:
             ids = node.values.field("doc_id").to_numpy()
             table = np.frombuffer(b"".join(node.values.field("tokens").to_pylist()), dtype=np.uint32).reshape(len(ids), -1)
-            out.append([{"a": ids[i], "b": ids[j]} for i, j in spanning_links(len(ids), lambda i, rest: (table[rest] == table[i]).sum(axis=1) >= least)])
+            groups = linked_groups(len(ids), lambda i, rest: (table[rest] == table[i]).sum(axis=1) >= least)
+            out.append([{"a": a, "b": ids[group].min()} for group in groups for a in ids[group]])
         return pa.array(out, pa.list_(pa.struct({"a": pa.int64(), "b": pa.int64()})))
 
     return links
 
 
-def spanning_links(count: int, linked) -> Iterator[tuple[int, int]]:
-    """Links that connect what ``linked`` connects among ``count`` items, found by breadth-first search.
+def linked_groups(count: int, linked: Callable[[int, np.ndarray], np.ndarray]) -> Iterator[list[int]]:
+    """Groups of two or more among ``count`` items that ``linked`` connects, found by breadth-first search.
 
     ``linked(i, rest)`` tells which of the items ``rest`` are linked to item i.  Every item is compared with
-    all items not reached yet, so no connection is missed and no group emits all its pairs.
+    all items not reached yet, so no connection is missed.
     """
     rest = np.arange(count)
     while len(rest):
-        queue, rest = [rest[0]], rest[1:]
-        while queue and len(rest):
-            item = queue.pop()
+        group, rest = [int(rest[0])], rest[1:]
+        for item in group:
             near = linked(item, rest)
-            yield from ((item, other) for other in rest[near])
-            queue += rest[near].tolist()
+            group += rest[near].tolist()
             rest = rest[~near]
+        if len(group) > 1:
+            yield group
 
 
 def _loose_links(sets: DataFrame, settings: NearSettings) -> DataFrame:
@@ -163,8 +170,10 @@ def _confirm(settings: NearSettings):
             same = close[100 * common >= settings.percent * (sizes[close] + sizes[item] - common)]
             return np.isin(rest, same)
 
-        pairs = np.array(list(spanning_links(len(ids), linked)), dtype=np.int64).reshape(-1, 2)
-        return pa.table({"a": ids[pairs[:, 0]], "b": ids[pairs[:, 1]]})
+        groups = [ids[group] for group in linked_groups(len(ids), linked)]
+        lows = [np.full(len(group), group.min()) for group in groups]
+        empty = np.empty(0, dtype=np.int64)
+        return pa.table({"a": np.concatenate([empty, *groups]), "b": np.concatenate([empty, *lows])})
 
     return confirm
 
