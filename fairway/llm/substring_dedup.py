@@ -2,9 +2,10 @@
 
 The first level looks at windows of half the passage length.  Of every run of windows that one passage can hold
 it takes the one with the smallest hash, so that equal passages always show the same windows while only a few
-per cent of all positions are looked at.  Only windows that repeat in another document are extended to the full
-length, and there every position counts.  Hashes and positions are shuffled; texts move only for documents
-with a repeated window.
+per cent of all positions are looked at.  Only windows that repeat in another document are extended, by half the
+passage length to the left and to the right.  Where the extended window repeats as well, so do all passages in
+it.  Where it differs, every passage of full length around the window is compared.  Hashes and positions are
+shuffled; texts move only for documents with a repeated window.
 """
 
 from __future__ import annotations
@@ -70,40 +71,59 @@ def _first_level(window: int):
     return level
 
 
+def _extended_level(window: int):
+    """The repeated half-length windows with the hash of all that full-length windows around them can hold."""
+    half, rest = window // 2, window - window // 2
+
+    @F.arrow_udf("array<struct<hash: bigint, around: bigint, place: int>>")
+    def level(texts: pa.Array, repeated: pa.Array) -> pa.Array:
+        around, margin = [], np.zeros(rest, dtype=np.uint64)
+        for part in word_hashes(texts):
+            for row, (start, end) in enumerate(zip(part.bounds[:-1], part.bounds[1:], strict=True), part.first):
+                extended = window_hashes(np.concatenate([margin, part.hashes[start:end], margin]), half + 2 * rest)
+                around.append(mix(extended[repeated[row].values.field("place").to_numpy()]))
+        flat = repeated.flatten()
+        columns = [flat.field("hash"), pa.array(np.concatenate(around).view(np.int64)), flat.field("place")]
+        offsets = pa.array(np.cumsum([0, *map(len, around)]), pa.int32())
+        return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(columns, names=["hash", "around", "place"]))
+
+    return level
+
+
 def _full_level(window: int):
-    """All full-length windows that hold one of the repeated half-length windows at ``places``."""
+    """All full-length windows that hold one of the half-length windows at ``places``."""
 
     @F.arrow_udf(WINDOWS)
-    def level(texts: pa.Array, repeated: pa.Array) -> pa.Array:
-        hashes, places, row = [], [], 0
+    def level(texts: pa.Array, halves: pa.Array) -> pa.Array:
+        hashes, places = [], []
         for part in word_hashes(texts):
-            for start, end in zip(part.bounds[:-1], part.bounds[1:], strict=True):
+            for row, (start, end) in enumerate(zip(part.bounds[:-1], part.bounds[1:], strict=True), part.first):
                 full = mix(window_hashes(part.hashes[start:end], window))
-                change = np.zeros(len(full) + 1, dtype=np.int32)
-                at = repeated[row].values.to_numpy()
-                np.add.at(change, np.clip(at - (window - window // 2), 0, len(full)), 1)
-                np.add.at(change, np.clip(at + 1, 0, len(full)), -1)
-                places.append(np.flatnonzero(np.cumsum(change[:-1])))
+                at = halves[row].values.to_numpy()
+                places.append(np.flatnonzero(_covered(at - (window - window // 2), at + 1, len(full))))
                 hashes.append(full[places[-1]])
-                row += 1
         return _window_lists(hashes, places)
 
     return level
 
 
-def _without_windows(window: int):
-    """Number of words covered by the windows at ``places``, and the digest of the others."""
+def _covered(starts: np.ndarray, ends: np.ndarray, length: int) -> np.ndarray:
+    """Which of ``length`` places lie in one of the ranges."""
+    change = np.zeros(length + 1, dtype=np.int64)
+    np.add.at(change, np.clip(starts, 0, length), 1)
+    np.add.at(change, np.clip(ends, 0, length), -1)
+    return np.cumsum(change[:-1]) > 0
+
+
+def _without_ranges():
+    """Number of words in the ranges (start, end), and the other words with their digest."""
 
     @F.arrow_udf("struct<n_removed: bigint, digest: binary, text: string>")
-    def without(texts: pa.Array, starts: pa.Array) -> pa.Array:
+    def without(texts: pa.Array, ranges: pa.Array) -> pa.Array:
         removed, digests, kept = [], [], []
-        for text, at in zip(texts, starts, strict=True):
+        for text, some in zip(texts, ranges, strict=True):
             words = np.array(text.as_py().encode().split(), dtype=object)
-            change = np.zeros(len(words) + 1, dtype=np.int64)
-            at = np.unique(at.values.to_numpy())
-            np.add.at(change, at, 1)
-            np.add.at(change, at + window, -1)
-            covered = np.cumsum(change[:-1]) > 0
+            covered = _covered(some.values.field("start").to_numpy(), some.values.field("end").to_numpy(), len(words))
             rest = b" ".join(words[~covered].tolist())
             removed.append(int(covered.sum()))
             digests.append(hashlib.sha256(rest).digest())
@@ -114,19 +134,32 @@ def _without_windows(window: int):
     return without
 
 
-def repeated_windows(docs: DataFrame, first: DataFrame, window: int) -> DataFrame:
-    """Places of the windows of each document that also start in a document with a smaller id.
+def repeated_ranges(docs: DataFrame, first: DataFrame, window: int) -> DataFrame:
+    """Ranges of words of each document in windows that also start in a document with a smaller id.
 
-    ``first`` holds the chosen half-length windows of ``docs``.  Returns doc_id and ``places``.
+    ``first`` holds the chosen half-length windows of ``docs``.  Returns doc_id and ``ranges``.
     """
+    rest = window - window // 2
+    texts = docs.select("doc_id", "text")
     halves = first.select("doc_id", F.explode("windows").alias("half")).select("doc_id", "half.*")
     shared = halves.groupBy("hash").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high").select("hash")
-    zones = halves.join(cut_lineage(shared), "hash").groupBy("doc_id").agg(F.collect_set("place").alias("repeated"))
+    zones = halves.join(cut_lineage(shared), "hash").groupBy("doc_id").agg(F.collect_list(F.struct("hash", "place")).alias("halves"))
     zones = cut_lineage(zones)
-    texts = with_ids(docs.select("doc_id", "text"), zones).join(zones, "doc_id")
-    full = texts.select("doc_id", F.explode(_full_level(window)("text", "repeated")).alias("full")).select("doc_id", "full.*")
-    low = cut_lineage(full.groupBy("hash").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high").select("hash", "low"))
-    return full.join(low, "hash").where("low < doc_id").groupBy("doc_id").agg(F.collect_set("place").alias("places"))
+
+    extended = with_ids(texts, zones).join(zones, "doc_id").select("doc_id", _extended_level(window)("text", "halves").alias("halves"))
+    extended = cut_lineage(extended).select("doc_id", F.explode("halves").alias("half")).select("doc_id", "half.*")
+    kinds = cut_lineage(extended.groupBy("hash", "around").agg(F.min("doc_id").alias("low")))
+    varied = kinds.groupBy("hash").count().where("count > 1").select("hash", F.lit(True).alias("varied"))
+    judged = extended.join(cut_lineage(kinds.join(varied, "hash", "left")), ["hash", "around"])
+    judged = cut_lineage(judged.where("low < doc_id or varied").select("doc_id", "place", (F.col("low") < F.col("doc_id")).alias("repeats")))
+    whole = judged.where("repeats").select("doc_id", (F.col("place") - rest).alias("start"), (F.col("place") + window).alias("end"))
+
+    places = cut_lineage(judged.where("not repeats").groupBy("doc_id").agg(F.collect_list("place").alias("places")))
+    full = with_ids(texts, places).join(places, "doc_id").select("doc_id", F.explode(_full_level(window)("text", "places")).alias("full"))
+    full = full.select("doc_id", "full.*")
+    low = full.groupBy("hash").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high").select("hash", "low")
+    single = full.join(cut_lineage(low), "hash").where("low < doc_id").select("doc_id", F.col("place").alias("start"), (F.col("place") + window).alias("end"))
+    return whole.union(single).groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("ranges"))
 
 
 def remove_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
@@ -137,9 +170,9 @@ def remove_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
     Windows are judged on the input.  Null and short texts have no windows; an empty table gives an empty result.
     """
     first = cut_lineage(docs.select("doc_id", _first_level(window)("text").alias("first")).select("doc_id", "first.*"))
-    places = cut_lineage(repeated_windows(docs, first, window))
-    texts = with_ids(docs.select("doc_id", "text"), places).join(places, "doc_id")
-    changed = texts.select("doc_id", _without_windows(window)("text", "places").alias("rest")).select("doc_id", "rest.*")
+    ranges = cut_lineage(repeated_ranges(docs, first, window))
+    texts = with_ids(docs.select("doc_id", "text"), ranges).join(ranges, "doc_id")
+    changed = texts.select("doc_id", _without_ranges()("text", "ranges").alias("rest")).select("doc_id", "rest.*")
     changed = changed.select("doc_id", "n_removed", F.col("digest").alias("kept_digest"), F.col("text").alias("kept_text"))
     digest = F.coalesce("kept_digest", "digest").alias("digest")
     return first.join(changed, "doc_id", "left").select("doc_id", "n_words", F.coalesce("n_removed", F.lit(0)).alias("n_removed"), digest, "kept_text")
