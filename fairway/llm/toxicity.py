@@ -112,11 +112,11 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, settings: ToxicitySetting
     sample = texts.join(usable.where(chosen), "doc_id").select("doc_id", "toxic", _packed_features(settings)("text").alias("at"))
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = pa.Table.from_batches(batches, schema=None) if (batches := list(batches)) else None
-        if rows is None or not len(rows):
+        rows = list(batches)
+        if not sum(map(len, rows)):
             return
-        rows = rows.sort_by("doc_id")
-        features = [np.frombuffer(at, dtype=np.int32).astype(np.int64) for at in rows["at"].to_pylist()]
+        rows = pa.Table.from_batches(rows).sort_by("doc_id")
+        features = [np.frombuffer(at.as_buffer(), dtype=np.int32) for at in rows["at"]]
         model = fit_ftrl(features, rows["toxic"].to_numpy(), settings)
         at, weights = np.append(model.buckets, settings.buckets), np.append(model.weights, model.intercept)
         yield pa.RecordBatch.from_arrays([pa.array(at, pa.int32()), pa.array(weights, pa.float64())], names=["at", "weight"])
