@@ -57,16 +57,18 @@ class WordEncoder:
     def encode(self, texts: list[str]) -> list[bytes]:
         """Token ids of each text as little-endian 32-bit numbers."""
         words, known = [text.encode().lower().split() for text in texts], self.known
-        new = {word for text in words for word in text if word not in known}
+        distinct = set().union(*words)
+        new = distinct.difference(known)
         pointed = {word for word in new if word[-1:] in (b",", b".") and word[-2:-1].isalpha()}
-        plain = [word.decode() for word in (new - pointed | {word[:-1] for word in pointed} | {b",", b"."}) - known.keys()]
+        plain = [word.decode() for word in (new - pointed | {word[:-1] for word in pointed} | {b",", b"."}).difference(known)]
         plain.sort(key=str.isalpha)
         mixed = sum(not word.isalpha() for word in plain)
         for part in (plain[:mixed], *(plain[i : i + 4096] for i in range(mixed, len(plain), 4096))):
             if part:
                 known.update(zip(map(str.encode, part), self.encode_words(part), strict=True))
         known.update((word, known[word[:-1]] + known[word[-1:]]) for word in pointed)
-        ids = [b"".join(map(known.__getitem__, text)) for text in words]
+        ids_of = {word: known[word] for word in distinct}
+        ids = [b"".join(map(ids_of.__getitem__, text)) for text in words]
         if len(known) > REMEMBERED:
             for word in new:
                 del known[word]

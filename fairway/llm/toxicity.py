@@ -115,9 +115,12 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, settings: ToxicitySetting
         rows = list(batches)
         if not sum(map(len, rows)):
             return
-        rows = pa.Table.from_batches(rows).sort_by("doc_id")
+        rows = pa.Table.from_batches(rows)
+        order = np.argsort(rows["doc_id"].to_numpy(), kind="stable")
         features = [np.frombuffer(at.as_buffer(), dtype=np.int32) for at in rows["at"]]
-        model = fit_ftrl(features, rows["toxic"].to_numpy(), settings)
+        model = fit_ftrl([features[i] for i in order], rows["toxic"].to_numpy()[order], settings)
+        del rows, features
+        pa.default_memory_pool().release_unused()
         at, weights = np.append(model.buckets, settings.buckets), np.append(model.weights, model.intercept)
         yield pa.RecordBatch.from_arrays([pa.array(at, pa.int32()), pa.array(weights, pa.float64())], names=["at", "weight"])
 

@@ -20,7 +20,7 @@ NON_LETTERS = np.array([b < 128 and not chr(b).isalpha() for b in range(256)])
 #: Maps the ASCII capitals to small letters and leaves other bytes alone.
 LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], dtype=np.uint8)
 
-SLICE_BYTES = 1 << 19
+SLICE_BYTES = 1 << 17
 BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
