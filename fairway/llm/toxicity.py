@@ -30,7 +30,7 @@ class ToxicitySettings:
     buckets: int = 1 << 20
     stem_bytes: int = 5
     skips: tuple[int, ...] = (1, 2)
-    sample_rows: int = 20_000
+    sample_rows: int = 10_000
     epochs: int = 3
     alpha: float = 0.3
     beta: float = 1.0
@@ -70,27 +70,27 @@ def text_features(texts: pa.Array, settings: ToxicitySettings) -> Iterator[np.nd
             yield np.unique(np.concatenate(grams) % buckets).astype(np.int64)
 
 
-def fit_ftrl(features: list[np.ndarray], labels: np.ndarray, settings: ToxicitySettings) -> ToxicityModel:
-    """Fit by FTRL-proximal: one gradient step per row, several passes over the rows."""
-    z = np.zeros(settings.buckets + 1)
-    n = np.zeros(settings.buckets + 1)
-    order = np.random.default_rng(0)
+class Ftrl:
+    """Logistic regression by FTRL-proximal: one gradient step per row."""
 
-    def weights(at: np.ndarray) -> np.ndarray:
-        shrunk = np.sign(z[at]) * np.maximum(np.abs(z[at]) - np.where(at == settings.buckets, 0.0, settings.l1), 0)
-        return -shrunk / ((settings.beta + np.sqrt(n[at])) / settings.alpha + settings.l2)
+    def __init__(self, settings: ToxicitySettings):
+        self.settings = settings
+        self.gradients = np.zeros(settings.buckets + 1)
+        self.squares = np.zeros(settings.buckets + 1)
 
-    for _ in range(settings.epochs):
-        for row in order.permutation(len(features)):
-            at = np.append(features[row], settings.buckets)
-            w = weights(at)
-            gradient = 1 / (1 + np.exp(-np.clip(w.sum(), -35, 35))) - labels[row]
-            grown = n[at] + gradient**2
-            z[at] += gradient - (np.sqrt(grown) - np.sqrt(n[at])) / settings.alpha * w
-            n[at] = grown
-    w = weights(np.arange(settings.buckets + 1))
-    used = np.flatnonzero(w[:-1])
-    return ToxicityModel(settings, used.astype(np.int32), w[used].astype(np.float32), float(w[-1]))
+    def weights(self, at: np.ndarray) -> np.ndarray:
+        """Current weights of some buckets; the intercept stands last and is not shrunk."""
+        s, sums = self.settings, self.gradients[at]
+        shrunk = np.sign(sums) * np.maximum(np.abs(sums) - np.where(at == s.buckets, 0.0, s.l1), 0)
+        return -shrunk / ((s.beta + np.sqrt(self.squares[at])) / s.alpha + s.l2)
+
+    def learn(self, features: np.ndarray, label: int) -> None:
+        """Take the step for one row."""
+        at = np.append(features, self.settings.buckets)
+        weights, squares = self.weights(at), self.squares[at]
+        gradient = 1 / (1 + np.exp(-np.clip(weights.sum(), -35, 35))) - label
+        self.squares[at] = squares + gradient**2
+        self.gradients[at] += gradient - (np.sqrt(self.squares[at]) - np.sqrt(squares)) / self.settings.alpha * weights
 
 
 def learnable(doc_id: Column) -> Column:
@@ -101,9 +101,9 @@ def learnable(doc_id: Column) -> Column:
 def train_toxicity(docs: DataFrame, labels: DataFrame, settings: ToxicitySettings = ToxicitySettings()) -> ToxicityModel:
     """Fit on the texts of ``docs`` (doc_id, text) that ``labels`` (doc_id, toxic) marks 0 or 1.
 
-    Held-out ids and rows without text or label are not used.  Tasks turn the sampled texts into features and
-    one task makes the gradient steps over at most about ``sample_rows`` rows; only the non-zero weights
-    reach the driver.  Without any usable row the model has no weights and scores every text 0.5.
+    Held-out ids and rows without text or label are not used.  Tasks turn the sampled texts into features, and
+    one task makes the gradient steps over about ``sample_rows`` rows; only the non-zero
+    weights reach the driver.  Without any usable row the model has no weights and scores every text 0.5.
     """
     usable = labels.where(F.col("toxic").isin(0, 1) & learnable(F.col("doc_id"))).select("doc_id", "toxic")
     share = int(2**20 * min(1.0, settings.sample_rows / max(1, usable.count())))
@@ -112,30 +112,29 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, settings: ToxicitySetting
     sample = texts.join(usable.where(chosen), "doc_id").select("doc_id", "toxic", _packed_features(settings)("text").alias("at"))
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = list(batches)
-        if not sum(map(len, rows)):
-            return
-        rows = pa.Table.from_batches(rows)
-        order = np.argsort(rows["doc_id"].to_numpy(), kind="stable")
-        features = [np.frombuffer(at.as_buffer(), dtype=np.int32) for at in rows["at"]]
-        model = fit_ftrl([features[i] for i in order], rows["toxic"].to_numpy()[order], settings)
-        del rows, features
-        pa.default_memory_pool().release_unused()
-        at, weights = np.append(model.buckets, settings.buckets), np.append(model.weights, model.intercept)
-        yield pa.RecordBatch.from_arrays([pa.array(at, pa.int32()), pa.array(weights, pa.float64())], names=["at", "weight"])
-
-    rows = sample.repartition(1).mapInArrow(fit, "at int, weight double").toPandas().sort_values("at")
-    if rows.empty:
-        return ToxicityModel(settings, np.empty(0, np.int32), np.empty(0, np.float32), 0.0)
-    return ToxicityModel(
-        settings, rows["at"].to_numpy()[:-1], rows["weight"].to_numpy(np.float32)[:-1], float(rows["weight"].iloc[-1])
-    )
+        learner, batches = Ftrl(settings), list(batches)
+        for _ in range(settings.epochs):
+            for batch in batches:
+                for at, toxic in zip(batch["at"], batch["toxic"].to_pylist(), strict=True):
+                    learner.learn(np.frombuffer(at.as_buffer(), dtype=np.int32), toxic)
+        weights = learner.weights(np.arange(settings.buckets + 1))
+        used = np.append(np.flatnonzero(weights[:-1]), settings.buckets)
+        yield pa.RecordBatch.from_arrays([pa.array(used, pa.int32()), pa.array(weights[used])], names=["at", "weight"])
+
+    ordered = sample.repartition(1).sortWithinPartitions(F.xxhash64("doc_id"), "doc_id")
+    rows = ordered.mapInArrow(fit, "at int, weight double").toPandas().sort_values("at")
+    weights = rows["weight"].to_numpy()
+    return ToxicityModel(settings, rows["at"].to_numpy()[:-1], weights[:-1].astype(np.float32), float(weights[-1]))
 
 
 def _packed_features(settings: ToxicitySettings):
     @F.arrow_udf("binary")
     def pack(texts: pa.Array) -> pa.Array:
-        return pa.array([at.astype(np.int32).tobytes() for at in text_features(texts, settings)], pa.binary())
+        data, offsets = bytearray(), [0]
+        for at in text_features(texts, settings):
+            data += at.astype(np.int32).tobytes()
+            offsets.append(len(data))
+        return pa.Array.from_buffers(pa.binary(), len(texts), [None, pa.py_buffer(np.array(offsets, dtype=np.int32)), pa.py_buffer(data)])
 
     return pack
 
