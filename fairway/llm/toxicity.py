@@ -102,8 +102,8 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, settings: ToxicitySetting
     """Fit on the texts of ``docs`` (doc_id, text) that ``labels`` (doc_id, toxic) marks 0 or 1.
 
     Held-out ids and rows without text or label are not used.  Tasks turn the sampled texts into features, and
-    one task makes the gradient steps over about ``sample_rows`` rows; only the non-zero
-    weights reach the driver.  Without any usable row the model has no weights and scores every text 0.5.
+    one task makes the gradient steps over about ``sample_rows`` rows; only the non-zero weights reach the driver.
+    Without any usable row the model has no weights and scores every text 0.5.
     """
     usable = labels.where(F.col("toxic").isin(0, 1) & learnable(F.col("doc_id"))).select("doc_id", "toxic")
     share = int(2**20 * min(1.0, settings.sample_rows / max(1, usable.count())))
@@ -123,7 +123,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, settings: ToxicitySetting
 
     ordered = sample.repartition(1).sortWithinPartitions(F.xxhash64("doc_id"), "doc_id")
     rows = ordered.mapInArrow(fit, "at int, weight double").toPandas().sort_values("at")
-    weights = rows["weight"].to_numpy()
+    weights = rows["weight"].to_numpy() if len(rows) else np.zeros(1)
     return ToxicityModel(settings, rows["at"].to_numpy()[:-1], weights[:-1].astype(np.float32), float(weights[-1]))
 
 
