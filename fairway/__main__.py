@@ -20,7 +20,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--warehouse")
     parser.add_argument("--trials", type=int, default=100_000)
     parser.add_argument("--seed", type=int, default=2026)
-    parser.add_argument("--master", default="local[*]")
+    parser.add_argument("--master", help="Spark master; by default the one that spark-submit sets")
     args = parser.parse_args(argv)
     spark = build_session(args.master)
     from fairway.plans import evaluation, model, quality, refresh, streams

@@ -10,6 +10,7 @@ from fairway.operators import quality, reporting, staging
 from fairway.operators.features import top_entrants
 from fairway.plans.context import Lakehouse
 from fairway.plans.storage import dataset_warehouse, publish
+from fairway.session import materialize
 from fairway.sources.tables import REQUIRED_COLUMNS, read_table, table_path, try_read
 
 
@@ -184,7 +185,7 @@ def run_quality_checks(spark: SparkSession, tables_dir: str, warehouse: str | No
             skipped.append(("not_run", name, None, False))
     if skipped:
         frames.append(spark.createDataFrame(skipped, quality.CHECK_SCHEMA))
-    report = publish(spark, quality.overall(quality.union_all(frames)), "quality_report", warehouse)
+    report = publish(spark, quality.overall(materialize(quality.union_all(frames))), "quality_report", warehouse)
     if fail:
         failed = report.where("check = 'overall' and not passed").count()
         if failed:

@@ -26,14 +26,15 @@ def table_location(spark: SparkSession, name: str, warehouse: str | None = None)
     return f"{root}/{name}"
 
 
-def publish(spark: SparkSession, df: DataFrame, name: str, warehouse: str | None = None) -> DataFrame:
+def publish(spark: SparkSession, df: DataFrame, name: str, warehouse: str | None = None,
+            keep_empty: bool = False) -> DataFrame:
     """Write ``df`` as the next version of table ``name`` and return the stored rows.
 
     Reading back the written version cuts the lineage, so later steps start
     from the stored table instead of recomputing the plan.  An empty result is
-    not written and is returned as it is.
+    returned as it is, and stored only with ``keep_empty``.
     """
     location = table_location(spark, name, warehouse)
-    if replace_table(df, location) == 0:
+    if replace_table(df, location, keep_empty) == 0:
         return df
     return read_current(spark, location)

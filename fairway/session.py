@@ -17,17 +17,17 @@ from pyspark.sql import DataFrame, SparkSession
 WAREHOUSE_CONF = "spark.fairway.warehouse"
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, **conf: str) -> SparkSession:
+def build_session(master: str | None = None, shuffle_partitions: int | None = None, **conf: str) -> SparkSession:
     """A session with the settings these jobs are written for.
 
     AQE re-plans joins at run time (small sides become broadcasts only when
     their measured size is under the threshold) and splits skewed shuffle
-    partitions.  Timestamps are handled in UTC.
+    partitions.  Timestamps are handled in UTC.  Master and number of shuffle
+    partitions come from the cluster's settings unless they are given.
     """
     builder = (
-        SparkSession.builder.master(master)
+        SparkSession.builder
         .appName("fairway")
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
@@ -36,6 +36,10 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, **conf:
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
     )
+    if master:
+        builder = builder.master(master)
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for key, value in conf.items():
         builder = builder.config(key.replace("__", "."), value)
     return builder.getOrCreate()

@@ -1,8 +1,9 @@
 """Writing result tables as immutable versions.
 
-A table is a folder of versions, ``<table>/version=<n>/``.  Replacing a
-table writes version ``n + 1`` and readers take the highest complete version,
-so a job never deletes or overwrites files it did not create in the same run,
+A table is a folder of versions, ``<table>/version=<n>-<unique id>/``.
+Replacing a table writes a version numbered ``n + 1`` and readers take the
+highest complete version.  The unique id lets jobs that overlap write at the
+same time: each has a folder of its own.  So a job never deletes or overwrites files it did not create in the same run,
 a reader never sees a half-written table, and a rerun after a crash simply
 writes the next version.  The only removal is of a version the same call has
 just written when it turned out empty.  A version is complete once Spark's ``_SUCCESS``
@@ -17,11 +18,16 @@ folders and scans only its files.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
+from uuid import uuid4
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+log = logging.getLogger(__name__)
+
 VERSION = "version"
 
 
@@ -38,29 +44,34 @@ def _list_dirs(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(jpath) if s.isDirectory()]
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder of files rather than one file."""
+    fs, jpath = _fs(spark, path)
+    return bool(fs.exists(jpath) and fs.getFileStatus(jpath).isDirectory())
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
     fs, jpath = _fs(spark, path)
     return bool(fs.exists(jpath))
 
 
-def _version_numbers(spark: SparkSession, table: str) -> list[int]:
+def _versions(spark: SparkSession, table: str) -> list[tuple[int, str]]:
+    """Number and folder name of every version, oldest first."""
     out = []
     for name in _list_dirs(spark, table):
-        if name.startswith(f"{VERSION}="):
-            try:
-                out.append(int(name.split("=", 1)[1]))
-            except ValueError:
-                continue
+        number = name.removeprefix(f"{VERSION}=").partition("-")[0]
+        if name.startswith(f"{VERSION}=") and number.isdecimal():
+            out.append((int(number), name))
     return sorted(out)
 
 
-def _complete(spark: SparkSession, table: str, n: int) -> bool:
-    return _exists(spark, f"{table}/{VERSION}={n}/_SUCCESS")
+def _complete_versions(spark: SparkSession, table: str) -> list[str]:
+    return [name for _, name in _versions(spark, table) if _exists(spark, f"{table}/{name}/_SUCCESS")]
 
 
-def latest_version(spark: SparkSession, table: str) -> int | None:
-    """Number of the newest complete version of ``table``, or ``None``."""
-    done = [n for n in _version_numbers(spark, table) if _complete(spark, table, n)]
+def latest_version(spark: SparkSession, table: str) -> str | None:
+    """Folder name of the newest complete version of ``table``, or ``None``."""
+    done = _complete_versions(spark, table)
     return done[-1] if done else None
 
 
@@ -75,43 +86,51 @@ def _discard_own_version(spark: SparkSession, target: str) -> None:
     fs.delete(jpath, True)
 
 
-def _write_version(df: DataFrame, table: str, keys: Sequence[str] = ()) -> int:
-    """Write ``df`` once as the next version; an empty result leaves no version behind.
+def _written_rows(spark: SparkSession, target: str) -> int:
+    """Rows of a version just written; a version without data files has none."""
+    try:
+        return spark.read.parquet(target).count()
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        return 0
+
 
-    The plan runs once: rows are counted from the written files, and a version
-    that came out empty is removed again, so the current version stays.
+def _write_version(df: DataFrame, table: str, keys: Sequence[str] = (), keep_empty: bool = False) -> int:
+    """Write ``df`` once as the next version and return its rows, counted from the written files.
+
+    A version that came out empty is removed again, so the current version
+    stays, unless ``keep_empty`` says that an empty table is a result too.
     """
     spark = df.sparkSession
-    versions = _version_numbers(spark, table)
-    n = (versions[-1] + 1) if versions else 1
-    target = f"{table}/{VERSION}={n}"
+    versions = _versions(spark, table)
+    number = versions[-1][0] + 1 if versions else 1
+    target = f"{table}/{VERSION}={number}-{uuid4().hex}"
     writer = df.write.mode("errorifexists")
     if keys:
         writer = writer.partitionBy(*keys)
     writer.parquet(target)
-    try:
-        rows = spark.read.parquet(target).count()
-    except Exception:
-        rows = 0
-    if rows == 0:
+    rows = _written_rows(spark, target)
+    log.info("%s: %d rows written", table, rows)
+    if rows == 0 and not keep_empty:
         _discard_own_version(spark, target)
     return rows
 
 
-def replace_table(df: DataFrame, table: str) -> int:
+def replace_table(df: DataFrame, table: str, keep_empty: bool = False) -> int:
     """Write ``df`` as the next version of ``table``; return the rows written.
 
-    An empty ``df`` leaves the current version in place.
+    An empty ``df`` leaves the current version in place unless ``keep_empty`` is set.
     """
-    return _write_version(df, table)
+    return _write_version(df, table, keep_empty=keep_empty)
 
 
 def read_current(spark: SparkSession, table: str) -> DataFrame:
     """The latest complete version of ``table``."""
-    n = latest_version(spark, table)
-    if n is None:
+    version = latest_version(spark, table)
+    if version is None:
         raise FileNotFoundError(f"no complete version of {table}")
-    return spark.read.parquet(f"{table}/{VERSION}={n}")
+    return spark.read.parquet(f"{table}/{version}")
 
 
 def replace_partitions(df: DataFrame, table: str, keys: Sequence[str]) -> int:
@@ -126,10 +145,8 @@ def _partition_paths(spark: SparkSession, table: str, keys: Sequence[str],
                      only: dict[str, object] | None) -> dict[tuple[str, ...], str]:
     """Newest folder of every partition value (or of the requested one)."""
     newest: dict[tuple[str, ...], str] = {}
-    for n in _version_numbers(spark, table):
-        if not _complete(spark, table, n):
-            continue
-        base = f"{table}/{VERSION}={n}"
+    for version in _complete_versions(spark, table):
+        base = f"{table}/{version}"
         frontier = [((), base)]
         for key in keys:
             nxt = []
@@ -149,14 +166,17 @@ def _partition_paths(spark: SparkSession, table: str, keys: Sequence[str],
 
 
 def read_partitions(spark: SparkSession, table: str, keys: Sequence[str],
-                    only: dict[str, object] | None = None) -> DataFrame:
-    """Current rows of a partition-versioned table, optionally of one partition value.
+                    only: dict[str, object] | None = None, among: set[tuple] | None = None) -> DataFrame:
+    """Current rows of a partition-versioned table, optionally of one partition value or ``among`` several.
 
     Paths are grouped by version and each group is one scan with partition
     discovery, so the plan has one scan per version, not per partition.
     Partition columns come back as strings; callers cast them.
     """
     paths = _partition_paths(spark, table, keys, only)
+    if among is not None:
+        wanted = {tuple(f"{key}={value}" for key, value in zip(keys, values, strict=True)) for values in among}
+        paths = {values: path for values, path in paths.items() if values in wanted}
     if not paths:
         raise FileNotFoundError(f"no partitions of {table}")
     by_version: dict[str, list[str]] = {}

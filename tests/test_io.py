@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 import tempfile
+from concurrent.futures import ThreadPoolExecutor
+from datetime import datetime
 
 from pyspark.sql import functions as F
 
 from fairway.operators import staging
-from fairway.plans import ingest
+from fairway.plans import ingest, model, streams
+from fairway.session import build_session
 from fairway.sources.sinks import read_current, read_partitions, replace_partitions, replace_table
-from fairway.sources.tables import read_table
-from fairway.streaming.rounds import run_round_stream
+from fairway.sources.tables import ROUND_FEED_SCHEMA, read_table
+from fairway.streaming.rounds import read_records, run_round_stream, upsert_batch
 
 
 def scratch() -> str:
@@ -80,3 +83,57 @@ def test_stream_in_batches_with_restart_equals_staging(spark, sf0001):
     assert result.exceptAll(expected).count() == 0 and expected.exceptAll(result).count() == 0
     rerun = run_round_stream(spark, source, table, checkpoint)
     assert rerun.count() == expected.count()
+
+
+def _record(spark, fetched_at, played, player=1):
+    """A made-up score record with one played round or none."""
+    measures = ["score", *(f.name for f in ROUND_FEED_SCHEMA["round_1"].dataType.fields if f.name != "score")]
+    first = tuple("70" for _ in measures) if played else None
+    values = {"event_id": 1, "season": 2024, "player_id": player, "player_name": "Made, Up", "fin_text": "1",
+              "round_1": first, "fetched_at": datetime(2024, 5, fetched_at)}
+    return spark.createDataFrame([tuple(values.get(f.name) for f in ROUND_FEED_SCHEMA.fields)], ROUND_FEED_SCHEMA)
+
+
+def test_overlapping_writers_all_succeed(spark):
+    table = f"{scratch()}/t"
+    with ThreadPoolExecutor(6) as pool:
+        written = list(pool.map(lambda k: replace_table(spark.range(k, k + 1), table), range(6)))
+    assert written == [1] * 6
+    assert read_current(spark, table).count() == 1
+
+
+def test_empty_result_is_stored_on_request(spark):
+    table = f"{scratch()}/t"
+    replace_table(spark.range(3), table)
+    assert replace_table(spark.range(0), table, keep_empty=True) == 0
+    assert read_current(spark, table).count() == 0
+
+
+def test_stream_keeps_a_withdrawn_record_withdrawn(spark):
+    table = f"{scratch()}/rounds"
+    upsert_batch(_record(spark, 1, played=True), table)
+    assert staging.stage_rounds(read_records(spark, table)).count() == 1
+    upsert_batch(_record(spark, 9, played=False), table)
+    assert staging.stage_rounds(read_records(spark, table)).count() == 0
+    upsert_batch(_record(spark, 5, played=True), table)
+    assert staging.stage_rounds(read_records(spark, table)).count() == 0
+
+
+def test_stream_reads_a_folder_like_a_file(spark, sf0001):
+    root = scratch()
+    feed = read_table(spark, sf0001, "round_feed")
+    feed.repartition(3).write.parquet(f"{root}/tables/round_feed.parquet")
+    streamed = streams.stream_round_feed(spark, f"{root}/tables", f"{root}/warehouse")
+    expected = staging.stage_rounds(feed)
+    assert streamed.exceptAll(expected).count() == 0 and expected.exceptAll(streamed).count() == 0
+
+
+def test_session_keeps_settings_made_before(spark):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    assert build_session().conf.get("spark.sql.shuffle.partitions") == before
+
+
+def test_out_of_fold_predictions_are_stored(spark, sf0001):
+    root = scratch()
+    rows = model.out_of_fold_predictions(spark, sf0001, root)
+    assert read_current(spark, f"{root}/ridge_out_of_fold").count() == rows.count() > 0
