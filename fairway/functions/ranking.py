@@ -75,19 +75,17 @@ def _rows_before(df: DataFrame, by: list[str], value: str, descending: bool) ->
     Columns: ``by``, ``value``, ``_ties``, ``_before``.  NULL values come after
     every non-NULL value of their group.
     """
-    v = F.col(value)
-    key = (-v.cast("double")) if descending else v.cast("double")
-    distinct = df.groupBy(*by, value).agg(F.count(F.lit(1)).alias("_ties")).withColumn("_key", key)
+    distinct = df.groupBy(*by, value).agg(F.count(F.lit(1)).alias("_ties")).withColumn("_key", F.col(value).cast("double"))
     bounds = distinct.where(F.col("_key").isNotNull()).groupBy(*by).agg(
         F.percentile_approx("_key", _QUANTILES).alias("_bounds")
     )
+    # The rounded key only picks the range; inside a range the values themselves are ordered.
+    lower = F.coalesce(F.size(F.filter("_bounds", lambda b: b < F.col("_key"))), F.lit(0))
     placed = _join(distinct, bounds, by, "left").withColumn(
         "_range",
-        F.when(F.col("_key").isNull(), F.lit(RANGES)).otherwise(
-            F.coalesce(F.size(F.filter("_bounds", lambda b: b < F.col("_key"))), F.lit(0))
-        ),
+        F.when(F.col("_key").isNull(), F.lit(RANGES)).otherwise(F.lit(RANGES - 1) - lower if descending else lower),
     ).drop("_bounds")
-    inside = Window.partitionBy(*by, "_range").orderBy("_key").rowsBetween(Window.unboundedPreceding, -1)
+    inside = Window.partitionBy(*by, "_range").orderBy(_order(value, descending)).rowsBetween(Window.unboundedPreceding, -1)
     placed = placed.withColumn("_local", F.coalesce(F.sum("_ties").over(inside), F.lit(0)))
     per_range = placed.groupBy(*by, "_range").agg(F.sum("_ties").alias("_range_rows"))
     earlier = Window.partitionBy(*by).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)

@@ -154,6 +154,34 @@ def render_leaderboard(extract: DataFrame, model_type: str, view: str = "all") -
     )
 
 
+def simulated_leaderboard(results: DataFrame, field: DataFrame, grades: DataFrame, vendor: DataFrame,
+                          view: str = "all") -> DataFrame:
+    """Leaderboard rows of simulated results, per event and model, with bars relative to the rows kept."""
+    keys = ["event_id", "model_type"]
+    shares = {"win": "win_pct", "top5": "top5_pct", "top10": "top10_pct", "miss_cut": "miss_cut_pct"}
+    board = results.select(*keys, "player_id", "player_name", *[(F.lit(100.0) * F.col(c)).alias(k) for k, c in shares.items()])
+    board = with_ordinal(board, keys, [("win", True), ("player_id", False)], "position")
+    views = {"all": F.lit(True), "top20": F.col("position") <= 20, "contenders": F.col("win") > 3.0}
+    if view not in views:
+        raise ValueError(f"unknown view {view!r}")
+    board = board.where(views[view])
+    top = board.groupBy(*keys).agg(*[F.max(c).alias(f"_{c}") for c in ("win", "top5", "top10")])
+    player = ["event_id", "player_id"]
+    board = (
+        board.join(top, keys)
+        .join(field.select(*player, "vendor_rank"), player, "left")
+        .join(grades.select(*player, F.col("grade").alias("fit_grade")), player, "left")
+        .join(vendor.select(*player, F.col("win_pct").alias("_vendor")), player, "left")
+    )
+    edge = F.col("win") - F.col("_vendor")
+    bars = [F.when(F.col(f"_{c}") > 0, F.lit(100.0) * F.col(c) / F.col(f"_{c}")).otherwise(0.0).alias(f"{c}_bar")
+            for c in ("win", "top5", "top10")]
+    return board.select(
+        *keys, "position", "player_id", display_name(F.col("player_name")).alias("display_name"), "vendor_rank",
+        *shares, "fit_grade", *bars, edge.alias("edge"), _sign(edge).alias("edge_sign"),
+    )
+
+
 def player_profiles(features: DataFrame, ranks: DataFrame, grades: DataFrame, params: DataFrame,
                     comparison: DataFrame) -> DataFrame:
     """One row per entrant: features, category ranks, grade, manual score and win probabilities."""

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fairway.operators import quality, reporting, staging
 from fairway.operators.features import top_entrants
 from fairway.plans.context import Lakehouse
+from fairway.plans.scenarios import stored_forecast
 from fairway.plans.storage import dataset_warehouse, publish
 from fairway.session import materialize
 from fairway.sources.tables import REQUIRED_COLUMNS, read_table, table_path, try_read
@@ -155,6 +156,13 @@ def check_required_members(spark: SparkSession, tables_dir: str, fragments: Sequ
     return quality.check_required_members(lake.field, top_entrants(lake.entrant_features, k), fragments, at_least)
 
 
+def check_favourites(spark: SparkSession, tables_dir: str, n_trials: int = 100_000, seed: int = 2026,
+                     warehouse: str | None = None) -> DataFrame:
+    """Each event's favourite must rank near the top and rarely miss the cut in the forecast."""
+    results = stored_forecast(spark, tables_dir, n_trials, seed, warehouse)
+    return quality.check_favourites(Lakehouse(spark, tables_dir).entrant_features, results)
+
+
 def run_quality_checks(spark: SparkSession, tables_dir: str, warehouse: str | None = None,
                        fragments: Sequence[str] = (), results: DataFrame | None = None,
                        fail: bool = False) -> DataFrame:

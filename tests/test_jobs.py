@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fairway.plans import model, refresh, reporting, scenarios
-from fairway.sources.sinks import read_partitions
+from fairway.sources.sinks import read_current, read_partitions
 from fairway.sources.tables import MissingTableError
 
 
@@ -47,7 +47,7 @@ def test_trained_models_read_back_unchanged(spark, sf0001):
                       for r in df.collect())
 
     assert rows(trained) == rows(stored) and len(rows(stored)) > 0
-    oof = spark.read.parquet(f"{wh}/ridge_out_of_fold/version=1")
+    oof = read_current(spark, f"{wh}/ridge_out_of_fold")
     assert oof.count() > 0
 
 
@@ -56,7 +56,7 @@ def test_refresh_rerun_returns_the_same_rows(spark, sf0001):
     first = refresh.refresh_and_reforecast(spark, sf0001, n_trials=1000, seed=9, warehouse=wh)
     second = refresh.refresh_and_reforecast(spark, sf0001, n_trials=1000, seed=9, warehouse=wh)
     assert first.exceptAll(second).count() == 0 and second.exceptAll(first).count() == 0
-    assert spark.read.parquet(f"{wh}/quality_report/version=2").count() > 0
+    assert read_current(spark, f"{wh}/quality_report").count() > 0
 
 
 def test_jobs_fail_on_missing_inputs(spark):

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from fairway.config import DEFAULT, Config, RidgeParams
 from fairway.functions.display import display_name, flag_symbol
 from fairway.functions.parsing import lenient_double, whole_number
-from fairway.operators import evaluation, features, forecast, history, reporting, ridge, scenarios, staging
+from fairway.operators import evaluation, features, forecast, history, quality, reporting, ridge, scenarios, staging
 
 ROUND_COLS = ("event_id long, season int, player_id long, round_num int, player_name string, sg_total double, "
               "sg_app double, sg_ott double, sg_arg double, sg_putt double, round_score double, driving_dist double")
@@ -221,3 +221,35 @@ def test_entity_metric_check(spark):
     missing = quality.check_entity_metric(results, "favourite_miss_cut", "Nobody", F.col("player_name") == "x",
                                           "miss_cut_pct", F.col("miss_cut_pct") < 0.15).first()
     assert (missing.observed, missing.passed) == (None, False)
+
+
+def test_simulated_leaderboard_values(spark):
+    results = spark.createDataFrame(
+        [(1, "m", p, f"Last{p}, First", w, w * 2, 0.5, 0.1) for p, w in ((1, 0.02), (2, 0.5), (3, 0.5), (4, 0.0))],
+        "event_id long, model_type string, player_id long, player_name string, win_pct double, top5_pct double, top10_pct double, miss_cut_pct double",
+    )
+    field = spark.createDataFrame([(1, 2, 7)], "event_id long, player_id long, vendor_rank int")
+    grades = spark.createDataFrame([(1, 2, "A")], "event_id long, player_id long, grade string")
+    vendor = spark.createDataFrame([(1, 2, 60.0), (1, 3, 50.0)], "event_id long, player_id long, win_pct double")
+    rows = {r.player_id: r for r in reporting.simulated_leaderboard(results, field, grades, vendor).collect()}
+    assert [rows[p].position for p in (1, 2, 3, 4)] == [3, 1, 2, 4]
+    assert (rows[2].display_name, rows[2].vendor_rank, rows[2].fit_grade) == ("First Last2", 7, "A")
+    assert (rows[2].edge, rows[2].edge_sign, rows[3].edge_sign, rows[1].edge) == (-10.0, -1, 0, None)
+    assert rows[1].win_bar == pytest.approx(4.0) and rows[4].win_bar == 0 and rows[1].top10_bar == 100
+    kept = reporting.simulated_leaderboard(results, field, grades, vendor, "contenders").collect()
+    assert {r.player_id for r in kept} == {2, 3}
+
+
+def test_check_favourites_values(spark):
+    features = spark.createDataFrame(
+        [(1, 10 + i, i if i > 1 else None, float(-i)) for i in range(1, 9)] + [(2, 5, None, 1.0)],
+        "event_id long, player_id long, vendor_rank int, venue_mu double",
+    )
+    results = spark.createDataFrame([(1, "m", 12, 0.15), (1, "n", 12, 0.1), (2, "m", 5, 0.0)],
+                                    "event_id long, model_type string, player_id long, miss_cut_pct double")
+    found = {(r.check, r.subject): (r.observed, r.passed) for r in quality.check_favourites(features, results).collect()}
+    assert found == {
+        ("favourite_in_top5", "1"): (2.0, True), ("favourite_in_top5", "2"): (None, False),
+        ("favourite_miss_cut", "1:m"): (0.15, False), ("favourite_miss_cut", "1:n"): (0.1, True),
+        ("favourite_miss_cut", "2:m"): (None, False),
+    }

@@ -68,3 +68,15 @@ def test_split_path_matches_reference_sql(spark, sf0001, split_path, name, job,
     actual = job(spark, sf0001).toPandas()
     expected = duck(sf0001).sql(REFERENCE_SQL[name]).df()
     assert_frames_match(actual, expected, keys)
+
+
+def test_split_ranks_order_nan_and_large_ids_like_a_window(spark, monkeypatch):
+    rows = [(1, value) for value in (float("nan"), 1.5, None, -2.0, 1.5)]
+    ids = [(1, 2**53 + i) for i in (3, 0, 2, 1)]
+    for table in (spark.createDataFrame(rows, "g int, v double"), spark.createDataFrame(ids, "g int, v long")):
+        for descending in (True, False):
+            found = []
+            for limit in (0, 2_000_000):
+                monkeypatch.setattr(ranking, "SINGLE_TASK_ROWS", limit)
+                found.append(sorted(map(str, ranking.with_min_rank(table, "g", "v", "r", descending).collect())))
+            assert found[0] == found[1]
