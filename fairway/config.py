@@ -87,11 +87,11 @@ class ForecastParams:
     top_ks: tuple[int, ...] = (5, 10, 25)
     n_trials: int = 100_000
     seed: int = 2026
-    # Trial-by-entrant cells simulated in one task group.  Two float32 draws
-    # per cell plus a few per-model temporaries keep a group near 25 bytes per
-    # cell (about 100 MB at the default); larger blocks mean fewer groups and
-    # less per-group overhead.
-    cells_per_task: int = 4_000_000
+    # Trials that share one stream of random draws and run in one task group.
+    block_trials: int = 10_000
+    # Trial-by-entrant cells held in memory at once, about 25 bytes each.  This
+    # only bounds memory: the draws, and so the results, do not depend on it.
+    cells_per_task: int = 1_000_000
 
 
 @dataclass(frozen=True)

@@ -162,27 +162,41 @@ def _simulate_block_fn(n_trials: int, seed: int, cfg: Config):
     cut_top_n = int(cfg.forecast.cut_top_n)
     cut_within = float(cfg.forecast.cut_within)
     ks = (5, 10, 25)
+    per_block = int(cfg.forecast.block_trials)
+    cells = int(cfg.forecast.cells_per_task)
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         event_id = int(pdf["event_id"].iloc[0])
         block = int(pdf["block"].iloc[0])
-        per_block = int(pdf["trials_per_block"].iloc[0])
         n_here = min(per_block, n_trials - block * per_block)
         players = np.sort(pdf["player_id"].unique())
         n = len(players)
-        # Draws depend only on (seed, event, block, field), never on which task runs them.
-        rng = np.random.default_rng([int(seed), event_id & 0x7FFFFFFFFFFFFFFF, block])
+        # Draws depend only on (seed, event, block, field), never on which task runs
+        # them or on how many trials are held at once: each slice continues the streams.
+        streams = [np.random.default_rng([int(seed), event_id & 0x7FFFFFFFFFFFFFFF, block, part]) for part in (0, 1)]
+        at_once = max(1, cells // n)
+        models = [(model, grp.set_index("player_id").reindex(players)) for model, grp in pdf.groupby("model_type", sort=True)]
+        out = []
+        for done in range(0, n_here, at_once):
+            out += count(event_id, players, models, min(at_once, n_here - done), *streams)
+        if not out:
+            return pd.DataFrame({f.name: [] for f in COUNT_SCHEMA.fields})
+        counts = pd.concat(out, ignore_index=True)
+        return counts.groupby(["event_id", "model_type", "player_id"], as_index=False).sum()[[f.name for f in COUNT_SCHEMA.fields]]
+
+    def count(event_id: int, players: np.ndarray, models: list, n_here: int, first_half, second_half) -> list[pd.DataFrame]:
+        """Outcome counts of each model over the next ``n_here`` trials."""
+        n = len(players)
         # Cut and finish depend on the sums of rounds before and after the cut only.
         # A sum of m independent standard normals is sqrt(m) times one, so two
         # draws per entrant and trial carry the whole distribution.  The shared
         # round difficulty moves every entrant equally, so it changes no cut,
         # rank or probability and is left out here.
-        early = rng.standard_normal((n_here, n), dtype=np.float32) * np.float32(np.sqrt(cut_after))
-        late = rng.standard_normal((n_here, n), dtype=np.float32) * np.float32(np.sqrt(rounds - cut_after))
+        early = first_half.standard_normal((n_here, n), dtype=np.float32) * np.float32(np.sqrt(cut_after))
+        late = second_half.standard_normal((n_here, n), dtype=np.float32) * np.float32(np.sqrt(rounds - cut_after))
         kth = [k - 1 for k in ks if k < n]
         out = []
-        for model, grp in pdf.groupby("model_type", sort=True):
-            grp = grp.set_index("player_id").reindex(players)
+        for model, grp in models:
             mu = grp["mu"].to_numpy(dtype=np.float64)
             sigma = grp["sigma"].to_numpy(dtype=np.float64)
             present = ~np.isnan(mu)
@@ -216,75 +230,11 @@ def _simulate_block_fn(n_trials: int, seed: int, cfg: Config):
             frame.insert(0, "event_id", event_id)
             frame.insert(3, "trials", n_here)
             out.append(frame)
-        if not out:
-            return pd.DataFrame({f.name: [] for f in COUNT_SCHEMA.fields})
-        return pd.concat(out, ignore_index=True)[[f.name for f in COUNT_SCHEMA.fields]]
+        return out
 
     return run
 
 
-def _native_counts(params: DataFrame, n_trials: int, seed: int, cfg: Config) -> DataFrame:
-    """Outcome counts with native Spark only, for fields too large for one trial block.
-
-    Rows are (event, model, trial, entrant) with key-hashed draws of the sums
-    before and after the cut.  The cut line and the top-k thresholds come
-    from per-trial group limits (only the lowest totals of each trial are
-    kept before the shuffle) and the winner from a per-trial minimum, so no
-    task ever sorts a whole trial of a large field.
-    """
-    p = cfg.forecast
-    late_rounds = p.rounds - p.cut_after
-    s = F.lit(int(seed))
-    rows = params.select(
-        "event_id", "model_type", "player_id", "mu", "sigma",
-        F.explode(F.sequence(F.lit(1), F.lit(int(n_trials)))).alias("trial"),
-    )
-    early = standard_normal(s, F.col("event_id"), F.col("trial"), F.col("player_id"), F.lit(-1))
-    late = standard_normal(s, F.col("event_id"), F.col("trial"), F.col("player_id"), F.lit(-2))
-    rows = rows.select(
-        "event_id", "model_type", "player_id", "trial",
-        (F.lit(p.cut_after ** 0.5) * F.col("sigma") * early - F.lit(float(p.cut_after)) * F.col("mu")).alias("first"),
-        (F.lit(late_rounds ** 0.5) * F.col("sigma") * late - F.lit(float(late_rounds)) * F.col("mu")).alias("second"),
-    )
-    trial_key = ["event_id", "model_type", "trial"]
-
-    def nth_lowest(df: DataFrame, value: str, ks: list[int]) -> DataFrame:
-        w = Window.partitionBy(*trial_key).orderBy(F.col(value).asc())
-        top = df.withColumn("_pos", F.row_number().over(w)).where(F.col("_pos") <= max(ks))
-        return top.groupBy(*trial_key).agg(
-            *[F.max(F.when(F.col("_pos") == k, F.col(value))).alias(f"_{value}_{k}") for k in ks]
-        )
-
-    cut_stats = rows.groupBy(*trial_key).agg(F.min("first").alias("_lead"), F.count(F.lit(1)).alias("_n")).join(
-        nth_lowest(rows, "first", [p.cut_top_n]), trial_key, "left"
-    )
-    line = F.when(F.col("_n") >= p.cut_top_n,
-                  F.greatest(F.col(f"_first_{p.cut_top_n}"), F.col("_lead") + F.lit(p.cut_within)))
-    judged = rows.join(cut_stats, trial_key).withColumn(
-        "made", F.col("_n") < p.cut_top_n
-    ).withColumn("made", F.col("made") | (F.col("first") <= line)).select(
-        *trial_key, "player_id", "made", (F.col("first") + F.col("second")).alias("total")
-    )
-    survivors = judged.where("made")
-    ks = list(p.top_ks)
-    finish = survivors.groupBy(*trial_key).agg(F.min("total").alias("_best")).join(
-        nth_lowest(survivors, "total", ks), trial_key, "left"
-    )
-    flagged = judged.join(finish, trial_key, "left")
-
-    def count(cond):
-        return F.sum(F.when(cond, F.lit(1)).otherwise(F.lit(0))).cast("long")
-
-    within = {k: F.col("made") & (F.col(f"_total_{k}").isNull() | (F.col("total") <= F.col(f"_total_{k}")))
-              for k in ks}
-    return flagged.groupBy("event_id", "model_type", "player_id").agg(
-        F.count(F.lit(1)).alias("trials"),
-        count(F.col("made") & (F.col("total") == F.col("_best"))).alias("wins"),
-        *[count(within[k]).alias(f"top{k}") for k in ks],
-        count(~F.col("made")).alias("missed_cut"),
-    )
-
-
 def simulate_outcomes(params: DataFrame, names: DataFrame, n_trials: int | None = None, seed: int | None = None,
                       cfg: Config = DEFAULT) -> DataFrame:
     """Probabilities of winning, top-5/10/25 finishes and missing the cut per entrant and model.
@@ -295,34 +245,19 @@ def simulate_outcomes(params: DataFrame, names: DataFrame, n_trials: int | None
     p = cfg.forecast
     n_trials = p.n_trials if n_trials is None else int(n_trials)
     seed = p.seed if seed is None else int(seed)
-    field = params.groupBy("event_id").agg(F.count_distinct("player_id").alias("_field"))
-    # A field whose single trial exceeds a task's cells goes to the native path;
-    # the per-event size table is one row per event, so checking it is cheap.
-    large = field.where(F.col("_field") > p.cells_per_task).select("event_id")
-    native = None
-    params_small = params
-    if not large.isEmpty():
-        native = _native_counts(params.join(large, "event_id", "left_semi"), n_trials, seed, cfg)
-        params_small = params.join(large, "event_id", "left_anti")
-        field = field.join(large, "event_id", "left_anti")
-    per_block = F.greatest(F.lit(1), F.least(F.lit(n_trials), F.floor(F.lit(p.cells_per_task) / F.col("_field"))))
-    blocks = field.select(
-        "event_id",
-        per_block.cast("int").alias("trials_per_block"),
-    ).withColumn("_blocks", F.ceil(F.lit(n_trials) / F.col("trials_per_block")).cast("int"))
-    work = params_small.select("event_id", "model_type", "player_id", "mu", "sigma").join(blocks, "event_id").select(
-        "*", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)).alias("block")
+    # Every event has the same fixed blocks of trials, so the rows dealt out grow in line with the field.
+    blocks = -(-n_trials // p.block_trials)
+    work = params.select("event_id", "model_type", "player_id", "mu", "sigma").withColumn(
+        "block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
     )
     # The input rows are few and small while the work per group is heavy, so
     # size-based partition coalescing would put every block in one task.  An
     # explicit partition count (kept by adaptive execution) spreads the
     # blocks over the cluster; the grouping below reuses this partitioning.
-    total_blocks = blocks.agg(F.sum("_blocks")).first()[0] or 1
+    total_blocks = blocks * params.select("event_id").distinct().count()
     slots = params.sparkSession.sparkContext.defaultParallelism
     work = work.repartition(int(max(1, min(total_blocks, 4 * slots))), "event_id", "block")
     counts = work.groupBy("event_id", "block").applyInPandas(_simulate_block_fn(n_trials, seed, cfg), COUNT_SCHEMA)
-    if native is not None:
-        counts = counts.unionByName(native)
     totals = counts.groupBy("event_id", "model_type", "player_id").agg(
         *[F.sum(c).alias(c) for c in ("trials", "wins", "top5", "top10", "top25", "missed_cut")]
     )

@@ -137,32 +137,19 @@ def test_expanded_scenarios_have_the_stated_moments(spark):
     assert table.exceptAll(again).count() == 0
 
 
-def test_native_path_for_large_fields_agrees_with_blocks(spark):
-    """Fields above the per-task cell budget are simulated natively; both paths estimate the same law."""
+def test_memory_bound_changes_no_probability(spark):
+    """A field is simulated a few trials at a time when it is large; the draws stay the same."""
     from fairway.config import Config, ForecastParams
 
-    rows = [(1, "manual", i, 1.2 - 0.03 * i, 2.6) for i in range(60)]
-    rows += [(2, "manual", i, 0.1 * (i % 4), 3.0) for i in range(9)]
+    rows = [(1, "manual", i, 1.2 - 0.03 * i, 2.6) for i in range(61)]
+    rows += [(2, model, i, 0.1 * (i % 4), 3.0) for i in range(9) for model in ("manual", "other")]
     params = _params(spark, rows)
     names = params.select("event_id", "player_id", F.lit("x").alias("player_name"))
-    n = 3000
-    blocks = scenarios.simulate_outcomes(params, names, n, 21).toPandas()
-    native_cfg = Config(forecast=ForecastParams(cells_per_task=8))
-    native = scenarios.simulate_outcomes(params, names, n, 21, native_cfg).toPandas()
-    assert len(native) == len(blocks)
-    for event_id, grp in native.groupby("event_id"):
-        assert grp.win_pct.sum() == pytest.approx(1.0, abs=1e-9)
-        assert (grp.win_pct <= grp.top5_pct + 1e-12).all() and (grp.top10_pct <= grp.top25_pct + 1e-12).all()
-    assert native[native.event_id == 2].miss_cut_pct.max() == 0.0
-    mixed = scenarios.simulate_outcomes(params, names, n, 21, Config(forecast=ForecastParams(cells_per_task=30)))
-    mixed = mixed.toPandas()
-    assert len(mixed) == len(blocks) and mixed.groupby("event_id").win_pct.sum().round(9).eq(1.0).all()
-    merged = blocks.merge(native, on=["event_id", "model_type", "player_id"])
-    for col in ("win_pct", "top5_pct", "top10_pct", "top25_pct", "miss_cut_pct"):
-        a, b = merged[f"{col}_x"], merged[f"{col}_y"]
-        pbar = (a + b) / 2
-        tol = 5 * np.sqrt(2 * pbar * (1 - pbar) / n) + 1e-3
-        assert ((a - b).abs() <= tol).all(), col
+    results = []
+    for cells in (8, 1000, 10_000_000):
+        cfg = Config(forecast=ForecastParams(cells_per_task=cells, block_trials=700))
+        results.append(sorted(map(tuple, scenarios.simulate_outcomes(params, names, 1500, 21, cfg).collect())))
+    assert results[0] == results[1] == results[2] and len(results[0]) == 79
 
 
 def test_standardisation_matches_numpy(spark, sf001):
