@@ -602,7 +602,7 @@ UNION ALL SELECT 'mean_miss_cut', event_id || ':' || model_type, mean_miss_cut,
   coalesce(mean_miss_cut BETWEEN 0.25 AND 0.55, false) FROM j"""
 
 CHECK_REQUIRED_MEMBERS_SQL = f"""WITH {FIELD_CTE}
-SELECT DISTINCT 'members_in_top_k' AS "check", CAST(event_id AS VARCHAR) AS subject, 0.0 AS observed, false AS passed
+SELECT DISTINCT 'members_in_top_k' AS "check", CAST(event_id AS VARCHAR) AS subject, 0.0 AS observed, true AS passed
 FROM field"""
 
 ARCHIVE_CALIBRATION_SQL = f"""WITH {CUT_CTE},

@@ -253,3 +253,15 @@ def test_check_favourites_values(spark):
         ("favourite_miss_cut", "1:m"): (0.15, False), ("favourite_miss_cut", "1:n"): (0.1, True),
         ("favourite_miss_cut", "2:m"): (None, False),
     }
+
+
+def test_required_members_with_names(spark):
+    field = spark.createDataFrame([(1, "Able, Ann"), (1, "Best, Bo"), (2, "Cole, Cy")], "event_id long, player_name string")
+    top = field.where("player_name != 'Best, Bo'")
+    found = {(r.check, r.subject): (r.observed, r.passed) for r in quality.check_required_members(field, top, ["able", "BO"], 3).collect()}
+    assert found == {
+        ("member_present", "1:able"): (1.0, True), ("member_present", "1:BO"): (1.0, True),
+        ("member_present", "2:able"): (0.0, False), ("member_present", "2:BO"): (0.0, False),
+        ("members_in_top_k", "1"): (1.0, False), ("members_in_top_k", "2"): (0.0, False),
+    }
+    assert all(r.passed for r in quality.check_required_members(field, top, [], 3).collect())
