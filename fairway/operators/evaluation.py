@@ -262,3 +262,36 @@ def archive_calibration(archive: DataFrame, positions: DataFrame, cut: DataFrame
         ((F.col("bucket") + 1) / F.lit(float(buckets))).alias("upper"),
         "n", "mean_predicted", "realized_rate",
     )
+
+
+# A forecast's bucket is the number of these bounds that its probability reaches.
+FORECAST_BOUNDS = (0.01, 0.02, 0.05, 0.1, 0.2, 0.5)
+FORECAST_MODELS = ("manual", "regression", "ensemble")
+
+
+def forecast_calibration(chances: DataFrame, positions: DataFrame) -> DataFrame:
+    """How often entrants won or finished in the top 10, by the probability forecast for them.
+
+    Every model, market and bucket has a row; one without forecasts has NULL rates.
+    """
+    markets = F.array(
+        F.struct(F.lit("win").alias("market"), F.col("win_pct").alias("p"), F.col("is_winner").alias("hit")),
+        F.struct(F.lit("top10").alias("market"), F.col("top10_pct").alias("p"),
+                 (F.col("survived") & (F.col("position") <= 10)).alias("hit")),
+    )
+    rows = chances.join(positions, [*EDITION, "player_id"]).select("model_type", F.inline(markets))
+    bucket = sum((F.when(F.col("p") >= bound, 1).otherwise(0) for bound in FORECAST_BOUNDS), F.lit(0))
+    rates = rows.groupBy("model_type", "market", bucket.alias("bucket")).agg(
+        F.count(F.lit(1)).alias("forecasts"),
+        F.avg("p").alias("mean_predicted"),
+        F.avg(F.col("hit").cast("double")).alias("realised_rate"),
+    )
+    grid = chances.sparkSession.createDataFrame(
+        [(model, market, b) for model in FORECAST_MODELS for market in ("win", "top10")
+         for b in range(len(FORECAST_BOUNDS) + 1)],
+        "model_type string, market string, bucket int",
+    )
+    return grid.join(rates, ["model_type", "market", "bucket"], "left").select(
+        "model_type", "market", "bucket", F.coalesce("forecasts", F.lit(0)).alias("forecasts"),
+        "mean_predicted", "realised_rate",
+    )

@@ -88,6 +88,19 @@ def player_volatility(rounds: DataFrame, cfg: Config = DEFAULT) -> DataFrame:
     )
 
 
+def earlier_volatility(rounds: DataFrame, cfg: Config = DEFAULT) -> DataFrame:
+    """``player_volatility`` as it stood before each appearance: over strictly earlier seasons at the event."""
+    p = cfg.features
+    earlier = Window.partitionBy(*PLAYER_AT_EVENT).orderBy("season").rangeBetween(Window.unboundedPreceding, -1)
+    known = rounds.select(
+        *APPEARANCE, F.count("round_score").over(earlier).alias("_n"), F.stddev_samp("round_score").over(earlier).alias("_sd")
+    )
+    return known.groupBy(*APPEARANCE).agg(
+        F.max(F.when(F.col("_n") >= p.volatility_min_rounds, F.col("_sd")).otherwise(F.lit(p.volatility_default)))
+        .alias("player_sigma")
+    )
+
+
 def prior_round_mean(targets: DataFrame, rounds: DataFrame, measure: str) -> DataFrame:
     """For each target (event, player, season): sum and count of ``measure`` in earlier seasons.
 

@@ -140,140 +140,166 @@ def expand_scenarios(params: DataFrame, n_trials: int, seed: int, cfg: Config =
     )
 
 
-COUNT_SCHEMA = T.StructType(
-    [
-        T.StructField("event_id", T.LongType()),
-        T.StructField("model_type", T.StringType()),
-        T.StructField("player_id", T.LongType()),
-        T.StructField("trials", T.LongType()),
-        T.StructField("wins", T.LongType()),
-        T.StructField("top5", T.LongType()),
-        T.StructField("top10", T.LongType()),
-        T.StructField("top25", T.LongType()),
-        T.StructField("missed_cut", T.LongType()),
-    ]
-)
-
-
-def _simulate_block_fn(n_trials: int, seed: int, cfg: Config):
+COUNTS = ("wins", "top5", "top10", "top25", "missed_cut")
+
+
+def _simulate_block_fn(keys: tuple[str, ...], columns: list[str], n_trials: int, seed: int, cfg: Config):
     # Only plain values enter the closure, so Python workers need nothing but NumPy and pandas.
     rounds = int(cfg.forecast.rounds)
     cut_after = int(cfg.forecast.cut_after)
     cut_top_n = int(cfg.forecast.cut_top_n)
-    cut_within = float(cfg.forecast.cut_within)
-    ks = (5, 10, 25)
+    cut_within = np.float32(cfg.forecast.cut_within)
+    ks = (1, 5, 10, 25)
     per_block = int(cfg.forecast.block_trials)
     cells = int(cfg.forecast.cells_per_task)
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        event_id = int(pdf["event_id"].iloc[0])
+        tournament = {key: int(pdf[key].iloc[0]) for key in keys}
         block = int(pdf["block"].iloc[0])
         n_here = min(per_block, n_trials - block * per_block)
         players = np.sort(pdf["player_id"].unique())
-        n = len(players)
-        # Draws depend only on (seed, event, block, field), never on which task runs
+        # Draws depend only on (seed, tournament, block, field), never on which task runs
         # them or on how many trials are held at once: each slice continues the streams.
-        streams = [np.random.default_rng([int(seed), event_id & 0x7FFFFFFFFFFFFFFF, block, part]) for part in (0, 1)]
-        at_once = max(1, cells // n)
-        models = [(model, grp.set_index("player_id").reindex(players)) for model, grp in pdf.groupby("model_type", sort=True)]
-        out = []
+        key = [value & 0x7FFFFFFFFFFFFFFF for value in tournament.values()]
+        streams = [np.random.default_rng([int(seed), *key, block, part]) for part in (0, 1)]
+        at_once = max(1, cells // len(players))
+        situations = list(pdf.groupby(["model_type", "after_round"], sort=True))
+        counts = [np.zeros((len(ks) + 1, len(rows)), dtype=np.int64) for _, rows in situations]
+        places = [np.searchsorted(players, rows["player_id"].to_numpy()) for _, rows in situations]
         for done in range(0, n_here, at_once):
-            out += count(event_id, players, models, min(at_once, n_here - done), *streams)
-        if not out:
-            return pd.DataFrame({f.name: [] for f in COUNT_SCHEMA.fields})
-        counts = pd.concat(out, ignore_index=True)
-        return counts.groupby(["event_id", "model_type", "player_id"], as_index=False).sum()[[f.name for f in COUNT_SCHEMA.fields]]
-
-    def count(event_id: int, players: np.ndarray, models: list, n_here: int, first_half, second_half) -> list[pd.DataFrame]:
-        """Outcome counts of each model over the next ``n_here`` trials."""
-        n = len(players)
+            shape = (min(at_once, n_here - done), len(players))
+            draws = [stream.standard_normal(shape, dtype=np.float32) for stream in streams]
+            for ((_, after_round), rows), place, total in zip(situations, places, counts, strict=True):
+                total += count(rows, int(after_round), place, *draws)
+        out = []
+        for ((model, after_round), rows), total in zip(situations, counts, strict=True):
+            frame = pd.DataFrame(dict(zip(COUNTS, total, strict=True)))
+            out.append(frame.assign(**tournament, model_type=model, after_round=after_round,
+                                    player_id=rows["player_id"].to_numpy(), trials=n_here))
+        return pd.concat(out, ignore_index=True)[columns]
+
+    def count(rows: pd.DataFrame, after_round: int, place: np.ndarray, early: np.ndarray, late: np.ndarray) -> np.ndarray:
+        """Wins, top finishes and missed cuts of every entrant over the drawn trials."""
+        n_here = len(early)
+        to_cut = max(cut_after - after_round, 0)
+        to_end = rounds - max(cut_after, after_round)
+        score = rows["score"].to_numpy(dtype=np.float64)
+        made_cut = rows["made_cut"].to_numpy(dtype=bool)
+        out = np.zeros((len(ks) + 1, len(rows)), dtype=np.int64)
+        out[-1] = n_here if to_cut else np.where(made_cut, 0, n_here)
+        live = np.flatnonzero(~np.isnan(score) & (made_cut | (to_cut > 0)))
+        if not len(live):
+            return out
         # Cut and finish depend on the sums of rounds before and after the cut only.
         # A sum of m independent standard normals is sqrt(m) times one, so two
         # draws per entrant and trial carry the whole distribution.  The shared
         # round difficulty moves every entrant equally, so it changes no cut,
-        # rank or probability and is left out here.
-        early = first_half.standard_normal((n_here, n), dtype=np.float32) * np.float32(np.sqrt(cut_after))
-        late = second_half.standard_normal((n_here, n), dtype=np.float32) * np.float32(np.sqrt(rounds - cut_after))
-        kth = [k - 1 for k in ks if k < n]
-        out = []
-        for model, grp in models:
-            mu = grp["mu"].to_numpy(dtype=np.float64)
-            sigma = grp["sigma"].to_numpy(dtype=np.float64)
-            present = ~np.isnan(mu)
-            mu32 = np.where(present, mu, 0.0).astype(np.float32)
-            sd32 = np.where(present, sigma, 0.0).astype(np.float32)
-            first = early * sd32 - np.float32(cut_after) * mu32
-            first[:, ~present] = np.inf
-            if int(present.sum()) >= cut_top_n:
+        # rank or probability and is left out here, like the leader's score.
+        mu = rows["mu"].to_numpy(dtype=np.float64)[live]
+        sigma = rows["sigma"].to_numpy(dtype=np.float64)[live]
+        start = score[live] - score[live].min() - to_cut * mu
+        total = late[:, place[live]] * (sigma * np.sqrt(to_end)).astype(np.float32)
+        if to_cut:
+            first = early[:, place[live]] * (sigma * np.sqrt(to_cut)).astype(np.float32) + start.astype(np.float32)
+            total += first - (to_end * mu).astype(np.float32)
+            if len(live) >= cut_top_n:
                 nth = np.partition(first, cut_top_n - 1, axis=1)[:, cut_top_n - 1]
-                made = first <= (np.maximum(nth, first.min(axis=1) + np.float32(cut_within)))[:, None]
+                missed = first > np.maximum(nth, first.min(axis=1) + cut_within)[:, None]
+                total[missed] = np.inf
+                out[-1, live] = missed.sum(axis=0)
             else:
-                made = np.isfinite(first)
-            total = first + late * sd32 - np.float32(rounds - cut_after) * mu32
-            total[~made] = np.inf
-            counts = {"wins": (made & (total == total.min(axis=1)[:, None])).sum(axis=0)}
-            # Continuous draws do not tie, so "within the first k" is "at most the
-            # k-th smallest survivor total".  One partial sort isolates the
-            # largest k; sorting just those columns gives every smaller k.
-            if kth:
-                widest = kth[-1] + 1
-                head = np.sort(np.partition(total, kth[-1], axis=1)[:, :widest], axis=1)
-            for k in ks:
-                if k >= n:
-                    inside = made
-                else:
-                    inside = made & (total <= head[:, k - 1][:, None])
-                counts[f"top{k}"] = inside.sum(axis=0)
-            counts["missed_cut"] = (~made).sum(axis=0)
-            frame = pd.DataFrame({"player_id": players, **counts})[present]
-            frame.insert(0, "model_type", model)
-            frame.insert(0, "event_id", event_id)
-            frame.insert(3, "trials", n_here)
-            out.append(frame)
+                out[-1, live] = 0
+        else:
+            total += (start - to_end * mu).astype(np.float32)
+        # Continuous draws do not tie, so "within the first k" is "at most the
+        # k-th smallest survivor total".  One partial sort isolates the largest
+        # k; sorting just those columns gives every smaller k.
+        widest = min(ks[-1], len(live))
+        head = np.sort(np.partition(total, widest - 1, axis=1)[:, :widest], axis=1)
+        for i, k in enumerate(ks):
+            limit = np.minimum(head[:, min(k, widest) - 1], np.finfo(np.float32).max)
+            out[i, live] = (total <= limit[:, None]).sum(axis=0)
         return out
 
     return run
 
 
-def simulate_outcomes(params: DataFrame, names: DataFrame, n_trials: int | None = None, seed: int | None = None,
-                      cfg: Config = DEFAULT) -> DataFrame:
-    """Probabilities of winning, top-5/10/25 finishes and missing the cut per entrant and model.
+def simulate_chances(params: DataFrame, keys: tuple[str, ...], n_trials: int, seed: int,
+                     cfg: Config = DEFAULT) -> DataFrame:
+    """Each entrant's chances in simulated tournaments, from the start or from the scores so far.
 
-    ``params`` has (event_id, model_type, player_id, mu, sigma); ``names`` maps
-    (event_id, player_id) to player_name.
+    ``keys`` name a tournament.  ``params`` has them with (model_type,
+    after_round, player_id, mu, sigma, score, made_cut): the strokes taken in
+    the ``after_round`` rounds played, NULL for an entrant who is out, and,
+    once the cut has been made, who passed it.  Models and rounds of a
+    tournament are compared on the same draws.
     """
     p = cfg.forecast
-    n_trials = p.n_trials if n_trials is None else int(n_trials)
-    seed = p.seed if seed is None else int(seed)
-    # Every event has the same fixed blocks of trials, so the rows dealt out grow in line with the field.
+    situation = [*keys, "model_type", "after_round", "player_id"]
+    # Every tournament has the same fixed blocks of trials, so the rows dealt out grow in line with the field.
     blocks = -(-n_trials // p.block_trials)
-    work = params.select("event_id", "model_type", "player_id", "mu", "sigma").withColumn(
+    work = params.select(*situation, "mu", "sigma", "score", "made_cut").withColumn(
         "block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
     )
     # The input rows are few and small while the work per group is heavy, so
     # size-based partition coalescing would put every block in one task.  An
     # explicit partition count (kept by adaptive execution) spreads the
     # blocks over the cluster; the grouping below reuses this partitioning.
-    total_blocks = blocks * params.select("event_id").distinct().count()
+    total_blocks = blocks * params.select(*keys).distinct().count()
     slots = params.sparkSession.sparkContext.defaultParallelism
-    work = work.repartition(int(max(1, min(total_blocks, 4 * slots))), "event_id", "block")
-    counts = work.groupBy("event_id", "block").applyInPandas(_simulate_block_fn(n_trials, seed, cfg), COUNT_SCHEMA)
-    totals = counts.groupBy("event_id", "model_type", "player_id").agg(
-        *[F.sum(c).alias(c) for c in ("trials", "wins", "top5", "top10", "top25", "missed_cut")]
+    work = work.repartition(int(max(1, min(total_blocks, 4 * slots))), *keys, "block")
+    schema = T.StructType([params.schema[c] for c in situation]
+                          + [T.StructField(c, T.LongType()) for c in ("trials", *COUNTS)])
+    counts = work.groupBy(*keys, "block").applyInPandas(
+        _simulate_block_fn(tuple(keys), schema.names, n_trials, seed, cfg), schema
     )
-    share = {c: F.col(c) / F.col("trials") for c in ("wins", "top5", "top10", "top25", "missed_cut")}
+    totals = counts.groupBy(*situation).agg(*[F.sum(c).alias(c) for c in ("trials", *COUNTS)])
+    shares = ("win_pct", "top5_pct", "top10_pct", "top25_pct", "miss_cut_pct")
+    return totals.select(*situation, *[(F.col(c) / F.col("trials")).alias(s) for c, s in zip(COUNTS, shares, strict=True)])
+
+
+def before_start(params: DataFrame) -> DataFrame:
+    """``params`` of tournaments that have not begun, as ``simulate_chances`` takes them."""
+    return params.withColumns({"after_round": F.lit(0), "score": F.lit(0.0), "made_cut": F.lit(False)})
+
+
+def simulate_outcomes(params: DataFrame, names: DataFrame, n_trials: int | None = None, seed: int | None = None,
+                      cfg: Config = DEFAULT) -> DataFrame:
+    """Probabilities of winning, top-5/10/25 finishes and missing the cut per entrant and model.
+
+    ``params`` has (event_id, model_type, player_id, mu, sigma); ``names`` maps
+    (event_id, player_id) to player_name.
+    """
+    p = cfg.forecast
+    n_trials = p.n_trials if n_trials is None else int(n_trials)
+    seed = p.seed if seed is None else int(seed)
+    chances = simulate_chances(before_start(params), ("event_id",), n_trials, seed, cfg)
     return (
-        totals.join(params.select("event_id", "model_type", "player_id", "mu", "sigma"),
-                    ["event_id", "model_type", "player_id"])
+        chances.join(params.select("event_id", "model_type", "player_id", "mu", "sigma"),
+                     ["event_id", "model_type", "player_id"])
         .join(names.select("event_id", "player_id", "player_name").dropDuplicates(["event_id", "player_id"]),
               ["event_id", "player_id"], "left")
         .select(
             "event_id", "model_type", "player_id", "player_name",
-            share["wins"].alias("win_pct"),
-            share["top5"].alias("top5_pct"),
-            share["top10"].alias("top10_pct"),
-            share["top25"].alias("top25_pct"),
-            share["missed_cut"].alias("miss_cut_pct"),
-            "mu", "sigma",
+            "win_pct", "top5_pct", "top10_pct", "top25_pct", "miss_cut_pct", "mu", "sigma",
         )
     )
+
+
+def situations_in_play(params: DataFrame, rounds: DataFrame, cut: DataFrame, cfg: Config = DEFAULT) -> DataFrame:
+    """Past editions as they stood after every round but the last, as ``simulate_chances`` takes them.
+
+    An entrant without a score in one of the rounds played is out and has a NULL score.
+    """
+    played = range(1, cfg.forecast.rounds)
+    scores = rounds.groupBy(*EDITION, "player_id").agg(
+        *[F.max(F.when(F.col("round_num") == r, F.col("round_score"))).alias(f"_{r}") for r in played]
+    )
+    standing = F.array(*[
+        F.struct(F.lit(k).alias("after_round"), sum((F.col(f"_{r}") for r in range(2, k + 1)), F.col("_1")).alias("score"))
+        for k in played
+    ])
+    entrants = params.join(scores, [*EDITION, "player_id"], "left").join(
+        cut.select(*EDITION, "player_id", "made_cut"), [*EDITION, "player_id"]
+    )
+    return entrants.select(*params.columns, "made_cut", F.inline(standing))

@@ -214,6 +214,12 @@ class Lakehouse:
     def positions(self) -> DataFrame:
         return scenarios.finish_positions(self.rounds, self.cut, self.cfg)
 
+    @shared
+    def past_parameters(self) -> DataFrame:
+        return forecast.past_parameters(
+            self.positions, self.manual_signal, self.oof, history.earlier_volatility(self.rounds, self.cfg), self.cfg
+        )
+
     # reporting ---------------------------------------------------------------
     @cached_property
     def extract(self) -> DataFrame:
