@@ -1,7 +1,7 @@
 """Command line: ``python -m fairway <job> <tables_dir> [--warehouse DIR] [--trials N] [--seed S]``.
 
 Jobs: refresh (the scheduled forecast refresh), train, backtest, quality,
-stream.  The process exits with status 1 when a quality check fails.
+stream, and land, which takes a folder of JSON documents instead of tables.  The process exits with status 1 when a quality check fails.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from fairway.session import build_session
 def main(argv: list[str] | None = None) -> int:
     """Parse the command line, run one job and return the exit status."""
     parser = argparse.ArgumentParser(prog="fairway")
-    parser.add_argument("job", choices=["refresh", "train", "backtest", "quality", "stream"])
+    parser.add_argument("job", choices=["refresh", "train", "backtest", "quality", "stream", "land"])
     parser.add_argument("tables_dir")
     parser.add_argument("--warehouse")
     parser.add_argument("--trials", type=int, default=100_000)
@@ -23,7 +23,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--master", help="Spark master; by default the one that spark-submit sets")
     args = parser.parse_args(argv)
     spark = build_session(args.master)
-    from fairway.plans import evaluation, model, quality, refresh, streams
+    from fairway.plans import evaluation, ingest, model, quality, refresh, streams
 
     if args.job == "refresh":
         try:
@@ -44,6 +44,9 @@ def main(argv: list[str] | None = None) -> int:
             return 1
     elif args.job == "stream":
         streams.stream_round_feed(spark, args.tables_dir, args.warehouse)
+    elif args.job == "land":
+        for table in ingest.land_json_feeds(spark, args.tables_dir, args.warehouse).collect():
+            print(f"{table.table_name}: {table.rows_written} rows, {table.players} players")
     return 0
 
 
