@@ -2,8 +2,8 @@
 
 A document is the set of its word shingles, summarised by minwise tokens: two documents share each token with
 a probability equal to their Jaccard similarity.  Every tree sends a document down a path on which each node
-chooses the token to branch by.  Nodes that become small are compared exhaustively by their tokens; larger ones
-branch again.  Independent trees repeat this, so that similar documents meet in one of them almost surely.
+chooses the token to branch by.  At its end, small nodes are compared exhaustively by their tokens; larger ones
+stay together as they are.  Independent trees repeat this, so that similar documents meet in one of them almost surely.
 This gives loose groups; inside each, links are confirmed on the full shingle sets.
 """
 
@@ -11,8 +11,8 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import reduce
-from math import ceil, log
+from itertools import count
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -29,10 +29,9 @@ from fairway.session import cut_lineage
 class NearSettings:
     """Documents are linked when 100 * intersection >= ``percent`` * union of their ``shingle_words``-word shingles.
 
-    A pair at the threshold stays together over ``depth`` tokens with probability (percent / 100) ** depth, and
-    there are as many trees as the target ``recall`` of such pairs takes.  Nodes above ``node_rows`` branch again, at most ``rounds`` times; what is then
-    still together shares so many tokens that it forms one loose group.  Loose groups are confirmed in
-    blocks of ``block_rows`` documents.
+    Paths are ``depth`` tokens long, and there are as many trees as it takes for a pair at the threshold to meet
+    in one of them with probability ``recall``.  Nodes above ``node_rows`` form one loose group each, because
+    branching again would part similar documents.  Loose groups are confirmed in blocks of ``block_rows`` documents.
     """
 
     shingle_words: int = 5
@@ -40,15 +39,17 @@ class NearSettings:
     tokens: int = 64
     recall: float = 0.9999
     depth: int = 5
-    rounds: int = 2
     node_rows: int = 512
     block_rows: int = 500
     loose_margin: float = 0.22
 
     @property
     def trees(self) -> int:
-        """Number of independent trees."""
-        return ceil(log(1 - self.recall) / log(1 - (self.percent / 100) ** self.depth))
+        """Number of trees.  All choose among the same tokens, of which a pair at the threshold shares a varying number."""
+        shared, similar = np.arange(self.tokens + 1), self.percent / 100
+        chances = np.array([comb(self.tokens, k) * similar**k * (1 - similar) ** (self.tokens - k) for k in shared])
+        parted = 1 - (shared / self.tokens) ** self.depth
+        return next(trees for trees in count(1) if chances @ parted**trees <= 1 - self.recall)
 
 
 def shingle_sets(texts: pa.Array, length: int) -> Iterator[np.ndarray]:
@@ -82,14 +83,14 @@ def _sketch(settings: NearSettings):
     return sketch
 
 
-def _branch(settings: NearSettings, levels: int):
-    """Follow each path over the next ``levels`` tokens, each chosen by the node that the path has reached."""
+def _branch(settings: NearSettings):
+    """Follow each path over ``depth`` tokens, each chosen by the node that the path has reached."""
 
     @F.arrow_udf("bigint")
     def branch(paths: pa.Array, tokens: pa.Array) -> pa.Array:
         at = paths.to_numpy(zero_copy_only=False).view(np.uint64)
         table = np.frombuffer(b"".join(tokens.to_pylist()), dtype=np.uint32).reshape(-1, settings.tokens)
-        for _ in range(levels):
+        for _ in range(settings.depth):
             chosen = table[np.arange(len(at)), (mix(at) % np.uint64(settings.tokens)).astype(np.int64)]
             at = mix(at * np.uint64(3) + chosen)
         return pa.array(at.view(np.int64), pa.int64())
@@ -132,24 +133,15 @@ def linked_groups(count: int, linked: Callable[[int, np.ndarray], np.ndarray]) -
 
 
 def _loose_links(sets: DataFrame, settings: NearSettings) -> DataFrame:
-    """Links between documents of ``sets`` (doc_id, tokens) that look similar, tree by tree and round by round."""
+    """Links between documents of ``sets`` (doc_id, tokens) that look similar or share a large node."""
     roots = F.explode(F.array(*(F.lit(tree).cast("bigint") for tree in range(settings.trees)))).alias("path")
-    rows = cut_lineage(sets.select("doc_id", "tokens", roots).select("doc_id", _branch(settings, settings.depth)("path", "tokens").alias("path")))
-    found = []
-    for turn in range(settings.rounds + 1):
-        nodes = cut_lineage(rows.groupBy("path").agg(F.count("*").alias("held"), F.min("doc_id").alias("first")).where("held > 1"))
-        members = rows.join(nodes, "path")
-        small = members.where(F.col("held") <= settings.node_rows).join(sets, "doc_id")
-        node = small.groupBy("path").agg(F.collect_list(F.struct("doc_id", "tokens")).alias("node"))
-        found.append(cut_lineage(node.select(F.explode(_similar_in_nodes(settings)("node"))).select("col.*").distinct()))
-        large = members.where(F.col("held") > settings.node_rows)
-        if turn == settings.rounds:
-            found.append(large.select(F.col("doc_id").alias("a"), F.col("first").alias("b")))
-        elif nodes.where(F.col("held") > settings.node_rows).isEmpty():
-            break
-        else:
-            rows = cut_lineage(large.join(sets, "doc_id").select("doc_id", _branch(settings, 2 + turn)("path", "tokens").alias("path")))
-    return reduce(DataFrame.union, found)
+    rows = cut_lineage(sets.select("doc_id", "tokens", roots).select("doc_id", _branch(settings)("path", "tokens").alias("path")))
+    nodes = cut_lineage(rows.groupBy("path").agg(F.count("*").alias("held"), F.min("doc_id").alias("first")).where("held > 1"))
+    members = rows.join(nodes, "path")
+    small = members.where(F.col("held") <= settings.node_rows).join(sets, "doc_id")
+    node = small.groupBy("path").agg(F.collect_list(F.struct("doc_id", "tokens")).alias("node"))
+    similar = cut_lineage(node.select(F.explode(_similar_in_nodes(settings)("node"))).select("col.*").distinct())
+    return similar.union(members.where(F.col("held") > settings.node_rows).select(F.col("doc_id").alias("a"), F.col("first").alias("b")))
 
 
 def _confirm(settings: NearSettings):

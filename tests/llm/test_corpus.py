@@ -66,6 +66,19 @@ def test_near_groups_match_all_pairs(spark, rows):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == {i: (len(sets[i]), component[i]) for i in sets}
 
 
+def test_near_groups_keep_single_links_in_crowds(spark):
+    # Each text of the crowd has one near copy that is similar to no other text.
+    docs = []
+    for i in range(150):
+        own = [f"own{i}x{j}" for j in range(40)]
+        gone = set(random.Random(i).sample(range(360), 44))
+        docs.append((i, " ".join([*(f"w{j}" for j in range(360)), *own])))
+        docs.append((1000 + i, " ".join([*(f"new{i}x{j}" if j in gone else f"w{j}" for j in range(360)), *own])))
+    settings = near_dedup.NearSettings(shingle_words=1, node_rows=4)
+    found = near_dedup.near_groups(spark.createDataFrame(docs, TEXT), settings).collect()
+    assert [r.doc_id for r in found if r.component_id != 0] == [] and len(found) == 300
+
+
 def test_repeats_match_all_windows(spark, rows):
     words, first, expected = {i: WORD.findall(text or "") for i, text in rows}, {}, {}
     for i, some in words.items():
