@@ -103,7 +103,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, settings: ToxicitySetting
 
     Held-out ids and rows without text or label are not used.  Tasks turn the sampled texts into features, and
     one task makes the gradient steps over about ``sample_rows`` rows; only the non-zero weights reach the driver.
-    Without any usable row the model has no weights and scores every text 0.5.
+    Without any usable row there is no ground to call a text toxic, and the model scores every text 0.
     """
     usable = labels.where(F.col("toxic").isin(0, 1) & learnable(F.col("doc_id"))).select("doc_id", "toxic")
     share = int(2**20 * min(1.0, settings.sample_rows / max(1, usable.count())))
@@ -112,7 +112,9 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, settings: ToxicitySetting
     sample = texts.join(usable.where(chosen), "doc_id").select("doc_id", "toxic", _packed_features(settings)("text").alias("at"))
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        learner, batches = Ftrl(settings), list(batches)
+        learner, batches = Ftrl(settings), [batch for batch in batches if batch.num_rows]
+        if not batches:
+            return
         for _ in range(settings.epochs):
             for batch in batches:
                 for at, toxic in zip(batch["at"], batch["toxic"].to_pylist(), strict=True):
@@ -123,7 +125,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, settings: ToxicitySetting
 
     ordered = sample.repartition(1).sortWithinPartitions(F.xxhash64("doc_id"), "doc_id")
     rows = ordered.mapInArrow(fit, "at int, weight double").toPandas().sort_values("at")
-    weights = rows["weight"].to_numpy() if len(rows) else np.zeros(1)
+    weights = rows["weight"].to_numpy() if len(rows) else np.array([-np.inf])
     return ToxicityModel(settings, rows["at"].to_numpy()[:-1], weights[:-1].astype(np.float32), float(weights[-1]))
 
 
@@ -146,7 +148,8 @@ def toxicity_score(text: Column, model: ToxicityModel) -> Column:
     def score(texts: pa.Array) -> pa.Array:
         weights = model.dense()
         logits = [weights[at].sum() for at in text_features(texts, model.settings)]
-        return pa.array(1 / (1 + np.exp(-np.clip(np.array(logits, dtype=float) + model.intercept, -35, 35))), pa.float64())
+        with np.errstate(over="ignore"):
+            return pa.array(1 / (1 + np.exp(-(np.array(logits, dtype=float) + model.intercept))), pa.float64())
 
     return score(text)
 

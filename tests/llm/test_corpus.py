@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 import re
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -190,6 +191,14 @@ def test_toxicity_of_held_out_texts(spark):
     assert sum(right) / len(right) > 0.97 and 0 <= held[900] <= 1 and len(held) == 802
 
 
+def test_no_text_is_toxic_without_labels(spark):
+    docs = spark.createDataFrame([(1, "some text"), (2, ""), (3, None)], TEXT)
+    held_out = next(i for i in range(1, 99) if zlib.crc32(str(i).encode()) % 4 == 2)
+    for labels in ([], [(1, None)], [(held_out, 1)], [(900, 1)]):
+        model = toxicity.train_toxicity(docs, spark.createDataFrame(labels, "doc_id long, toxic int"))
+        assert toxicity.drop_toxic(docs, model).count() == 3
+
+
 def test_page_layout():
     page = "<title>t</title><p>One<p>Two <b>b</b>\n x<ul><li>a<li>b</ul><table><tr><th>Name<th>N<tr><td>long<td>1</table><p hidden>no<script>x()</script>"
     assert render_html(page) == "One\n\nTwo b x\n\n- a\n- b\n\nName  N\nlong  1"
