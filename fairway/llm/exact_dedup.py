@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fairway.llm.selection import without_ids
+from fairway.llm.selection import with_ids, without_ids
 from fairway.session import cut_lineage
 
 #: Runs of white space that count as one space when texts are compared.
@@ -31,12 +31,16 @@ def content_chunks(text: Column, least: int = 512, most: int = 4096) -> Column:
     return F.when(F.length(text) > 0, chunks).otherwise(F.array(F.lit("")))
 
 
+def _digest(text: Column) -> Column:
+    return F.unhex(F.sha2(text, 256))
+
+
 def _verified_chunks(docs: DataFrame) -> DataFrame:
     """One row per chunk of each text: doc_id, text_sha256, place, and the chunk's verified identifier."""
     text = docs.select("doc_id", normalised(F.col("text")).alias("text"))
-    cut = text.select("doc_id", F.unhex(F.sha2("text", 256)).alias("text_sha256"), F.posexplode(content_chunks(F.col("text"))))
+    cut = text.select("doc_id", _digest(F.col("text")).alias("text_sha256"), F.posexplode(content_chunks(F.col("text"))))
     chunks = cut_lineage(
-        cut.select("doc_id", "text_sha256", "pos", F.xxhash64("col").alias("hash"), F.unhex(F.sha2("col", 256)).alias("digest"))
+        cut.select("doc_id", "text_sha256", "pos", F.xxhash64("col").alias("hash"), _digest(F.col("col")).alias("digest"))
     )
     distinct = chunks.select("hash", "digest").distinct()
     clashes = distinct.groupBy("hash").agg(F.sort_array(F.collect_set("digest")).alias("digests")).where(F.size("digests") > 1)
@@ -58,5 +62,13 @@ def exact_groups(docs: DataFrame) -> DataFrame:
 
 
 def drop_exact_copies(docs: DataFrame) -> DataFrame:
-    """Keep the row with the smallest doc_id of each group of equal texts; columns stay as they are."""
-    return without_ids(docs, cut_lineage(exact_groups(docs).where("doc_id != keep_id").select("doc_id")))
+    """Keep one row of each group of equal texts, with the smallest doc_id; columns stay as they are.
+
+    Ids that stand in several rows are few; only their rows are told apart by text as well.
+    """
+    copies = cut_lineage(exact_groups(docs).where("doc_id != keep_id").select("doc_id", "text_sha256"))
+    repeated = cut_lineage(docs.groupBy("doc_id").agg(F.count("*").alias("held")).where("held > 1").select("doc_id"))
+    single = without_ids(docs, copies.select("doc_id").union(repeated))
+    rows = with_ids(docs, repeated).join(repeated, "doc_id", "left_semi").withColumn("text_sha256", _digest(normalised(F.col("text"))))
+    rows = rows.join(copies, ["doc_id", "text_sha256"], "left_anti").dropDuplicates(["doc_id", "text_sha256"])
+    return single.unionByName(rows.select(docs.columns))

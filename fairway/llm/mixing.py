@@ -100,7 +100,7 @@ def mix_sources(docs: DataFrame, settings: MixSettings = MixSettings()) -> DataF
     quotas = cut_lineage(apportion(shards, "shard_size", "source_quota", ["source_place"]))
     quotas = quotas.select(F.col("source_place").alias("place"), F.col("place").alias("shard"), "shard_size", "quota")
 
-    in_order = Window.partitionBy("place", "shard").orderBy(F.xxhash64(F.lit(settings.seed + 1), "doc_id"), "doc_id")
+    in_order = Window.partitionBy("place", "shard").orderBy(F.xxhash64(F.lit(settings.seed + 1), "doc_id"), "doc_id", "size")
     words = F.least(F.col("quota") * settings.block_words, settings.most_repeats * F.col("shard_size"))
     size, start = F.col("size"), F.col("end") - F.col("size")
     part = F.least(F.greatest(F.expr("words % shard_size") - start, F.lit(0)), size)
@@ -109,15 +109,22 @@ def mix_sources(docs: DataFrame, settings: MixSettings = MixSettings()) -> DataF
     return mixed.select("doc_id", "size", "source", "source_size", "target", taken.cast("long").alias("taken"))
 
 
+def _row_of_id(size: Column) -> Column:
+    """Number of a row among those with its doc_id; rows of equal source and size may stand for each other."""
+    return F.row_number().over(Window.partitionBy("doc_id").orderBy("source", size))
+
+
 def apply_mix(docs: DataFrame, settings: MixSettings = MixSettings()) -> DataFrame:
     """The mixed corpus with the columns of ``docs``: a document taken twice is two rows, one not taken is none.
 
     A document of which only the first words are taken (at most one per shard) has these words as its text,
-    joined by spaces, and its ``n_chars`` follows where that column exists.
+    joined by spaces, and its ``n_chars`` follows where that column exists.  Rows that share a doc_id are told
+    apart by their order, so each gets its own take.
     """
-    takes = mix_sources(docs, settings).where("taken > 0").select("doc_id", "size", "taken")
+    takes = mix_sources(docs, settings).withColumn("_row", _row_of_id(F.col("size"))).where("taken > 0")
     copy = F.explode(F.expr("sequence(1, ceil(taken / size))")).alias("_copy")
-    rows = docs.join(takes.select("doc_id", "size", "taken", copy), "doc_id")
+    numbered = docs.withColumn("_row", _row_of_id(word_count(F.col("text"))))
+    rows = numbered.join(takes.select("doc_id", "_row", "size", "taken", copy), ["doc_id", "_row"])
     kept = F.least(F.col("taken") - (F.col("_copy") - 1) * F.col("size"), F.col("size")).cast("int")
     words = F.regexp_extract_all("text", F.lit(WORD), F.lit(0))
     rows = rows.withColumn("text", F.when(kept < F.col("size"), F.array_join(F.slice(words, 1, kept), " ")).otherwise(F.col("text")))

@@ -146,6 +146,20 @@ def test_mix_meets_targets(spark, rows):
     assert mixed == sum(r.taken for r in found)
 
 
+def test_repeated_rows_count_once(spark):
+    given = [(1, "a", "one two"), (1, "a", "one two"), (2, "a", "one  two"), (2, "a", "other"), (3, "b", "third"), (3, "b", "third"), (4, "b", None)]
+    kept = exact_dedup.drop_exact_copies(spark.createDataFrame(given, "doc_id long, source string, text string")).collect()
+    assert sorted(map(tuple, kept)) == [(1, "a", "one two"), (2, "a", "other"), (3, "b", "third"), (4, "b", None)]
+
+
+def test_mix_of_repeated_rows_meets_targets(spark):
+    docs = [(i, "ab"[i % 2], " ".join(prose(i, 64))) for i in range(20)]
+    docs = spark.createDataFrame(docs + docs[:9], "doc_id long, source string, text string")
+    taken = mixing.mix_sources(docs).agg(F.sum("taken")).first()[0]
+    mixed = mixing.apply_mix(docs).agg(F.sum(mixing.word_count(F.col("text")))).first()[0]
+    assert abs(mixed - taken) <= 64
+
+
 def test_search_matches_all_inner_products(spark):
     numbers = np.random.default_rng(3).integers(-50, 50, (300, 8))
     numbers[100:200] = numbers[0]
