@@ -25,6 +25,9 @@ ENDED_BY = {
     "tbody": {"thead", "tbody", "tr", "td", "th"}, "tfoot": {"thead", "tbody", "tr", "td", "th"}, "body": {"head"},
 }
 SHIELDS = {"li": {"ul", "ol"}, "dt": {"dl"}, "dd": {"dl"}, "option": {"select"}}
+#: Parts of a table, and the elements that each stands directly in.
+SECTIONS = frozenset(["thead", "tbody", "tfoot"])
+PARENTS = dict.fromkeys(SECTIONS, {"table"}) | {"tr": {"table", *SECTIONS}} | dict.fromkeys(["td", "th"], {"table", "tr", *SECTIONS})
 DEEPEST = 200
 INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 SPACES = re.compile(r"[ \t\n\f\r]+")
@@ -68,11 +71,21 @@ class TreeBuilder(HTMLParser):
             self._close(ENDED_BY[tag], SHIELDS.get(tag, {"table"}))
         elif tag in BLOCKS:
             self._close({"p"}, {"table", "td", "th", "button", "object"})
+        if tag in PARENTS:
+            self._enter_table(tag)
         element = Element(tag, dict(attrs))
         self.open[-1].children.append(element)
         if tag not in VOID and len(self.open) < DEEPEST:
             self.open.append(element)
 
+    def _enter_table(self, tag: str) -> None:
+        """End what stands open between a part of a table and its parent, and supply the row that a cell lacks."""
+        place = next((i for i in range(len(self.open) - 1, 0, -1) if self.open[i].tag in PARENTS[tag]), None)
+        if place:
+            del self.open[place + 1 :]
+            if tag in ("td", "th") and self.open[-1].tag != "tr":
+                self.handle_starttag("tr", [])
+
     def handle_startendtag(self, tag, attrs):
         """A slash does not end an element that is not void."""
         self.handle_starttag(tag, attrs)
@@ -113,28 +126,35 @@ class Page:
         self.gap |= spaced
 
 
-def _rows(element: Element) -> list[Element]:
-    """Visible rows of a table, without those of tables inside it."""
-    rows = []
+def _parts(element: Element) -> tuple[list[Element], list[Element | str]]:
+    """Visible rows of a table or section, without those of tables inside it, and everything else it holds."""
+    rows, others = [], []
     for child in element.children:
-        if isinstance(child, Element) and child.visible():
-            rows += [child] if child.tag == "tr" else _rows(child) if child.tag in ("thead", "tbody", "tfoot") else []
-    return rows
+        if isinstance(child, Element) and child.tag in ("tr", *SECTIONS):
+            inner = ([child], []) if child.tag == "tr" else _parts(child)
+            if child.visible():
+                rows += inner[0]
+                others += [" ", *inner[1], " "]
+        else:
+            others.append(child)
+    return rows, others
 
 
 def _table(element: Element, page: Page) -> None:
     """Captions and stray content as blocks, then the rows with cells padded to their column's width."""
-    rows = _rows(element)
-    for child in element.children:
-        if not isinstance(child, Element) or child.tag not in ("thead", "tbody", "tfoot", "tr"):
-            _render(child, page)
+    rows, others = _parts(element)
+    for child in others:
+        _render(child, page)
     page.end_line()
     table = []
     for row in rows:
         cells = []
         for child in row.children:
             if isinstance(child, Element) and child.visible():
-                cells.append(" ".join(line for line in _lines(child) if line))
+                text = " ".join(line for line in _lines(child) if line)
+                if not text and child.tag not in ("td", "th"):
+                    continue
+                cells.append(text)
                 cells += [""] * (min(int(span), 100) - 1 if (span := child.attributes.get("colspan") or "1").isdecimal() and len(span) < 5 else 0)
             elif isinstance(child, str) and child.strip():
                 cells.append(SPACES.sub(" ", child).strip())

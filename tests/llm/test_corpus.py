@@ -219,6 +219,15 @@ def test_page_layout():
     assert render_html("") == ""
 
 
+def test_tables_keep_all_text():
+    assert render_html("<table><tbody><td>a<td>b</tbody></table>") == "a  b"
+    assert render_html("<table><tbody>loose<tr><td>a</tbody></table>") == "loose\na"
+    for wrapper in ("form", "a", "font"):
+        assert render_html(f"<table><tbody><{wrapper}><tr><td>a<td>b</tr><tr><td>c<td>d</table>") == "a  b\nc  d"
+    assert render_html("<table><tr><form><td>a<td><table><td>in</table><tr><td>b</form></table>end") == "a  in\nb\n\nend"
+    assert render_html("<table><tbody hidden>x<tr><td>y</tbody><tbody><tr><td>a</table>") == "a"
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], "doc_id long, source string, text string, lang string")
     model = toxicity.train_toxicity(docs, spark.createDataFrame([], "doc_id long, toxic int"))
