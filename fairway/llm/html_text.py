@@ -30,6 +30,8 @@ SECTIONS = frozenset(["thead", "tbody", "tfoot"])
 PARENTS = dict.fromkeys(SECTIONS, {"table"}) | {"tr": {"table", *SECTIONS}} | dict.fromkeys(["td", "th"], {"table", "tr", *SECTIONS})
 DEEPEST = 200
 INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
+#: Where blocks inside a pre element begin and end.
+EDGES = re.compile(r"\n?\r+")
 SPACES = re.compile(r"[ \t\n\f\r]+")
 
 
@@ -165,6 +167,24 @@ def _table(element: Element, page: Page) -> None:
         page.end_line()
 
 
+def _preformatted(node: Element | str) -> str:
+    """Visible text inside a pre element with its white space; blocks stand between carriage returns."""
+    if isinstance(node, str):
+        return node.replace("\r\n", "\n").replace("\r", "\n")
+    if not node.visible():
+        return ""
+    if node.tag == "br":
+        return "\n"
+    if node.tag == "img":
+        return node.attributes.get("alt") or ""
+    if node.tag in ("table", "ul", "ol"):
+        page = Page()
+        _render(node, page)
+        return "\r" + "\n".join(page.lines) + "\r"
+    text = "".join(map(_preformatted, node.children))
+    return f"\r{text}\r" if node.tag in BLOCKS else text
+
+
 def _render(node: Element | str, page: Page) -> None:
     if isinstance(node, str):
         page.text(node)
@@ -178,12 +198,10 @@ def _render(node: Element | str, page: Page) -> None:
         page.text(node.attributes.get("alt") or "")
     elif tag == "pre":
         page.end_line(spaced=True)
-        inner = Page()
-        for child in node.children:
-            inner.line += child if isinstance(child, str) else "\n".join(_lines(child))
-        for line in inner.line.strip("\n").split("\n"):
+        text = EDGES.sub("\n", "".join(map(_preformatted, node.children)))
+        for line in text.strip("\n").split("\n"):
             page.line = line
-            page.end_line()
+            page.end_line(spaced=not line.strip())
         page.end_line(spaced=True)
     elif tag in BLOCKS:
         page.end_line(spaced=tag in SPACED)

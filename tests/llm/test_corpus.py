@@ -228,6 +228,12 @@ def test_tables_keep_all_text():
     assert render_html("<table><tbody hidden>x<tr><td>y</tbody><tbody><tr><td>a</table>") == "a"
 
 
+def test_preformatted_text_keeps_its_lines():
+    assert render_html("<pre><code>if x:\n    y  = 1\n\nz</code></pre>") == "if x:\n    y  = 1\n\nz"
+    assert render_html("<pre>a<br>b<span> </span>c<i hidden>no</i><script>x()</script></pre>") == "a\nb c"
+    assert render_html("<pre>a<div>b  c</div><div>d</div>e</pre>") == "a\nb  c\nd\ne"
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], "doc_id long, source string, text string, lang string")
     model = toxicity.train_toxicity(docs, spark.createDataFrame([], "doc_id long, toxic int"))
