@@ -117,17 +117,11 @@ def _row_of_id(size: Column) -> Column:
 def apply_mix(docs: DataFrame, settings: MixSettings = MixSettings()) -> DataFrame:
     """The mixed corpus with the columns of ``docs``: a document taken twice is two rows, one not taken is none.
 
-    A document of which only the first words are taken (at most one per shard) has these words as its text,
-    joined by spaces, and its ``n_chars`` follows where that column exists.  Rows that share a doc_id are told
+    Documents stay whole: one of which the mix takes a part (at most one per shard) is rounded to the nearest
+    number of copies.  Rows that share a doc_id are told
     apart by their order, so each gets its own take.
     """
-    takes = mix_sources(docs, settings).withColumn("_row", _row_of_id(F.col("size"))).where("taken > 0")
-    copy = F.explode(F.expr("sequence(1, ceil(taken / size))")).alias("_copy")
+    takes = mix_sources(docs, settings).withColumn("_row", _row_of_id(F.col("size"))).where("2 * taken >= size AND size > 0")
+    copy = F.explode(F.expr("sequence(1, cast(round(taken / size) AS int))"))
     numbered = docs.withColumn("_row", _row_of_id(word_count(F.col("text"))))
-    rows = numbered.join(takes.select("doc_id", "_row", "size", "taken", copy), ["doc_id", "_row"])
-    kept = F.least(F.col("taken") - (F.col("_copy") - 1) * F.col("size"), F.col("size")).cast("int")
-    words = F.regexp_extract_all("text", F.lit(WORD), F.lit(0))
-    rows = rows.withColumn("text", F.when(kept < F.col("size"), F.array_join(F.slice(words, 1, kept), " ")).otherwise(F.col("text")))
-    if "n_chars" in docs.columns:
-        rows = rows.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return rows.select(docs.columns)
+    return numbered.join(takes.select("doc_id", "_row", copy), ["doc_id", "_row"]).select(docs.columns)

@@ -142,8 +142,10 @@ def test_mix_meets_targets(spark, rows):
         some = [r for r in found if r.source == source]
         assert sum(r.size for r in some) == some[0].source_size
         assert abs(sum(r.taken for r in some) - some[0].target) <= 32
-    mixed = mixing.apply_mix(docs).select(mixing.word_count(F.col("text")).alias("n")).agg(F.sum("n")).first()[0]
-    assert mixed == sum(r.taken for r in found)
+    mixed = Counter((r.doc_id, r.text) for r in mixing.apply_mix(docs).collect())
+    copies = {r.doc_id: (2 * r.taken + r.size) // (2 * r.size) for r in found if r.size}
+    assert mixed == Counter({(i, text): copies[i] for i, text in rows if copies.get(i)})
+    assert any(r.taken % r.size for r in found if r.size)
 
 
 def test_repeated_rows_count_once(spark):
