@@ -1,29 +1,26 @@
 """Ranks within groups that stay parallel when one group is very large.
 
 A window partitioned by an event sorts the whole event in one task, and one
-event may hold a large share of all rows.  The ranks here never do that:
+event may hold a large share of all rows.  The ranks here sort by group *and*
+order keys over all tasks instead, so a large group spreads over many of them:
 
-1. rows are reduced to the distinct values of each group with their counts
-   (a grouped aggregate that combines map-side, so heavy ties collapse);
-2. each group's values are split into ranges at approximate quantiles, so a
-   large group becomes many window partitions;
-3. a running count inside each range plus the counts of earlier ranges (a
-   tiny table, one row per group and range) gives, for every value, the
-   number of rows ordered strictly before it.
+1. rows are range-partitioned and sorted by group and order keys and stored,
+   so that every consumer sees the same partitions;
+2. each row's number within its partition, plus the rows that the group has in
+   earlier partitions (a small table, one row per group and partition), gives
+   the number of rows ordered strictly before it.
 
-Every rank below is built from that count:
+Ranks in which ties share a position sort the distinct values of each group
+with their counts, so heavy ties collapse before they are shuffled.  Every rank
+below is built from these counts:
 
 * minimum rank (ties share the lowest position),
 * average rank (ties share the mean of their positions),
 * truncated average rank,
 * SQL percent rank,
-* ordinal positions for a multi-key order with a unique tie-break, as a sum
-  of minimum ranks of each key within the groups of the keys before it.
+* ordinal positions for a multi-key order with a unique tie-break.
 
-NULL values sort last.  The ranges come from the data only, so recomputing a
-lost partition gives the same ranks.  Groups small enough for one task (the
-largest is measured first) are ranked with an ordinary window instead, which
-is the cheaper plan there.
+NULL values sort last.
 """
 
 from __future__ import annotations
@@ -33,25 +30,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Value ranges per group: a group is split at this many approximate quantiles.
-RANGES = 32
-_QUANTILES = [i / RANGES for i in range(1, RANGES)]
+from fairway.session import cut_lineage
 
-# Groups up to this many rows are ranked with a plain window (one task sorts a
-# group); larger groups take the range-split path.  The largest group is
-# measured with one small aggregate before choosing, as a broadcast is chosen
-# behind a size check.
-SINGLE_TASK_ROWS = 2_000_000
-
-
-def largest_group(df: DataFrame, by: Sequence[str]) -> int:
-    """Rows in the largest group (0 for no rows); the result is one number."""
-    top = df.groupBy(*by).agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n")).first()[0]
-    return int(top or 0)
-
-
-def _fits_one_task(df: DataFrame, by: Sequence[str]) -> bool:
-    return largest_group(df, by) <= SINGLE_TASK_ROWS
+# A row id holds the number of its partition above this many bits and its number within it below.
+_ROW_BITS = 33
 
 
 def _order(value: str, descending: bool) -> Column:
@@ -63,43 +45,62 @@ def _keys(by: str | Sequence[str]) -> list[str]:
 
 
 def _join(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
-    """Equi-join on ``keys`` where NULL matches NULL (earlier sort keys may be NULL)."""
+    """Equi-join on ``keys`` where NULL matches NULL (sort keys may be NULL)."""
     r = right.select(*[F.col(c).alias(f"_r_{c}") if c in keys else F.col(c) for c in right.columns])
     cond = [left[k].eqNullSafe(r[f"_r_{k}"]) for k in keys]
     return left.join(r, cond, how).drop(*[f"_r_{k}" for k in keys])
 
 
-def _rows_before(df: DataFrame, by: list[str], value: str, descending: bool) -> DataFrame:
-    """Per (group, distinct value): rows with that value and rows ordered strictly before it.
+def _sorted(df: DataFrame, by: list[str], order: Sequence[Column]) -> DataFrame:
+    """``df`` sorted by group and ``order`` over all partitions, with each row's ``_id`` and partition ``_part``.
+
+    The sorted rows are stored, because a recomputation may draw the range limits elsewhere.
+    """
+    keys = [*map(F.col, by), *order]
+    placed = df.repartitionByRange(*keys).sortWithinPartitions(*keys).withColumn("_id", F.monotonically_increasing_id())
+    return cut_lineage(placed.withColumn("_part", F.shiftright("_id", _ROW_BITS)))
 
-    Columns: ``by``, ``value``, ``_ties``, ``_before``.  NULL values come after
-    every non-NULL value of their group.
+
+def _offsets(placed: DataFrame, by: list[str], weight: Column) -> DataFrame:
+    """Per group and partition: the group's total ``weight`` in earlier partitions and its first row here."""
+    parts = placed.groupBy(*by, "_part").agg(F.sum(weight).alias("_weight"), F.min("_id").alias("_first"))
+    earlier = Window.partitionBy(*by).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    return parts.withColumn("_offset", F.coalesce(F.sum("_weight").over(earlier), F.lit(0))).drop("_weight")
+
+
+def _values_before(df: DataFrame, by: list[str], values: Sequence[str], descending: bool) -> DataFrame:
+    """Per group, place in ``values`` and distinct value: its rows (``_ties``) and those ordered before (``_before``).
+
+    All ``values`` are of one type and share one sort.
+    """
+    stacked = F.explode(F.array(*[F.struct(F.lit(i).alias("_spec"), F.col(v).alias("_value")) for i, v in enumerate(values)]))
+    cells = df.select(*by, stacked.alias("_cell")).select(*by, "_cell.*")
+    distinct = cells.groupBy(*by, "_spec", "_value").agg(F.count(F.lit(1)).alias("_ties"))
+    group = [*by, "_spec"]
+    placed = _sorted(distinct, group, [_order("_value", descending)])
+    inside = Window.partitionBy(*group, "_part").orderBy("_id").rowsBetween(Window.unboundedPreceding, -1)
+    local = placed.withColumn("_local", F.coalesce(F.sum("_ties").over(inside), F.lit(0)))
+    joined = _join(local, _offsets(placed, group, F.col("_ties")), [*group, "_part"])
+    return joined.select(*group, "_value", "_ties", (F.col("_offset") + F.col("_local")).alias("_before"))
+
+
+def _with_ranks(df: DataFrame, by: list[str], specs: Sequence[tuple[str, str, bool]], rank: Column,
+                null_rank: bool) -> DataFrame:
+    """Add every ``out`` of ``specs`` (value, out, descending) as ``rank`` of ``_ties`` and ``_before``.
+
+    Values of one type and direction are sorted together.
     """
-    distinct = df.groupBy(*by, value).agg(F.count(F.lit(1)).alias("_ties")).withColumn("_key", F.col(value).cast("double"))
-    bounds = distinct.where(F.col("_key").isNotNull()).groupBy(*by).agg(
-        F.percentile_approx("_key", _QUANTILES).alias("_bounds")
-    )
-    # The rounded key only picks the range; inside a range the values themselves are ordered.
-    lower = F.coalesce(F.size(F.filter("_bounds", lambda b: b < F.col("_key"))), F.lit(0))
-    placed = _join(distinct, bounds, by, "left").withColumn(
-        "_range",
-        F.when(F.col("_key").isNull(), F.lit(RANGES)).otherwise(F.lit(RANGES - 1) - lower if descending else lower),
-    ).drop("_bounds")
-    inside = Window.partitionBy(*by, "_range").orderBy(_order(value, descending)).rowsBetween(Window.unboundedPreceding, -1)
-    placed = placed.withColumn("_local", F.coalesce(F.sum("_ties").over(inside), F.lit(0)))
-    per_range = placed.groupBy(*by, "_range").agg(F.sum("_ties").alias("_range_rows"))
-    earlier = Window.partitionBy(*by).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_range.withColumn("_offset", F.coalesce(F.sum("_range_rows").over(earlier), F.lit(0))).drop(
-        "_range_rows"
-    )
-    return _join(placed, offsets, [*by, "_range"]).select(
-        *by, value, "_ties", (F.col("_offset") + F.col("_local")).alias("_before")
-    )
-
-
-def _attach(df: DataFrame, ranks: DataFrame, by: list[str], value: str, prefix: str) -> DataFrame:
-    renamed = ranks.select(*by, value, F.col("_ties").alias(f"{prefix}_ties"), F.col("_before").alias(f"{prefix}_before"))
-    return _join(df, renamed, [*by, value], "left")
+    types, batches = dict(df.dtypes), {}
+    for value, _, descending in specs:
+        batches.setdefault((types[value], descending), []).append(value)
+    tables = {key: _values_before(df, by, values, key[1]) for key, values in batches.items()}
+    out_df = df
+    for value, out, descending in specs:
+        key = (types[value], descending)
+        ranks = tables[key].where(F.col("_spec") == batches[key].index(value)).select(
+            *by, F.col("_value").alias(value), (rank if null_rank else F.when(F.col("_value").isNotNull(), rank)).alias("_rank"))
+        out_df = _join(out_df, ranks, list(dict.fromkeys([*by, value])), "left").withColumn(out, F.col("_rank")).drop("_rank")
+    return out_df
 
 
 def with_min_rank(df: DataFrame, by: str | Sequence[str], value: str, out: str,
@@ -113,49 +114,13 @@ def with_min_rank(df: DataFrame, by: str | Sequence[str], value: str, out: str,
 
 def with_min_ranks(df: DataFrame, by: str | Sequence[str], specs: Sequence[tuple[str, str, bool]],
                    null_rank: bool = False) -> DataFrame:
-    """Several minimum ranks ``(value, out, descending)`` over the same groups.
-
-    Every rank table is computed from ``df`` itself and joined once, so the
-    plan grows linearly with the number of ranks.
-    """
-    by = _keys(by)
-    if _fits_one_task(df, by):
-        out_df = df
-        for value, out, desc in specs:
-            rank = F.rank().over(Window.partitionBy(*by).orderBy(_order(value, desc))).cast("int")
-            out_df = out_df.withColumn(out, rank if null_rank else F.when(F.col(value).isNotNull(), rank))
-        return out_df
-    out_df = df
-    for i, (value, out, desc) in enumerate(specs):
-        prefix = f"_m{i}"
-        out_df = _attach(out_df, _rows_before(df, by, value, desc), by, value, prefix)
-        rank = (F.col(f"{prefix}_before") + F.lit(1)).cast("int")
-        if not null_rank:
-            rank = F.when(F.col(value).isNotNull(), rank)
-        out_df = out_df.withColumn(out, rank).drop(f"{prefix}_ties", f"{prefix}_before")
-    return out_df
+    """Several minimum ranks ``(value, out, descending)`` over the same groups."""
+    return _with_ranks(df, _keys(by), specs, (F.col("_before") + F.lit(1)).cast("int"), null_rank)
 
 
 def with_average_ranks(df: DataFrame, by: str | Sequence[str], specs: Sequence[tuple[str, str, bool]]) -> DataFrame:
     """Average ranks ``(value, out, descending)``: the mean of the positions tied values occupy."""
-    by = _keys(by)
-    if _fits_one_task(df, by):
-        out_df = df
-        for value, out, desc in specs:
-            rank = F.rank().over(Window.partitionBy(*by).orderBy(_order(value, desc)))
-            ties = F.count(F.lit(1)).over(Window.partitionBy(*by, value))
-            avg = rank + (ties - F.lit(1)) / F.lit(2.0)
-            out_df = out_df.withColumn(out, F.when(F.col(value).isNotNull(), avg))
-        return out_df
-    out_df = df
-    for i, (value, out, desc) in enumerate(specs):
-        prefix = f"_a{i}"
-        out_df = _attach(out_df, _rows_before(df, by, value, desc), by, value, prefix)
-        avg = F.col(f"{prefix}_before") + (F.col(f"{prefix}_ties") + F.lit(1)) / F.lit(2.0)
-        out_df = out_df.withColumn(out, F.when(F.col(value).isNotNull(), avg)).drop(
-            f"{prefix}_ties", f"{prefix}_before"
-        )
-    return out_df
+    return _with_ranks(df, _keys(by), specs, F.col("_before") + (F.col("_ties") + F.lit(1)) / F.lit(2.0), False)
 
 
 def with_average_rank(df: DataFrame, by: str | Sequence[str], value: str, out: str,
@@ -177,39 +142,23 @@ def with_percent_rank(df: DataFrame, by: str | Sequence[str], value: str, out: s
                       descending: bool = True) -> DataFrame:
     """Add ``out`` = (rank - 1) / (n - 1) over all rows of the group, NULLs last; 0 when n = 1."""
     by = _keys(by)
-    if _fits_one_task(df, by):
-        order = _order(value, descending)
-        return df.withColumn(out, F.percent_rank().over(Window.partitionBy(*by).orderBy(order)))
     sizes = df.groupBy(*by).agg(F.count(F.lit(1)).alias("_n"))
     ranked = _join(with_min_rank(df, by, value, "_r", descending, null_rank=True), sizes, by)
     pct = F.when(F.col("_n") > 1, (F.col("_r") - F.lit(1)) / (F.col("_n") - F.lit(1))).otherwise(F.lit(0.0))
     return ranked.withColumn(out, pct).drop("_r", "_n")
 
 
-def with_ordinal(df: DataFrame, by: str | Sequence[str], order: Sequence[tuple[str, bool]], out: str) -> DataFrame:
+def with_ordinal(df: DataFrame, by: str | Sequence[str], order: Sequence[tuple[str, bool]], out: str,
+                 kind: str = "int") -> DataFrame:
     """Add ``out`` = 1..n in the order given by ``(column, descending)`` pairs, NULLs last per key.
 
-    The last key must make the order total (for example the player id).  The
-    position is 1 plus, for each key, the rows that tie on all earlier keys
-    and come strictly before on this one.  Each key's table is computed from
-    ``df`` and joined once.
+    The last key must make the order total (for example the player id).  ``kind`` is the type of ``out``.
     """
     by = _keys(by)
-    if _fits_one_task(df, by):
-        w = Window.partitionBy(*by).orderBy(*[_order(c, d) for c, d in order])
-        return df.withColumn(out, F.row_number().over(w).cast("int"))
-    out_df = df
-    parts = []
-    for i, (col, desc) in enumerate(order):
-        prefix = f"_o{i}"
-        group = by + [c for c, _ in order[:i]]
-        out_df = _attach(out_df, _rows_before(df, group, col, desc), group, col, prefix)
-        parts.append(F.col(f"{prefix}_before"))
-        out_df = out_df.drop(f"{prefix}_ties")
-    total = parts[0]
-    for p in parts[1:]:
-        total = total + p
-    return out_df.withColumn(out, (total + F.lit(1)).cast("int")).drop(*[f"_o{i}_before" for i in range(len(order))])
+    placed = _sorted(df, by, [_order(c, d) for c, d in order])
+    joined = _join(placed, _offsets(placed, by, F.lit(1)), [*by, "_part"])
+    position = F.col("_offset") + F.col("_id") - F.col("_first") + F.lit(1)
+    return joined.withColumn(out, position.cast(kind)).select(*df.columns, out)
 
 
 def ordinal(by: str | Sequence[str], *order: Column) -> Column:

@@ -28,12 +28,13 @@ BACKTEST_SCHEMA = (
 def actual_standings(rounds: DataFrame) -> DataFrame:
     """Finishing order per edition from summed strokes gained, cut-makers first.
 
-    The finish text is not used, so playoffs are ignored.
+    The finish text is not used, so playoffs are ignored.  Totals are rounded to 9 decimals, so that players with
+    equal totals tie whatever the order in which their rounds were added.
     """
     scored = rounds.where(F.col("sg_total").isNotNull())
     agg = scored.groupBy(*EDITION, "player_id").agg(
         F.max("player_name").alias("player_name"),
-        F.sum("sg_total").alias("total_sg"),
+        F.round(F.sum("sg_total"), 9).alias("total_sg"),
         F.count(F.lit(1)).alias("rounds_played"),
         (F.max("round_num") >= 3).alias("made_cut"),
     )

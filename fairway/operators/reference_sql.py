@@ -252,7 +252,7 @@ FROM features JOIN m USING (event_id)"""
 
 ACTUAL_STANDINGS_SQL = f"""WITH {STAGED_ROUNDS_CTE},
 a AS (
-  SELECT event_id, season, player_id, max(player_name) AS player_name, sum(sg_total) AS total_sg,
+  SELECT event_id, season, player_id, max(player_name) AS player_name, round(sum(sg_total), 9) AS total_sg,
     count(*) AS rounds_played, max(round_num) >= 3 AS made_cut
   FROM sr WHERE sg_total IS NOT NULL GROUP BY ALL
 )

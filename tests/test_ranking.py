@@ -1,82 +1,89 @@
-"""The range-split ranks (used for very large groups) agree with plain windows."""
+"""Ranks over sorted partitions agree with plain windows, also where one group fills many partitions."""
 
 from __future__ import annotations
 
 import random
 
 import pytest
+from pyspark.sql import Window
+from pyspark.sql import functions as F
 
 from fairway.functions import ranking
+from fairway.operators import evaluation
 from fairway.operators.reference_sql import REFERENCE_SQL
-from fairway.plans import evaluation, reporting, scenarios
+from fairway.plans import reporting
 from tests.conftest import assert_frames_match, duck
 
 
 @pytest.fixture()
-def split_path(monkeypatch):
-    monkeypatch.setattr(ranking, "SINGLE_TASK_ROWS", 0)
+def many_partitions(spark):
+    """Shuffle partitions stay apart, as they do for large inputs."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
 
 
 def _rows(spark):
     rnd = random.Random(5)
     rows = []
-    for g in range(3):
-        size = [1, 7, 400][g]
-        for i in range(size):
-            value = None if rnd.random() < 0.1 else float(rnd.choice([0, 0, 1, 2, 2.5, rnd.randint(-50, 50)]))
-            rows.append((g, i, value, rnd.choice([True, False, None])))
-    return spark.createDataFrame(rows, "g long, id long, v double, flag boolean")
+    for g in (0, 1, 2, None):
+        for i in range({0: 1, 1: 7, 2: 400, None: 30}[g]):
+            value = None if rnd.random() < 0.1 else float(rnd.choice([0, 0, 1, 2, 2.5, rnd.randint(-50, 50), float("nan")]))
+            rows.append((g, i, value, rnd.randint(0, 5), rnd.choice([True, False, None])))
+    return spark.createDataFrame(rows, "g long, id long, v double, n int, flag boolean")
 
 
-def _collect(df, cols):
-    return sorted(tuple(r[c] for c in cols) for r in df.collect())
-
-
-def test_split_ranks_equal_window_ranks(spark, monkeypatch):
+def test_ranks_equal_window_ranks(spark, many_partitions):
     df = _rows(spark)
+    group = Window.partitionBy("g")
+    down, up = group.orderBy(F.col("v").desc_nulls_last()), group.orderBy(F.col("v").asc_nulls_last())
+    ties = F.count("*").over(Window.partitionBy("g", "v"))
+    valued = F.col("v").isNotNull()
+    average = F.when(valued, F.rank().over(down) + (ties - 1) / 2)
     cases = [
-        lambda d: ranking.with_min_ranks(d, "g", [("v", "r1", True), ("v", "r2", False)]),
-        lambda d: ranking.with_min_ranks(d, "g", [("v", "r1", True)], null_rank=True),
-        lambda d: ranking.with_average_ranks(d, "g", [("v", "r1", True), ("v", "r2", False)]),
-        lambda d: ranking.with_truncated_average_rank(d, "g", "v", "r1"),
-        lambda d: ranking.with_percent_rank(d, "g", "v", "r1"),
-        lambda d: ranking.with_ordinal(d, "g", [("flag", True), ("v", False), ("id", False)], "r1"),
+        (ranking.with_min_ranks(df, "g", [("v", "a", True), ("v", "b", False), ("n", "c", False)]),
+         [F.when(valued, F.rank().over(down)), F.when(valued, F.rank().over(up)), F.rank().over(group.orderBy("n"))]),
+        (ranking.with_min_rank(df, "g", "v", "a", null_rank=True), [F.rank().over(down)]),
+        (ranking.with_average_rank(df, "g", "v", "a"), [average]),
+        (ranking.with_truncated_average_rank(df, "g", "v", "a"), [F.floor(average)]),
+        (ranking.with_percent_rank(df, "g", "v", "a"), [F.percent_rank().over(down)]),
+        (ranking.with_ordinal(df, "g", [("flag", True), ("v", False), ("id", False)], "a"),
+         [F.row_number().over(group.orderBy(F.col("flag").desc_nulls_last(), F.col("v").asc_nulls_last(), "id"))]),
     ]
-    for build in cases:
-        window = build(df)
-        cols = [c for c in window.columns]
-        expected = _collect(window, cols)
-        monkeypatch.setattr(ranking, "SINGLE_TASK_ROWS", 0)
-        split = build(df)
-        got = _collect(split.select(*cols), cols)
-        monkeypatch.setattr(ranking, "SINGLE_TASK_ROWS", 2_000_000)
-        assert got == expected
-
-
-@pytest.mark.parametrize("name,job,keys", [
-    ("category_ranks", reporting.category_ranks, ["event_id", "player_id"]),
-    ("percentile_grades", reporting.percentile_grades, ["event_id", "player_id"]),
-    ("fit_percent_rank", reporting.fit_percent_rank, ["event_id", "player_id"]),
-    ("actual_standings", evaluation.actual_standings, ["event_id", "season", "player_id"]),
-    ("finish_positions", scenarios.finish_positions, ["event_id", "season", "player_id"]),
-    ("render_leaderboard", reporting.render_leaderboard, ["event_id", "player_id"]),
-])
-def test_split_path_matches_reference_sql(spark, sf0001, split_path, name, job, keys):
-    from fairway.plans import context
-
-    context._SHARED.clear()
-    actual = job(spark, sf0001).toPandas()
+    for ranked, expected in cases:
+        plain = df.select("*", *[e.alias(name) for e, name in zip(expected, "abc", strict=False)])
+        assert sorted(map(str, map(tuple, ranked.collect()))) == sorted(map(str, map(tuple, plain.collect())))
+
+
+def test_large_ids_keep_their_order(spark, many_partitions):
+    table = spark.createDataFrame([(1, 2**53 + i) for i in (3, 0, 2, 1)], "g int, v long")
+    found = ranking.with_min_rank(table, "g", "v", "r", descending=False).collect()
+    assert {r.v - 2**53 + 1: r.r for r in found} == {1: 1, 2: 2, 3: 3, 4: 4}
+
+
+def test_one_group_is_numbered_by_many_tasks(spark, many_partitions):
+    table = spark.range(5000).select(F.lit(1).alias("g"), "id")
+    ranked = ranking.with_ordinal(table, "g", [("id", True)], "place", "long")
+    assert ranked.where("place != 5000 - id").count() == 0
+    assert ranking._sorted(table, ["g"], [F.col("id")]).select(F.spark_partition_id()).distinct().count() > 1
+
+
+def test_ranks_of_an_empty_table(spark):
+    empty = _rows(spark).where("false")
+    assert ranking.with_ordinal(empty, "g", [("id", False)], "a").count() == 0
+    assert ranking.with_average_rank(empty, "g", "v", "a").count() == 0
+
+
+def test_equal_decimal_totals_tie(spark):
+    # 0.1 + 0.2 + 0.3 and 0.3 + 0.2 + 0.1 differ as doubles.
+    rows = [(1, 2024, p, f"p{p}", n, sg) for p, some in ((7, (0.1, 0.2, 0.3)), (3, (0.3, 0.2, 0.1)), (5, (0.6, 0.0, 0.0)))
+            for n, sg in enumerate(some, 1)]
+    rounds = spark.createDataFrame(rows, "event_id long, season int, player_id long, player_name string, round_num int, sg_total double")
+    found = evaluation.actual_standings(rounds.coalesce(1)).orderBy("actual_rank").collect()
+    assert [r.player_id for r in found] == [3, 5, 7]
+
+
+@pytest.mark.parametrize("name,job", [("category_ranks", reporting.category_ranks), ("fit_percent_rank", reporting.fit_percent_rank)])
+def test_jobs_rank_alike_over_many_partitions(spark, sf0001, many_partitions, name, job):
     expected = duck(sf0001).sql(REFERENCE_SQL[name]).df()
-    assert_frames_match(actual, expected, keys)
-
-
-def test_split_ranks_order_nan_and_large_ids_like_a_window(spark, monkeypatch):
-    rows = [(1, value) for value in (float("nan"), 1.5, None, -2.0, 1.5)]
-    ids = [(1, 2**53 + i) for i in (3, 0, 2, 1)]
-    for table in (spark.createDataFrame(rows, "g int, v double"), spark.createDataFrame(ids, "g int, v long")):
-        for descending in (True, False):
-            found = []
-            for limit in (0, 2_000_000):
-                monkeypatch.setattr(ranking, "SINGLE_TASK_ROWS", limit)
-                found.append(sorted(map(str, ranking.with_min_rank(table, "g", "v", "r", descending).collect())))
-            assert found[0] == found[1]
+    assert_frames_match(job(spark, sf0001).toPandas(), expected, ["event_id", "player_id"])
