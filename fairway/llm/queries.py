@@ -9,10 +9,13 @@ from pyspark.sql import functions as F
 
 from fairway.llm.exact_dedup import exact_groups
 from fairway.llm.html_text import visible_text
+from fairway.llm.importance import resample
 from fairway.llm.language import predicted_language, train_language
+from fairway.llm.licenses import license_notices
 from fairway.llm.mixing import mix_sources
 from fairway.llm.near_dedup import NearSettings, near_groups
 from fairway.llm.packing import pack_documents
+from fairway.llm.phrases import collocations
 from fairway.llm.pii import KINDS, labelled_table, personal_data, train_crf
 from fairway.llm.substring_dedup import remove_repeats
 from fairway.llm.toxicity import learnable, toxicity_score, train_toxicity
@@ -107,3 +110,31 @@ def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     scores = docs.select("doc_id", toxicity_score(F.col("text"), model).alias("score"))
     predicted = (F.col("score") >= model.settings.threshold).cast("int").alias("predicted")
     return scores.select("doc_id", (~learnable(F.col("doc_id"))).alias("held_out"), "score", predicted)
+
+
+def phrase_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language that stand out most from their parts."""
+    return collocations(read(spark, tables_dir, "documents").select("lang", "text"))
+
+
+def license_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every document, the licences that its phrases and notices name, and where the phrases stand."""
+    docs = read(spark, tables_dir, "documents")
+    found = docs.select("doc_id", license_notices(F.col("text")).alias("found")).select("doc_id", "found.*")
+
+    def listed(*labels: str):
+        return F.array_join(F.array_sort(F.array_distinct(F.concat(*labels))), ",")
+
+    places = [F.array_min("phrases.start").alias("first_word"), F.array_max("phrases.start").alias("last_word")]
+    score = F.when(F.size("phrases") > 0, 1.0).otherwise(F.coalesce(F.array_max("notices.covered"), F.lit(0.0)))
+    return found.select(
+        "doc_id", "n_words", F.size("phrases").cast("long").alias("n_base"), *places,
+        listed("phrases.label").alias("base_labels"), listed("phrases.label", "notices.label").alias("labels"), score.alias("score"),
+    )
+
+
+def benchmark_like(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every document, its likeness to the benchmark texts and its place in a draw of a quarter of the documents."""
+    docs = read(spark, tables_dir, "documents").select("doc_id", "text")
+    drawn = resample(docs, read(spark, tables_dir, "benchmark").select("text"))
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")

@@ -17,6 +17,8 @@ import pyarrow as pa
 WHITESPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 #: Bytes that separate runs of letters: all ASCII characters other than letters.
 NON_LETTERS = np.array([b < 128 and not chr(b).isalpha() for b in range(256)])
+#: Bytes that separate runs of letters and digits: all other ASCII characters.
+NON_ALPHANUMERIC = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 #: Maps the ASCII capitals to small letters and leaves other bytes alone.
 LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], dtype=np.uint8)
 
@@ -25,11 +27,17 @@ BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
 class Words(NamedTuple):
-    """Words of consecutive texts: ``hashes[bounds[i]:bounds[i + 1]]`` belong to text ``first + i``."""
+    """Words of consecutive texts: ``hashes[bounds[i]:bounds[i + 1]]`` belong to text ``first + i``.
+
+    ``starts`` and ``ends`` are the words' places in ``data``, the bytes of these texts.
+    """
 
     first: int
     hashes: np.ndarray
     bounds: np.ndarray
+    starts: np.ndarray
+    ends: np.ndarray
+    data: np.ndarray
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -56,7 +64,7 @@ def _hash_slice(data: np.ndarray, starts: np.ndarray, lower: bool, separators: n
     begins[starts] = inside[starts]
     at = np.flatnonzero(begins)
     if not len(at):
-        return np.empty(0, dtype=np.uint64), at
+        return np.empty(0, dtype=np.uint64), at, at
     index = np.flatnonzero(inside)
     first = np.searchsorted(index, at)
     lengths = np.diff(first, append=len(index))
@@ -65,7 +73,7 @@ def _hash_slice(data: np.ndarray, starts: np.ndarray, lower: bool, separators: n
     terms *= powers(int(lengths.max()))[within]
     if prefix:
         terms[within >= prefix] = 0
-    return mix(np.add.reduceat(terms, first)), at
+    return mix(np.add.reduceat(terms, first)), at, at + lengths
 
 
 def word_hashes(
@@ -86,8 +94,8 @@ def word_hashes(
         end = max(row + 1, int(np.searchsorted(offsets, offsets[row] + SLICE_BYTES, side="right")) - 1)
         bounds = offsets[row : end + 1] - offsets[row]
         part = data[offsets[row] : offsets[end]]
-        hashes, at = _hash_slice(part, bounds[:-1][np.diff(bounds) > 0], lower, separators, prefix)
-        yield Words(row, hashes, np.searchsorted(at, bounds))
+        hashes, at, ends = _hash_slice(part, bounds[:-1][np.diff(bounds) > 0], lower, separators, prefix)
+        yield Words(row, hashes, np.searchsorted(at, bounds), at, ends, part)
         row = end
 
 
