@@ -14,7 +14,9 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from uuid import uuid4
+from zlib import compress, decompress
 
 import numpy as np
 import pyarrow as pa
@@ -49,14 +51,22 @@ class PhraseSettings:
 
 
 class Bitmaps:
-    """Which counters of each length have reached the threshold, and which of them within the last cycle."""
+    """Which counters of each length have reached the threshold, and which of them within the last cycle.
+
+    They travel compressed, because few counters of a small corpus are set.
+    """
 
     def __init__(self, settings: PhraseSettings, rows: list):
-        size = 1 << settings.key_bits
-        self.sets: dict[tuple[int, bool], np.ndarray] = {}
+        size = max(1, (1 << settings.key_bits) // BITMAP_BITS) * BITMAP_BITS // 8
+        sets: dict[tuple[int, bool], np.ndarray] = {}
         for length, recent, bucket, bits in rows:
-            packed = self.sets.setdefault((length, recent), np.zeros(size // 8 + BITMAP_BITS // 8, dtype=np.uint8))
+            packed = sets.setdefault((length, recent), np.zeros(size, dtype=np.uint8))
             packed[(bucket - 1) * BITMAP_BITS // 8 :][: len(bits)] |= np.frombuffer(bits, dtype=np.uint8)
+        self.packed = {key: compress(bits.tobytes(), 1) for key, bits in sets.items()}
+
+    @cached_property
+    def sets(self) -> dict[tuple[int, bool], np.ndarray]:
+        return {key: np.frombuffer(decompress(bits), dtype=np.uint8) for key, bits in self.packed.items()}
 
     def has(self, length: int, keys: np.ndarray, recent: bool = False) -> np.ndarray:
         packed = self.sets.get((length, recent))
@@ -138,7 +148,7 @@ def _reached_counters(shards: DataFrame, folder: str, settings: PhraseSettings)
     """Scan the shards in a cycle until no run that may be frequent is left to count."""
     spark, scan = shards.sparkSession, 0
     counters, known = None, Bitmaps(settings, [])
-    while scan < settings.shards or any(recent and length < settings.longest for length, recent in known.sets):
+    while scan < settings.shards or any(recent and length < settings.longest for length, recent in known.packed):
         texts = shards.where(F.col("shard") == scan % settings.shards).select("text", "salt")
         found = texts.mapInArrow(_count_keys(settings, known, scan < settings.shards), "code bigint, total bigint")
         found = found.select("code", "total", F.lit(scan).alias("last"), F.lit(None).cast("int").alias("reached"))
