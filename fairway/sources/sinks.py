@@ -1,44 +1,38 @@
-"""Writing result tables as immutable versions.
+"""Writing result tables so that readers always see complete ones.
 
-A table is a folder of versions, ``<table>/version=<n>-<unique id>/``.
-Replacing a table writes a version numbered ``n + 1`` and readers take the
-highest complete version.  The unique id lets jobs that overlap write at the
-same time: each has a folder of its own.  So a job never deletes or overwrites files it did not create in the same run,
-a reader never sees a half-written table, and a rerun after a crash simply
-writes the next version.  The only removal is of a version the same call has
-just written when it turned out empty.  A version is complete once Spark's ``_SUCCESS``
-marker is present.
+A write puts its rows into a new folder ``<table>/version=<unique id>/`` and then
+commits it: the commit log of the parent folder (:mod:`fairway.sources.commits`)
+names the current folders of all tables there.  So a job never deletes or
+overwrites files it did not create in the same run, a reader never sees a
+half-written table, several tables can change in one step, and a job that broke
+off is simply run again.  The only removal is of a folder the same call has just
+written when it turned out empty.
 
 Partitioned tables (forecast results by event and model, the serving extract
-by model) are versioned per partition: a write contains only the partitions
-it replaces, and a reader takes, for every partition value, the newest
-version that holds it.  Reading one partition lists only that partition's
-folders and scans only its files.
+by model) are replaced per partition: a write contains only the partitions
+it replaces, and the commit keeps the folders of all others.  A read takes the
+folders from the commit and is one scan, however many writes there were.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from uuid import uuid4
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fairway.sources.commits import commit, file_system, read_state
+
 log = logging.getLogger(__name__)
 
 VERSION = "version"
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
-
-
 def _list_dirs(spark: SparkSession, path: str) -> list[str]:
-    fs, jpath = _fs(spark, path)
+    fs, jpath = file_system(spark, path)
     if not fs.exists(jpath):
         return []
     return [s.getPath().getName() for s in fs.listStatus(jpath) if s.isDirectory()]
@@ -46,48 +40,24 @@ def _list_dirs(spark: SparkSession, path: str) -> list[str]:
 
 def is_folder(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is a folder of files rather than one file."""
-    fs, jpath = _fs(spark, path)
+    fs, jpath = file_system(spark, path)
     return bool(fs.exists(jpath) and fs.getFileStatus(jpath).isDirectory())
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    fs, jpath = _fs(spark, path)
-    return bool(fs.exists(jpath))
-
-
-def _versions(spark: SparkSession, table: str) -> list[tuple[int, str]]:
-    """Number and folder name of every version, oldest first."""
-    out = []
-    for name in _list_dirs(spark, table):
-        number = name.removeprefix(f"{VERSION}=").partition("-")[0]
-        if name.startswith(f"{VERSION}=") and number.isdecimal():
-            out.append((int(number), name))
-    return sorted(out)
-
-
-def _complete_versions(spark: SparkSession, table: str) -> list[str]:
-    return [name for _, name in _versions(spark, table) if _exists(spark, f"{table}/{name}/_SUCCESS")]
-
-
-def latest_version(spark: SparkSession, table: str) -> str | None:
-    """Folder name of the newest complete version of ``table``, or ``None``."""
-    done = _complete_versions(spark, table)
-    return done[-1] if done else None
+def _place(table: str) -> tuple[str, str]:
+    """Parent folder and name of a table."""
+    root, _, name = table.rstrip("/").rpartition("/")
+    return root, name
 
 
 def table_exists(spark: SparkSession, table: str) -> bool:
-    """Whether ``table`` has a complete version."""
-    return latest_version(spark, table) is not None
-
-
-def _discard_own_version(spark: SparkSession, target: str) -> None:
-    """Remove a version folder this call has just written (and nothing else)."""
-    fs, jpath = _fs(spark, target)
-    fs.delete(jpath, True)
+    """Whether ``table`` has been written."""
+    root, name = _place(table)
+    return name in read_state(spark, root)[1]
 
 
 def _written_rows(spark: SparkSession, target: str) -> int:
-    """Rows of a version just written; a version without data files has none."""
+    """Rows of a folder just written; one without data files has none."""
     try:
         return spark.read.parquet(target).count()
     except AnalysisException as error:
@@ -96,104 +66,109 @@ def _written_rows(spark: SparkSession, target: str) -> int:
         return 0
 
 
-def _write_version(df: DataFrame, table: str, keys: Sequence[str] = (), keep_empty: bool = False) -> int:
-    """Write ``df`` once as the next version and return its rows, counted from the written files.
+def _write_version(df: DataFrame, table: str, keys: Sequence[str] = (), keep_empty: bool = False) -> tuple[str | None, int]:
+    """Write ``df`` once to a new folder; return its name and its rows, counted from the written files.
 
-    A version that came out empty is removed again, so the current version
-    stays, unless ``keep_empty`` says that an empty table is a result too.
+    A folder that came out empty is removed again, unless ``keep_empty`` says that an empty table is a result too.
     """
-    spark = df.sparkSession
-    versions = _versions(spark, table)
-    number = versions[-1][0] + 1 if versions else 1
-    target = f"{table}/{VERSION}={number}-{uuid4().hex}"
+    version = f"{VERSION}={uuid4().hex}"
     writer = df.write.mode("errorifexists")
     if keys:
         writer = writer.partitionBy(*keys)
-    writer.parquet(target)
-    rows = _written_rows(spark, target)
+    writer.parquet(f"{table}/{version}")
+    rows = _written_rows(df.sparkSession, f"{table}/{version}")
     log.info("%s: %d rows written", table, rows)
-    if rows == 0 and not keep_empty:
-        _discard_own_version(spark, target)
-    return rows
+    if rows or keep_empty:
+        return version, rows
+    fs, own = file_system(df.sparkSession, f"{table}/{version}")
+    fs.delete(own, True)
+    return None, 0
+
+
+def replace_tables(frames: Mapping[str, DataFrame], root: str, keep_empty: bool = False) -> dict[str, int]:
+    """Replace several tables of the folder ``root`` in one step; return the rows written per table.
+
+    Readers see all the old tables or all the new ones, and a call that fails on the way changes none.  An empty
+    frame leaves its table as it is unless ``keep_empty`` is set.
+    """
+    root = root.rstrip("/")
+    written = {name: _write_version(df, f"{root}/{name}", keep_empty=keep_empty) for name, df in frames.items()}
+    new = {name: {"": version} for name, (version, _) in written.items() if version}
+    if new:
+        commit(next(iter(frames.values())).sparkSession, root, lambda state: state | new)
+    return {name: rows for name, (_, rows) in written.items()}
 
 
 def replace_table(df: DataFrame, table: str, keep_empty: bool = False) -> int:
-    """Write ``df`` as the next version of ``table``; return the rows written.
+    """Replace ``table`` by the rows of ``df``; return how many they are.
 
-    An empty ``df`` leaves the current version in place unless ``keep_empty`` is set.
+    An empty ``df`` leaves the stored rows in place unless ``keep_empty`` is set.
     """
-    return _write_version(df, table, keep_empty=keep_empty)
+    root, name = _place(table)
+    return replace_tables({name: df}, root, keep_empty)[name]
+
+
+def read_tables(spark: SparkSession, root: str, names: Iterable[str], number: int | None = None) -> dict[str, DataFrame]:
+    """Tables of the folder ``root`` as one commit left them: the newest, or an earlier one by its ``number``.
+
+    Tables that the commit does not hold are left out.
+    """
+    root = root.rstrip("/")
+    state = read_state(spark, root, number)[1]
+    return {name: spark.read.parquet(f"{root}/{name}/{state[name]['']}") for name in names if "" in state.get(name, {})}
 
 
 def read_current(spark: SparkSession, table: str) -> DataFrame:
-    """The latest complete version of ``table``."""
-    version = latest_version(spark, table)
-    if version is None:
-        raise FileNotFoundError(f"no complete version of {table}")
-    return spark.read.parquet(f"{table}/{version}")
+    """The current rows of ``table``."""
+    root, name = _place(table)
+    found = read_tables(spark, root, [name])
+    if not found:
+        raise FileNotFoundError(f"{table} has not been written")
+    return found[name]
+
+
+def _partitions(spark: SparkSession, folder: str, keys: Sequence[str]) -> list[str]:
+    """Partitions in a folder just written, such as ``event_id=14/season=2024``."""
+    found = [""]
+    for key in keys:
+        found = [f"{path}/{name}".lstrip("/") for path in found for name in _list_dirs(spark, f"{folder}/{path}") if name.startswith(f"{key}=")]
+    return found
 
 
 def replace_partitions(df: DataFrame, table: str, keys: Sequence[str]) -> int:
-    """Write the partitions present in ``df`` as a new version; other partitions are untouched.
+    """Replace the partitions present in ``df``, all in one step; other partitions are untouched.
 
     An empty ``df`` writes nothing.
     """
-    return _write_version(df, table, keys)
-
-
-def _partition_paths(spark: SparkSession, table: str, keys: Sequence[str],
-                     only: dict[str, object] | None) -> dict[tuple[str, ...], str]:
-    """Newest folder of every partition value (or of the requested one)."""
-    newest: dict[tuple[str, ...], str] = {}
-    for version in _complete_versions(spark, table):
-        base = f"{table}/{version}"
-        frontier = [((), base)]
-        for key in keys:
-            nxt = []
-            for values, path in frontier:
-                if only is not None and key in only:
-                    name = f"{key}={only[key]}"
-                    if _exists(spark, f"{path}/{name}"):
-                        nxt.append((values + (name,), f"{path}/{name}"))
-                    continue
-                for name in _list_dirs(spark, path):
-                    if name.startswith(f"{key}="):
-                        nxt.append((values + (name,), f"{path}/{name}"))
-            frontier = nxt
-        for values, path in frontier:
-            newest[values] = path
-    return newest
+    version, rows = _write_version(df, table, keys)
+    if version:
+        root, name = _place(table)
+        new = dict.fromkeys(_partitions(df.sparkSession, f"{table}/{version}", keys), version)
+        commit(df.sparkSession, root, lambda state: state | {name: state.get(name, {}) | new})
+    return rows
 
 
 def read_partitions(spark: SparkSession, table: str, keys: Sequence[str],
                     only: dict[str, object] | None = None, among: set[tuple] | None = None) -> DataFrame:
-    """Current rows of a partition-versioned table, optionally of one partition value or ``among`` several.
+    """Current rows of a partitioned table, optionally of one partition value or ``among`` several.
 
-    Paths are grouped by version and each group is one scan with partition
-    discovery, so the plan has one scan per version, not per partition.
-    Partition columns come back as strings; callers cast them.
+    The plan has one scan, of the wanted partitions' folders only.  Partition columns come back as strings; callers
+    cast them.
     """
-    paths = _partition_paths(spark, table, keys, only)
+    root, name = _place(table)
+    held = read_state(spark, root)[1].get(name, {})
+    if only:
+        asked = {f"{key}={value}" for key, value in only.items()}
+        held = {partition: version for partition, version in held.items() if asked <= set(partition.split("/"))}
     if among is not None:
-        wanted = {tuple(f"{key}={value}" for key, value in zip(keys, values, strict=True)) for values in among}
-        paths = {values: path for values, path in paths.items() if values in wanted}
-    if not paths:
+        wanted = {"/".join(f"{key}={value}" for key, value in zip(keys, values, strict=True)) for values in among}
+        held = {partition: version for partition, version in held.items() if partition in wanted}
+    if not held:
         raise FileNotFoundError(f"no partitions of {table}")
-    by_version: dict[str, list[str]] = {}
-    for path in paths.values():
-        base = path.split(f"/{VERSION}=", 1)[0]
-        version = path.split(f"/{VERSION}=", 1)[1].split("/", 1)[0]
-        by_version.setdefault(f"{base}/{VERSION}={version}", []).append(path)
-    frames = []
-    for base, group in sorted(by_version.items()):
-        df = (
-            spark.read.option("basePath", base)
-            .option("spark.sql.sources.partitionColumnTypeInference.enabled", "false")
-            .parquet(*sorted(group))
-        )
-        frames.append(df.select(*[F.col(c) for c in df.columns if c not in keys],
-                                *[F.col(k).cast("string").alias(k) for k in keys]))
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+    rows = (
+        spark.read.option("basePath", table)
+        .option("spark.sql.sources.partitionColumnTypeInference.enabled", "false")
+        .parquet(*sorted(f"{table}/{version}/{partition}" for partition, version in held.items()))
+    )
+    return rows.select(*[F.col(c) for c in rows.columns if c not in (*keys, VERSION)],
+                       *[F.col(k).cast("string").alias(k) for k in keys])
