@@ -1,7 +1,9 @@
 """Command line: ``python -m fairway <job> <tables_dir> [--warehouse DIR] [--trials N] [--seed S]``.
 
 Jobs: refresh (the scheduled forecast refresh), train, backtest, quality,
-stream, and land, which takes a folder of JSON documents instead of tables.  The process exits with status 1 when a quality check fails.
+stream, and two that take a folder of JSON documents instead of tables: land, and scores for the vendor's original
+score files (with ``--calendar``, a CSV file of season, number and event_id).  The process exits with status 1 when a
+quality check fails or a document could not be read.
 """
 
 from __future__ import annotations
@@ -15,9 +17,10 @@ from fairway.session import build_session
 def main(argv: list[str] | None = None) -> int:
     """Parse the command line, run one job and return the exit status."""
     parser = argparse.ArgumentParser(prog="fairway")
-    parser.add_argument("job", choices=["refresh", "train", "backtest", "quality", "stream", "land"])
+    parser.add_argument("job", choices=["refresh", "train", "backtest", "quality", "stream", "land", "scores"])
     parser.add_argument("tables_dir")
     parser.add_argument("--warehouse")
+    parser.add_argument("--calendar", help="for scores: CSV file with the columns season, number and event_id")
     parser.add_argument("--trials", type=int, default=100_000)
     parser.add_argument("--seed", type=int, default=2026)
     parser.add_argument("--master", help="Spark master; by default the one that spark-submit sets")
@@ -45,8 +48,16 @@ def main(argv: list[str] | None = None) -> int:
     elif args.job == "stream":
         streams.stream_round_feed(spark, args.tables_dir, args.warehouse)
     elif args.job == "land":
-        for table in ingest.land_json_feeds(spark, args.tables_dir, args.warehouse).collect():
-            print(f"{table.table_name}: {table.rows_written} rows, {table.players} players")
+        report = ingest.land_deliveries(spark, args.tables_dir, args.warehouse).collect()
+        for table in report:
+            print(f"{table.table_name}: {table.rows_written} rows written, {table.rows_stored} stored, {table.players} players, "
+                  f"{table.documents_rejected} documents and {table.values_rejected} values rejected")
+        return int(any(table.documents_rejected for table in report))
+    elif args.job == "scores":
+        if not args.calendar:
+            parser.error("scores needs --calendar")
+        calendar = spark.read.csv(args.calendar, header=True)
+        print(f"{ingest.land_score_files(spark, args.tables_dir, calendar, args.warehouse).count()} rounds stored")
     return 0
 
 

@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fairway.config import DEFAULT, Config
+from fairway.functions.parsing import lenient_double
+from fairway.operators.staging import played_round_count
 
 PLAYER_AT_EVENT = ("event_id", "player_id")
 APPEARANCE = ("event_id", "player_id", "season")
@@ -188,3 +190,37 @@ def event_distance_baseline(means: DataFrame, cfg: Config = DEFAULT) -> DataFram
     return means.groupBy("event_id").agg(
         F.avg(F.when(F.col("dist_data_rounds") >= n, F.col("venue_driving_dist"))).alias("event_baseline")
     )
+
+
+FORM_DAYS = 730
+
+
+def form_at_start(round_feed: DataFrame, tournaments: DataFrame, cfg: Config = DEFAULT, days: int = FORM_DAYS) -> DataFrame:
+    """Mean strokes gained of every entrant of past editions, as it was known when the edition started.
+
+    Only records fetched before the start count, each in its latest version of that time, and of these the rounds of
+    editions that started in the ``days`` before.  Records are reduced to one sum and count each before they meet the
+    entrants, and both sides are joined by player and period, so a long career is not compared with itself.
+    """
+    edition, micros = ["event_id", "season"], 86_400_000_000
+    starts = tournaments.groupBy(*edition).agg(F.unix_micros(F.min("start_ts")).alias("start"))
+    entrants = round_feed.select(*edition, "player_id").distinct().join(starts, edition)
+
+    gained = F.filter(F.array(*[lenient_double(F.col(f"round_{k}.sg_total")) for k in range(1, 5)]), lambda x: x.isNotNull())
+    # The order in which staging chooses among the versions of a record.
+    version = F.struct("fetched_at", played_round_count().alias("played"), "player_name", "fin_text")
+    records = round_feed.where(~F.col("season").isin(list(cfg.seasons.anomalous))).join(starts, edition).select(
+        "player_id", F.struct(*edition).alias("record"), F.col("start").alias("played_from"), F.unix_micros("fetched_at").alias("fetched"),
+        version.alias("version"), F.struct(F.aggregate(gained, F.lit(0.0), lambda a, b: a + b).alias("sg"), F.size(gained).alias("n")).alias("rounds"),
+    )
+    # Rounds of the last ``days`` lie in the entrant's own period or the one before.
+    period = F.floor(F.col("start") / F.lit(days * micros))
+    asked = entrants.withColumn("period", F.explode(F.array(period, period - 1)))
+    records = records.withColumn("period", F.floor(F.col("played_from") / F.lit(days * micros)))
+    in_time = (F.col("fetched") < F.col("start")) & (F.col("played_from") < F.col("start")) & (F.col("played_from") >= F.col("start") - days * micros)
+    known = asked.join(records, ["player_id", "period"]).where(in_time)
+    latest = known.groupBy(*edition, "player_id", "record").agg(F.max_by("rounds", "version").alias("rounds"))
+    form = latest.groupBy(*edition, "player_id").agg(F.sum("rounds.sg").alias("sg"), F.sum("rounds.n").alias("n"))
+    rounds_known = F.coalesce("n", F.lit(0)).cast("long")
+    return entrants.join(form, [*edition, "player_id"], "left").select(
+        *edition, "player_id", F.when(rounds_known > 0, F.col("sg") / F.col("n")).alias("form"), rounds_known.alias("rounds_known"))

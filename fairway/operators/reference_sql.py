@@ -621,6 +621,60 @@ SELECT market, bucket, bucket / 10.0 AS lower, (bucket + 1) / 10.0 AS upper, cou
   avg(p) AS mean_predicted, avg(CASE WHEN hit THEN 1.0 ELSE 0.0 END) AS realized_rate
 FROM b GROUP BY ALL"""
 
+ROSTER_HISTORY_SQL = f"""WITH {FIELD_CTE},
+snaps AS (SELECT event_id, season, list_sort(list(DISTINCT fetched_at)) AS times FROM matching GROUP BY ALL),
+seen AS (SELECT event_id, season, player_id, fetched_at, max(player_name) AS player_name FROM matching GROUP BY ALL),
+numbered AS (SELECT s.*, times, list_position(times, fetched_at) AS i FROM seen s JOIN snaps USING (event_id, season)),
+marked AS (
+  SELECT *, coalesce(i - lag(i) OVER (PARTITION BY event_id, season, player_id ORDER BY i) > 1, true)::INT AS begins FROM numbered
+),
+stays AS (SELECT *, sum(begins) OVER (PARTITION BY event_id, season, player_id ORDER BY i) AS stay FROM marked),
+starts AS (SELECT DISTINCT event_id, season, start_ts FROM tournaments)
+SELECT event_id, season, player_id, arg_max(player_name, i) AS player_name, min(fetched_at) AS joined_at,
+  max(fetched_at) AS last_seen_at, any_value(times)[max(i) + 1] AS left_at,
+  coalesce(list_contains(list(fetched_at), list_max(list_filter(any_value(times), lambda t: t <= any_value(start_ts)))), false) AS at_start
+FROM stays LEFT JOIN starts USING (event_id, season) GROUP BY event_id, season, player_id, stay"""
+
+FORM_AT_START_SQL = f"""WITH starts AS (SELECT DISTINCT event_id, season, start_ts FROM tournaments),
+entrants AS (SELECT DISTINCT event_id, season, player_id, start_ts FROM round_feed JOIN starts USING (event_id, season)),
+known AS (
+  SELECT e.event_id, e.season, e.player_id, [r.round_1, r.round_2, r.round_3, r.round_4] AS rounds
+  FROM entrants e JOIN round_feed r ON r.player_id = e.player_id AND r.fetched_at < e.start_ts AND r.season <> 2020
+  JOIN starts s ON s.event_id = r.event_id AND s.season = r.season
+    AND s.start_ts < e.start_ts AND s.start_ts >= e.start_ts - INTERVAL 17520 HOUR
+  QUALIFY row_number() OVER (PARTITION BY e.event_id, e.season, e.player_id, r.event_id, r.season ORDER BY r.fetched_at DESC,
+    len(list_filter([r.round_1, r.round_2, r.round_3, r.round_4], lambda x: x IS NOT NULL)) DESC,
+    r.player_name DESC NULLS LAST, r.fin_text DESC NULLS LAST) = 1
+),
+rounds AS (SELECT event_id, season, player_id, unnest(rounds) AS r FROM known),
+form AS (SELECT event_id, season, player_id, avg({_num("r.sg_total")}) AS form, count({_num("r.sg_total")}) AS n FROM rounds GROUP BY ALL)
+SELECT event_id, season, player_id, form, coalesce(n, 0) AS rounds_known FROM entrants LEFT JOIN form USING (event_id, season, player_id)"""
+
+
+def _unread(table: str, column: str, value: str, condition: str) -> str:
+    return f"SELECT '{table}' AS table_name, '{column}' AS column_name, {value} AS value, player_id FROM {table} WHERE {condition}"
+
+
+_MEASURES = ("score", "sg_total", "sg_ott", "sg_app", "sg_arg", "sg_putt", "driving_acc", "driving_dist")
+_DOUBLES = {
+    "rating_feed": "skill_estimate",
+    "skill_feed": "sg_ott sg_app sg_arg sg_putt sg_total driving_acc driving_dist",
+    "approach_feed": "app_50_100_fw_sg_per_shot app_100_150_fw_sg_per_shot app_150_200_fw_sg_per_shot "
+                     "app_over_200_fw_sg_per_shot app_under_150_rgh_sg_per_shot app_over_150_rgh_sg_per_shot",
+    "forecast_archive": "win top_3 top_5 top_10 top_20 top_30 make_cut first_round_leader",
+    "decomposition_feed": "timing_adjustment baseline_pred final_pred",
+    "vendor_forecast": "win top_5 top_10 make_cut",
+}
+_RANK = _num("owgr_rank")
+UNREADABLE_VALUES_SQL = "SELECT table_name, column_name, value, count(*) AS occurrences, count(DISTINCT player_id) AS players FROM (" + " UNION ALL ".join([
+    *[_unread("round_feed", m, f"round_{k}.{m}", f"round_{k}.{m} IS NOT NULL AND {_num(f'round_{k}.{m}')} IS NULL") for k in range(1, 5) for m in _MEASURES],
+    _unread("rating_feed", "owgr_rank", "owgr_rank",
+            f"owgr_rank IS NOT NULL AND ({_RANK} IS NULL OR {_RANK} <> floor({_RANK}) OR abs({_RANK}) > 2147483647)"),
+    # As text, because a filter on NaN itself trusts the files' statistics, which leave NaN out.
+    *[_unread(table, column, "'NaN'", f"CAST({column} AS VARCHAR) = 'nan'") for table, columns in _DOUBLES.items() for column in columns.split()],
+]) + ") GROUP BY ALL"
+
+
 PLAYER_PROFILES_SQL = f"""WITH {EXTRACT_CTE},
 cat_ranks AS (
   SELECT event_id, player_id,
@@ -659,6 +713,9 @@ FROM features f JOIN manual m USING (event_id, player_id) JOIN cat_ranks r USING
 JOIN g USING (event_id, player_id) LEFT JOIN comparison c USING (event_id, player_id)"""
 
 REFERENCE_SQL = {
+    "roster_history": ROSTER_HISTORY_SQL,
+    "form_at_start": FORM_AT_START_SQL,
+    "unreadable_values": UNREADABLE_VALUES_SQL,
     "stage_rounds": STAGE_ROUNDS_SQL,
     "participants": PARTICIPANTS_SQL,
     "season_means": SEASON_MEANS_SQL,

@@ -257,3 +257,32 @@ def roster_changes(field_feed: DataFrame, tournaments: DataFrame) -> DataFrame:
         F.when(F.col("in_latest"), F.lit("added")).otherwise(F.lit("removed")).alias("change"),
         "snapshot_at",
     )
+
+
+def roster_history(field_feed: DataFrame, tournaments: DataFrame) -> DataFrame:
+    """Every unbroken stay of a player in the roster of an upcoming edition, from all of its matching snapshots.
+
+    Snapshots are numbered per edition.  A player's snapshot number minus the count of the player's snapshots so far
+    stays the same as long as no snapshot lacks the player, so it names the stay.  ``left_at`` is the first snapshot
+    without the player, and ``at_start`` tells whether the last snapshot at or before the edition's start has them.
+    """
+    edition = ["event_id", "season"]
+    matching = matching_snapshots(field_feed, tournaments)
+    # One row per edition and snapshot, a few each.
+    in_time = Window.partitionBy(*edition).orderBy("fetched_at")
+    snapshots = matching.select(*edition, "fetched_at").distinct().withColumn("number", F.row_number().over(in_time))
+    starts = tournaments.groupBy(*edition).agg(F.min("start_ts").alias("start_ts"))
+    known = snapshots.join(starts, edition).where("fetched_at <= start_ts").groupBy(*edition).agg(F.max("number").alias("start_number"))
+
+    seen = matching.groupBy(*edition, "player_id", "fetched_at").agg(F.max("player_name").alias("player_name"))
+    seen = seen.join(snapshots, [*edition, "fetched_at"])
+    so_far = F.row_number().over(Window.partitionBy(*edition, "player_id").orderBy("number"))
+    stays = seen.withColumn("stay", F.col("number") - so_far).groupBy(*edition, "player_id", "stay").agg(
+        F.max_by("player_name", "number").alias("player_name"),
+        F.min("fetched_at").alias("joined_at"), F.max("fetched_at").alias("last_seen_at"),
+        F.min("number").alias("first_number"), F.max("number").alias("last_number"),
+    )
+    following = snapshots.select(*edition, F.col("fetched_at").alias("left_at"), (F.col("number") - 1).alias("last_number"))
+    at_start = F.coalesce(F.col("start_number").between(F.col("first_number"), F.col("last_number")), F.lit(False))
+    return stays.join(following, [*edition, "last_number"], "left").join(known, edition, "left").select(
+        *edition, "player_id", "player_name", "joined_at", "last_seen_at", "left_at", at_start.alias("at_start"))

@@ -163,6 +163,14 @@ def check_favourites(spark: SparkSession, tables_dir: str, n_trials: int = 100_0
     return quality.check_favourites(Lakehouse(spark, tables_dir).entrant_features, results)
 
 
+TYPED_FEEDS = ("round_feed", "rating_feed", "skill_feed", "approach_feed", "forecast_archive", "decomposition_feed", "vendor_forecast")
+
+
+def unreadable_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every delivered value that typing turns into NULL, with how often it occurs and for how many players."""
+    return quality.union_all(quality.unreadable_values(name, read_table(spark, tables_dir, name)) for name in TYPED_FEEDS)
+
+
 def run_quality_checks(spark: SparkSession, tables_dir: str, warehouse: str | None = None,
                        fragments: Sequence[str] = (), results: DataFrame | None = None,
                        fail: bool = False) -> DataFrame:

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fairway.operators import history, staging
+from fairway.operators import history, identity, staging
 from fairway.plans.context import Lakehouse
+from fairway.sources.feeds import FEEDS
 
 
 def stage_rounds(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -87,3 +88,21 @@ def expanding_prior(spark: SparkSession, tables_dir: str) -> DataFrame:
 def period_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Recent-versus-earlier strokes gained trend per player at each event, clamped."""
     return Lakehouse(spark, tables_dir).trend
+
+
+def form_at_start(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every past entrant's mean strokes gained over two years, as known when the edition started."""
+    lake = Lakehouse(spark, tables_dir)
+    return history.form_at_start(lake.raw("round_feed"), lake.raw("tournaments"), lake.cfg)
+
+
+def roster_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When every player joined, left and returned to the roster of each upcoming edition."""
+    lake = Lakehouse(spark, tables_dir)
+    return staging.roster_history(lake.raw("field_feed"), lake.raw("tournaments"))
+
+
+def match_player_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Players with similar names in any feed, who may be one person under two ids."""
+    lake = Lakehouse(spark, tables_dir)
+    return identity.match_player_names({name: lake.raw(name) for name in FEEDS}, lake.raw("round_feed"))
