@@ -69,6 +69,7 @@ def drop_exact_copies(docs: DataFrame) -> DataFrame:
     copies = cut_lineage(exact_groups(docs).where("doc_id != keep_id").select("doc_id", "text_sha256"))
     repeated = cut_lineage(docs.groupBy("doc_id").agg(F.count("*").alias("held")).where("held > 1").select("doc_id"))
     single = without_ids(docs, copies.select("doc_id").union(repeated))
-    rows = with_ids(docs, repeated).join(repeated, "doc_id", "left_semi").withColumn("text_sha256", _digest(normalised(F.col("text"))))
+    rows = with_ids(docs, repeated).join(repeated, "doc_id", "left_semi").select(
+        "doc_id", _digest(normalised(F.col("text"))).alias("text_sha256"), F.struct(*docs.columns).alias("row"))
     rows = rows.join(copies, ["doc_id", "text_sha256"], "left_anti").dropDuplicates(["doc_id", "text_sha256"])
-    return single.unionByName(rows.select(docs.columns))
+    return single.unionByName(rows.select("row.*"))

@@ -8,6 +8,7 @@ list items get their marks, and the cells of a table are aligned in columns.  Al
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -17,8 +18,10 @@ from pyspark.sql import functions as F
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 HIDDEN = frozenset("head title script style template noscript iframe object svg canvas datalist".split())
 #: Blocks, and those that an empty line sets apart.
-BLOCKS = frozenset("address article aside blockquote dd details dialog div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr html body legend li main nav ol p pre section summary table ul".split())
+BLOCKS = frozenset("address article aside blockquote dd details dialog div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr html body legend li main nav ol optgroup option p pre section summary table ul".split())
 SPACED = frozenset("blockquote dl figure h1 h2 h3 h4 h5 h6 ol p pre table ul".split())
+#: What may stand in the head; anything else ends it, because its end tag may be left out.
+HEAD_PARTS = frozenset("base link meta noscript script style template title".split())
 #: Open elements that a start tag ends, and the elements that shield those around them.
 ENDED_BY = {
     "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "option": {"option"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"},
@@ -28,6 +31,7 @@ SHIELDS = {"li": {"ul", "ol"}, "dt": {"dl"}, "dd": {"dl"}, "option": {"select"}}
 #: Parts of a table, and the elements that each stands directly in.
 SECTIONS = frozenset(["thead", "tbody", "tfoot"])
 PARENTS = dict.fromkeys(SECTIONS, {"table"}) | {"tr": {"table", *SECTIONS}} | dict.fromkeys(["td", "th"], {"table", "tr", *SECTIONS})
+#: Elements nested deeper than this stand side by side in the tree.
 DEEPEST = 200
 INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 #: Where blocks inside a pre element begin and end.
@@ -55,6 +59,10 @@ class TreeBuilder(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.open = [Element("", {})]
+        # Below the deepest level: open elements by tag, a hidden one among them, and what is open inside that.
+        self.deep: Counter[str] = Counter()
+        self.hidden: str | None = None
+        self.inside: Counter[str] = Counter()
 
     def _close(self, tags: set[str], shields: set[str]) -> None:
         """End the outermost open element among ``tags`` that no shield encloses."""
@@ -69,6 +77,14 @@ class TreeBuilder(HTMLParser):
 
     def handle_starttag(self, tag, attrs):
         """Open an element after ending those that it implies the end of."""
+        if self.hidden:
+            ended = self.hidden in ENDED_BY.get(tag, {"p"} if tag in BLOCKS else ())
+            if not ended or any(self.inside[shield] for shield in SHIELDS.get(tag, {"table"})):
+                self.inside[tag] += tag not in VOID
+                return
+            self.hidden = None
+        if self.open[-1].tag == "head" and tag not in HEAD_PARTS:
+            self.open.pop()
         if tag in ENDED_BY:
             self._close(ENDED_BY[tag], SHIELDS.get(tag, {"table"}))
         elif tag in BLOCKS:
@@ -77,8 +93,14 @@ class TreeBuilder(HTMLParser):
             self._enter_table(tag)
         element = Element(tag, dict(attrs))
         self.open[-1].children.append(element)
-        if tag not in VOID and len(self.open) < DEEPEST:
+        if tag in VOID:
+            return
+        if len(self.open) < DEEPEST:
             self.open.append(element)
+        elif element.visible():
+            self.deep[tag] += 1
+        else:
+            self.hidden, self.inside = tag, Counter()
 
     def _enter_table(self, tag: str) -> None:
         """End what stands open between a part of a table and its parent, and supply the row that a cell lacks."""
@@ -94,6 +116,19 @@ class TreeBuilder(HTMLParser):
 
     def handle_endtag(self, tag):
         """Close the innermost open element of this name; others are ignored."""
+        if self.hidden:
+            if self.inside[tag]:
+                self.inside[tag] -= 1
+                return
+            if tag == self.hidden or self.deep[tag] or any(element.tag == tag for element in self.open):
+                ended, self.hidden = self.hidden, None
+                if tag == ended:
+                    return
+        if self.deep[tag]:
+            self.deep[tag] -= 1
+            if tag in BLOCKS:
+                self.open[-1].children.append(Element("br", {}))
+            return
         for i in range(len(self.open) - 1, 0, -1):
             if self.open[i].tag == tag:
                 del self.open[i:]
@@ -102,7 +137,11 @@ class TreeBuilder(HTMLParser):
                 break
 
     def handle_data(self, data):
-        """Add text to the innermost open element."""
+        """Add text to the innermost open element; text ends the head."""
+        if self.hidden:
+            return
+        if self.open[-1].tag == "head" and data.strip():
+            self.open.pop()
         self.open[-1].children.append(data)
 
 

@@ -121,7 +121,7 @@ def apply_mix(docs: DataFrame, settings: MixSettings = MixSettings()) -> DataFra
     number of copies.  Rows that share a doc_id are told
     apart by their order, so each gets its own take.
     """
-    takes = mix_sources(docs, settings).withColumn("_row", _row_of_id(F.col("size"))).where("2 * taken >= size AND size > 0")
-    copy = F.explode(F.expr("sequence(1, cast(round(taken / size) AS int))"))
-    numbered = docs.withColumn("_row", _row_of_id(word_count(F.col("text"))))
-    return numbered.join(takes.select("doc_id", "_row", copy), ["doc_id", "_row"]).select(docs.columns)
+    takes = mix_sources(docs, settings).withColumn("number", _row_of_id(F.col("size"))).where("2 * taken >= size AND size > 0")
+    copy = F.explode(F.expr("sequence(1, cast(round(taken / size) AS int))")).alias("copy")
+    numbered = docs.select("doc_id", _row_of_id(word_count(F.col("text"))).alias("number"), F.struct(*docs.columns).alias("row"))
+    return numbered.join(takes.select("doc_id", "number", copy), ["doc_id", "number"]).select("row.*")

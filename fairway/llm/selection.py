@@ -23,10 +23,12 @@ def with_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
 
     A join on doc_id that follows shuffles only these rows' texts.
     """
-    return docs.join(_used_buckets(ids), _bucket(docs["doc_id"]) == F.col("bucket"), "left_semi")
+    used = _used_buckets(ids)
+    return docs.join(used, _bucket(docs["doc_id"]) == used["bucket"], "left_semi")
 
 
 def without_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """Rows of ``docs`` whose doc_id is not among ``ids`` (doc_id); only rows in shared buckets are shuffled."""
-    clear = docs.join(_used_buckets(ids), _bucket(docs["doc_id"]) == F.col("bucket"), "left_anti")
+    used = _used_buckets(ids)
+    clear = docs.join(used, _bucket(docs["doc_id"]) == used["bucket"], "left_anti")
     return clear.unionByName(with_ids(docs, ids).join(ids, "doc_id", "left_anti").select(docs.columns))

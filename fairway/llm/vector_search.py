@@ -73,10 +73,12 @@ def top_matches(vectors: DataFrame, is_query, settings: SearchSettings = SearchS
     """For each row of ``vectors`` (vec_id, vector of whole numbers) where ``is_query`` holds, its best other rows.
 
     Returns query_id, rank, vec_id and score; ties go to the smaller vec_id.  Queries with fewer than ``top``
-    other vectors get all of them.  Null vectors take no part, and an empty table gives an empty result.
+    other vectors get all of them.  Null vectors take no part, and an empty table gives an empty result.  Rows that
+    share a vec_id count as one, with the smallest of their vectors.
     """
-    vectors = cut_lineage(vectors.where("vector is not null").select("vec_id", "vector"))
-    norm = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x)
+    chosen = vectors.where("vector is not null").groupBy("vec_id").agg(F.min("vector").alias("vector"))
+    vectors = cut_lineage(chosen.withColumn("is_query", is_query))
+    norm = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x.cast("double"))
     count, width, longest = vectors.agg(F.count("*"), F.max(F.size("vector")), F.max(norm)).first()
     if not count:
         return vectors.sparkSession.createDataFrame([], "query_id bigint, rank int, vec_id bigint, score bigint")
@@ -92,23 +94,27 @@ def top_matches(vectors: DataFrame, is_query, settings: SearchSettings = SearchS
 
     nearest = F.array_min("far").alias("distance")
     keyed = vectors.withColumn("far", distances("vector", F.lit(False)))
-    keyed = keyed.select("vec_id", "vector", F.array_position("far", F.array_min("far")).cast("int").alias("pivot"), nearest)
+    keyed = keyed.select("vec_id", "vector", "is_query", F.array_position("far", F.array_min("far")).cast("int").alias("pivot"), nearest)
     placed = keyed.repartitionByRange(1 + count // settings.block_rows, "pivot", "distance", "vec_id")
     placed = cut_lineage(placed.withColumn("block", F.spark_partition_id()))
 
-    queries = placed.where(is_query).select(F.col("vec_id").alias("query_id"), "vector", "block")
+    queries = placed.where("is_query").select(F.col("vec_id").alias("query_id"), "vector", "block")
     slices = 1 + queries.count() // settings.slice_rows
     queries = cut_lineage(queries.withColumn("slice", F.pmod(F.xxhash64("query_id"), F.lit(slices)).cast("int")))
-    copies = placed.select("block", F.explode(F.sequence(F.lit(0), F.lit(slices - 1))).alias("slice"), "vec_id", "vector").groupBy("block", "slice")
 
     def searched(where: DataFrame) -> DataFrame:
+        """Search blocks for slices of queries; a block is sent only to the slices that ask for it."""
         schema = "query_id bigint, vec_id bigint, score bigint"
-        return cut_lineage(copies.cogroup(where.groupBy("block", "slice")).applyInArrow(_search(settings, width), schema))
+        asking = where.select(F.col("block").alias("annulus"), F.col("slice").alias("part")).distinct()
+        held = placed.select(F.col("block").alias("annulus"), F.col("vec_id").alias("vec_id"), F.col("vector").alias("vector"))
+        return cut_lineage(held.join(asking, "annulus").groupBy("annulus", "part").cogroup(where.groupBy("block", "slice")).applyInArrow(_search(settings, width), schema))
 
-    near = searched(queries)
+    # A block holds few enough queries of its own for one slice.
+    near = searched(queries.withColumn("slice", F.lit(0)))
     floor = near.groupBy("query_id").agg(F.min("score").alias("least"), F.count("*").alias("found"))
     least = F.when(F.col("found") >= settings.top, F.col("least"))
-    reach = F.sqrt(F.greatest(norm + longest - 2 * least, F.lit(0.0))) * (1 + 1e-9) + 1e-3
+    # Squares of long vectors are rounded, which moves distances by up to about a ten-millionth of the length.
+    reach = F.sqrt(F.greatest(norm + longest - 2 * least, F.lit(0.0))) * (1 + 1e-9) + 1e-3 + 1e-6 * longest**0.5
     asked = queries.join(floor, "query_id", "left").withColumn("reach", F.coalesce(reach, F.lit(float("inf"))))
     asked = asked.select("query_id", "slice", "reach", F.col("block").alias("home"), F.posexplode(distances("vector", F.lit(True))))
     annuli = placed.groupBy(F.col("block").alias("annulus"), "pivot").agg(F.min("distance").alias("inner"), F.max("distance").alias("outer"))
