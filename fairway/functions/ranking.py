@@ -161,6 +161,21 @@ def with_ordinal(df: DataFrame, by: str | Sequence[str], order: Sequence[tuple[s
     return joined.withColumn(out, position.cast(kind)).select(*df.columns, out)
 
 
+def with_running_totals(df: DataFrame, by: str | Sequence[str], order: str, totals: dict[str, str]) -> DataFrame:
+    """Add each total ``out: column``: the column's sum over the group's rows up to this one in the order of ``order``.
+
+    ``order`` must not repeat within a group.
+    """
+    by = _keys(by)
+    placed = _sorted(df, by, [_order(order, False)])
+    inside = Window.partitionBy(*by, "_part").orderBy("_id").rowsBetween(Window.unboundedPreceding, 0)
+    for out, column in totals.items():
+        offsets = _offsets(placed, by, F.col(column)).drop("_first")
+        placed = _join(placed.withColumn(out, F.sum(column).over(inside)), offsets, [*by, "_part"])
+        placed = placed.withColumn(out, F.col(out) + F.col("_offset")).drop("_offset")
+    return placed.select(*df.columns, *totals)
+
+
 def ordinal(by: str | Sequence[str], *order: Column) -> Column:
     """Positions 1..n by a window; for small groups such as a handful of rows per event."""
     return F.row_number().over(Window.partitionBy(*_keys(by)).orderBy(*order)).cast("int")

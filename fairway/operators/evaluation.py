@@ -7,7 +7,7 @@ reduced to rank correlation, top-10 precision and the winner's predicted rank.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fairway.config import DEFAULT, Config
@@ -296,3 +296,39 @@ def forecast_calibration(chances: DataFrame, positions: DataFrame) -> DataFrame:
         "model_type", "market", "bucket", F.coalesce("forecasts", F.lit(0)).alias("forecasts"),
         "mean_predicted", "realised_rate",
     )
+
+
+def tune_ensemble_weight(signals: DataFrame, standings: DataFrame, least_players: int = 5) -> DataFrame:
+    """Whether a tuned blend of both models ranks past editions better than equal weights, judged on held-out editions.
+
+    For each weight of the regression, 0 to 1 in tenths, the blended signals of an edition are compared with its real
+    ranking.  An edition's tuned weight is the one that does best over the event's other editions.
+    """
+    edition = list(EDITION)
+    both = signals.where(F.col("model_type").isin("manual", "regression")).groupBy(*edition, "player_id").agg(
+        *[F.max(F.when(F.col("model_type") == model, F.col("signal"))).alias(model) for model in ("manual", "regression")])
+    both = both.where("manual IS NOT NULL AND regression IS NOT NULL").join(
+        standings.select(*edition, "player_id", "actual_rank"), [*edition, "player_id"])
+    tenth = F.explode(F.sequence(F.lit(0), F.lit(10))).alias("tenth")
+    blended = both.select("*", tenth).withColumn(
+        "blend", F.round(F.col("tenth") / 10 * F.col("regression") + (1 - F.col("tenth") / 10) * F.col("manual"), 9))
+    ranked = with_average_ranks(blended, [*edition, "tenth"], [("blend", "_blend", True), ("actual_rank", "_actual", False)])
+    spread = F.stddev_pop("_blend") * F.stddev_pop("_actual")
+    scores = ranked.groupBy(*edition, "tenth").agg(
+        F.count("*").alias("n_players"), F.when(spread > 0, F.covar_pop("_blend", "_actual") / spread).otherwise(0.0).alias("corr"),
+    ).where(F.col("n_players") >= least_players)
+
+    # An event has a handful of editions, each with eleven scores.
+    event = Window.partitionBy("event_id", "tenth")
+    others = F.count("*").over(event) - 1
+    scores = scores.withColumns({"others": others, "elsewhere": (F.sum("corr").over(event) - F.col("corr")) / F.nullif(others, F.lit(0))}).where("others > 0")
+    scores = scores.withColumn("best", F.max("elsewhere").over(Window.partitionBy(*edition)))
+    good = F.col("elsewhere") >= F.col("best") - 1e-9
+    choice = F.min(F.when(good, F.struct(F.abs(F.col("tenth") - 5).alias("off"), "tenth", "corr"))).alias("tuned")
+
+    def at(tenth: int, name: str) -> Column:
+        return F.max(F.when(F.col("tenth") == tenth, F.col("corr"))).alias(name)
+
+    return scores.groupBy(*edition, "n_players").agg(choice, at(5, "equal_corr"), at(0, "manual_corr"), at(10, "regression_corr")).select(
+        *edition, "n_players", (F.col("tuned.tenth") / 10).alias("tuned_weight"), F.col("tuned.corr").alias("tuned_corr"),
+        "equal_corr", "manual_corr", "regression_corr")

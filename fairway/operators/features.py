@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fairway.config import DEFAULT, Config
+from fairway.functions.ranking import ordinal, with_running_totals
 from fairway.operators import history
 
 ENTRANT = ("event_id", "player_id")
@@ -209,8 +210,6 @@ def top_entrants(features: DataFrame, k: int = 10) -> DataFrame:
     ``row_number() <= k`` is planned as a per-partition group limit before the
     shuffle, so only k rows per event and partition travel.
     """
-    from fairway.functions.ranking import ordinal
-
     ranked = features.withColumn(
         "position", ordinal("event_id", F.col("venue_mu").desc_nulls_last(), F.col("player_id").asc())
     )
@@ -236,3 +235,32 @@ def score_contributions(features: DataFrame, cfg: Config = DEFAULT) -> DataFrame
     return features.select("event_id", "player_id", F.inline(parts)).withColumn(
         "contribution", F.col("weight") * F.col("value")
     )
+
+
+def feature_drift(training: DataFrame, entrants: DataFrame, cfg: Config = DEFAULT) -> DataFrame:
+    """How far the model features of current entrants are from those the regression was trained on, per event.
+
+    ``distance`` is the largest gap between the two cumulative distributions: 0 for equal ones, 1 for ranges that do
+    not overlap.  Only distinct values with their counts are sorted, over all tasks.
+    """
+    def cells(df: DataFrame, columns: list[tuple[str, str]], trained: bool) -> DataFrame:
+        values = [F.struct(F.lit(feature).alias("feature"), F.col(column).cast("double").alias("value")) for feature, column in columns]
+        return df.select("event_id", F.explode(F.array(*values)).alias("cell")).select("event_id", "cell.*", F.lit(trained).alias("trained"))
+
+    pairs = cfg.ridge.serving_columns
+    both = cells(training, [(f, f) for f, _ in pairs], True).union(cells(entrants, list(pairs), False))
+    trained, key = F.col("trained"), ["event_id", "feature"]
+    sides = {"train": trained, "serve": ~trained}
+    summary = both.groupBy(*key).agg(
+        *[F.count_if(side).alias(f"{name}_rows") for name, side in sides.items()],
+        *[F.count_if(side & F.col("value").isNotNull()).alias(f"{name}_known") for name, side in sides.items()],
+        *[F.avg(F.when(side, F.col("value"))).alias(f"{name}_mean") for name, side in sides.items()],
+    ).where("train_rows > 0 AND serve_rows > 0")
+    distinct = both.where("value IS NOT NULL").groupBy(*key, F.round("value", 9).alias("value")).agg(
+        *[F.count_if(side).alias(name) for name, side in sides.items()])
+    up_to = with_running_totals(distinct, key, "value", {"train_up_to": "train", "serve_up_to": "serve"}).join(summary, key)
+    gap = F.abs(F.col("train_up_to") / F.nullif("train_known", F.lit(0)) - F.col("serve_up_to") / F.nullif("serve_known", F.lit(0)))
+    distance = up_to.groupBy(*key).agg(F.max(gap).alias("distance"))
+    return summary.join(distance, key, "left").select(
+        *key, "train_rows", "serve_rows", *[(1 - F.col(f"{n}_known") / F.col(f"{n}_rows")).alias(f"{n}_missing") for n in sides],
+        "train_mean", "serve_mean", "distance")

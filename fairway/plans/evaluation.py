@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fairway.operators import evaluation
@@ -81,3 +82,16 @@ def archive_calibration(spark: SparkSession, tables_dir: str) -> DataFrame:
     lake = Lakehouse(spark, tables_dir)
     archive = stage_forecast_archive(lake.raw("forecast_archive"))
     return evaluation.archive_calibration(archive, lake.positions, lake.cut)
+
+
+def tune_ensemble_weight(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Rank correlations of past editions under a tuned blend, equal weights and each model alone.
+
+    The rows are stored, and their means over all editions as ``ensemble_weight_report``.
+    """
+    warehouse = dataset_warehouse(spark, tables_dir, warehouse)
+    lake = Lakehouse(spark, tables_dir)
+    rows = publish(spark, evaluation.tune_ensemble_weight(lake.signals, lake.standings), "ensemble_weights", warehouse, keep_empty=True)
+    means = rows.agg(F.count("*").alias("editions"), *[F.avg(c).alias(c) for c in rows.columns if c.endswith("_corr")])
+    publish(spark, means, "ensemble_weight_report", warehouse)
+    return rows

@@ -61,3 +61,9 @@ def top_entrants(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame
 def score_contributions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The four weighted components of each entrant's manual expected score."""
     return features.score_contributions(Lakehouse(spark, tables_dir).entrant_features)
+
+
+def feature_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per event and model feature, how far current entrants differ from the training rows."""
+    lake = Lakehouse(spark, tables_dir)
+    return features.feature_drift(lake.training, lake.entrant_features, lake.cfg)
