@@ -16,7 +16,7 @@ from math import comb
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fairway.llm.components import connected_components
@@ -31,7 +31,8 @@ class NearSettings:
 
     Paths are ``depth`` tokens long, and there are as many trees as it takes for a pair at the threshold to meet
     in one of them with probability ``recall``.  Nodes above ``node_rows`` form one loose group each, because
-    branching again would part similar documents.  Loose groups are confirmed in blocks of ``block_rows`` documents.
+    branching again would part similar documents.  Loose groups are confirmed in blocks of about ``block_rows``
+    documents, or fewer where these hold more than ``block_shingles`` shingles.
     """
 
     shingle_words: int = 5
@@ -41,6 +42,7 @@ class NearSettings:
     depth: int = 5
     node_rows: int = 512
     block_rows: int = 500
+    block_shingles: int = 1_000_000
     loose_margin: float = 0.22
 
     @property
@@ -170,6 +172,50 @@ def _confirm(settings: NearSettings):
     return confirm
 
 
+def _confirmed_links(docs: DataFrame, members: DataFrame, settings: NearSettings) -> DataFrame:
+    """Confirmed links (a, b) within each group of ``members`` (doc_id, component_id, n_shingles, open).
+
+    The group's documents are dealt to blocks, and pairs of blocks are compared.  Every open document meets all
+    others of its group; documents that are not open do not meet each other.
+    """
+
+    def blocks(some: Column) -> Column:
+        rows, shingles = F.count_if(some) / settings.block_rows, F.sum(F.when(some, F.col("n_shingles"))) / settings.block_shingles
+        return F.ceil(F.greatest(rows, shingles)).cast("int")
+
+    sizes = cut_lineage(members.groupBy("component_id").agg(blocks(F.col("open")).alias("opened"), blocks(~F.col("open")).alias("closed")))
+    number = F.xxhash64("doc_id")
+    block = F.when(F.col("open"), F.pmod(number, F.col("opened"))).otherwise(F.col("opened") + F.pmod(number, F.col("closed")))
+    met = F.when(F.col("open"), F.col("opened") + F.col("closed")).otherwise(F.col("opened"))
+    other = F.explode(F.sequence(F.lit(0), met - 1)).alias("other")
+    dealt = members.join(sizes.where("opened > 0"), "component_id").select("doc_id", "component_id", block.cast("int").alias("block"), other)
+    dealt = dealt.select("doc_id", "component_id", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+    texts = with_ids(docs.select("doc_id", "text"), members).join(dealt, "doc_id")
+    return cut_lineage(texts.groupBy("component_id", "low", "high").applyInArrow(_confirm(settings), "a bigint, b bigint"))
+
+
+def _links_in_groups(docs: DataFrame, loose: DataFrame, settings: NearSettings) -> DataFrame:
+    """Links that connect whatever is linked within the groups of ``loose`` (doc_id, component_id, n_shingles).
+
+    All documents of a group first meet a block of it, chosen by hash.  In a group made from one template this
+    already connects nearly all, so that only the documents left apart from the largest part are compared with the rest.
+    """
+    sizes = loose.groupBy("component_id").agg(F.count("*").alias("held"))
+    parts = F.ceil(F.col("held") / settings.block_rows)
+    members = loose.join(sizes, "component_id").withColumn("open", F.pmod(F.xxhash64("doc_id", F.lit("first")), parts) == 0)
+    members = cut_lineage(members)
+    links = _confirmed_links(docs, members.drop("held"), settings)
+
+    large = members.where(F.col("held") > settings.block_rows).drop("held", "open")
+    reached = connected_components(links.join(large.select(F.col("doc_id").alias("a")), "a", "left_semi"))
+    large = large.join(reached.withColumnRenamed("component_id", "part"), "doc_id", "left").withColumn("part", F.coalesce("part", "doc_id"))
+    large = cut_lineage(large)
+    held = large.groupBy("component_id", "part").agg(F.count("*").alias("held"))
+    largest = held.groupBy("component_id").agg(F.max_by("part", F.struct("held", "part")).alias("largest"))
+    apart = large.join(largest, "component_id").select("doc_id", "component_id", "n_shingles", (F.col("part") != F.col("largest")).alias("open"))
+    return links.union(_confirmed_links(docs, cut_lineage(apart), settings))
+
+
 def near_groups(docs: DataFrame, settings: NearSettings = NearSettings()) -> DataFrame:
     """Groups of linked documents among ``docs`` (doc_id, text).
 
@@ -181,16 +227,9 @@ def near_groups(docs: DataFrame, settings: NearSettings = NearSettings()) -> Dat
     filled = sketches.where("n_shingles > 0")
     sets = cut_lineage(filled.groupBy("key", "n_shingles").agg(F.min("doc_id").alias("first")))
     firsts = filled.join(sets.select(F.col("first").alias("doc_id")), "doc_id").select("doc_id", "tokens")
-    loose = cut_lineage(connected_components(_loose_links(cut_lineage(firsts), settings)))
-
-    blocks = loose.groupBy("component_id").agg(F.ceil(F.count("*") / settings.block_rows).cast("int").alias("blocks"))
-    block = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    members = loose.join(cut_lineage(blocks), "component_id").select("doc_id", "component_id", block.alias("block"), other.alias("other"))
-    members = members.select("doc_id", "component_id", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
-    texts = with_ids(docs.select("doc_id", "text"), loose).join(members, "doc_id")
-    confirmed = texts.groupBy("component_id", "low", "high").applyInArrow(_confirm(settings), "a bigint, b bigint")
-    groups = connected_components(cut_lineage(confirmed)).withColumnRenamed("doc_id", "first")
+    loose = connected_components(_loose_links(cut_lineage(firsts), settings))
+    loose = cut_lineage(loose.join(sets.select(F.col("first").alias("doc_id"), "n_shingles"), "doc_id"))
+    groups = connected_components(_links_in_groups(docs, loose, settings)).withColumnRenamed("doc_id", "first")
 
     first = sketches.join(sets, ["key", "n_shingles"], "left").join(cut_lineage(groups), "first", "left")
     return first.select("doc_id", "n_shingles", F.coalesce("component_id", "first", "doc_id").alias("component_id"))

@@ -162,6 +162,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = 4096, e
 
     @F.arrow_udf("sequence_id: bigint, offset: bigint")
     def place(lengths: pa.Array, numbers: pa.Array) -> pa.Array:
+        _encoder.cache_clear()  # all texts are encoded by now, and later jobs may need the worker's memory
         lengths, numbers = lengths.to_numpy(), numbers.to_numpy()
         at = np.searchsorted(runs[:, 0] << 48 | runs[:, 1], lengths << 48 | numbers, side="right") - 1
         columns = [runs[at, 2] + numbers - runs[at, 1], runs[at, 3]]
