@@ -1,11 +1,12 @@
 """Remove passages that repeat across documents, found by level-wise doubling of word windows.
 
-The first level looks at windows of half the passage length.  Of every run of windows that one passage can hold
-it takes the one with the smallest hash, so that equal passages always show the same windows while only a few
-per cent of all positions are looked at.  Only windows that repeat in another document are extended, by half the
-passage length to the left and to the right.  Where the extended window repeats as well, so do all passages in
-it.  Where it differs, every passage of full length around the window is compared.  Hashes and positions are
-shuffled; texts move only for documents with a repeated window.
+The first level looks at windows of a quarter of the passage length.  Of every run of windows that one passage can
+hold it takes the one with the smallest hash, so that equal passages always show the same windows while only a few
+per cent of all positions are looked at.  Only where a window repeats in another document are windows of twice its
+length looked at, and so on, until no window repeats or the next length is the passage's own.  Windows of half that
+length are extended to both sides by as much as a passage around them can hold.  Where the extended window repeats as
+well, so do all passages in it.  Where it differs, every passage of full length around the window is compared.  Hashes
+and positions are shuffled; texts move only for documents with a repeated window.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fairway.llm.selection import with_ids
+from fairway.llm.selection import one_row_per_id, with_ids
 from fairway.llm.words import mix, window_hashes, word_hashes
 from fairway.session import cut_lineage
 
@@ -51,9 +52,13 @@ def _window_lists(hashes: list[np.ndarray], places: list[np.ndarray]) -> pa.Arra
     return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(columns, names=["hash", "place"]))
 
 
-def _first_level(window: int):
-    """Word count, digest of the words joined by single spaces, and the chosen half-length windows."""
-    half = window // 2
+def window_lengths(window: int) -> list[int]:
+    """Lengths of the levels below ``window``: its quarter and its half."""
+    return [length for length in (window // 4, window // 2) if length]
+
+
+def _first_level(length: int, window: int):
+    """Word count, digest of the words joined by single spaces, and the chosen windows of ``length`` words."""
 
     @F.arrow_udf(f"struct<n_words: bigint, digest: binary, windows: {WINDOWS}>")
     def level(texts: pa.Array) -> pa.Array:
@@ -61,9 +66,9 @@ def _first_level(window: int):
         for part in word_hashes(texts):
             for start, end in zip(part.bounds[:-1], part.bounds[1:], strict=True):
                 counts.append(int(end - start))
-                halves = mix(window_hashes(part.hashes[start:end], half))
-                places.append(chosen_windows(halves, window - half + 1))
-                hashes.append(halves[places[-1]])
+                short = mix(window_hashes(part.hashes[start:end], length))
+                places.append(chosen_windows(short, window - length + 1))
+                hashes.append(short[places[-1]])
         digests = [hashlib.sha256(b" ".join((text.as_py() or "").encode().split())).digest() for text in texts]
         columns = [pa.array(counts, pa.int64()), pa.array(digests, pa.binary()), _window_lists(hashes, places)]
         return pa.StructArray.from_arrays(columns, names=["n_words", "digest", "windows"])
@@ -71,6 +76,24 @@ def _first_level(window: int):
     return level
 
 
+def _longer_level(before: int, length: int, window: int):
+    """The chosen windows of ``length`` words that share a passage with a repeated window of ``before`` words."""
+
+    @F.arrow_udf(WINDOWS)
+    def level(texts: pa.Array, repeated: pa.Array) -> pa.Array:
+        hashes, places = [], []
+        for part in word_hashes(texts):
+            for row, (start, end) in enumerate(zip(part.bounds[:-1], part.bounds[1:], strict=True), part.first):
+                longer = mix(window_hashes(part.hashes[start:end], length))
+                at, chosen = repeated[row].values.field("place").to_numpy(), chosen_windows(longer, window - length + 1)
+                near = _covered(at + before - window, at + window - length + 1, len(longer))
+                places.append(chosen[near[chosen]])
+                hashes.append(longer[places[-1]])
+        return _window_lists(hashes, places)
+
+    return level
+
+
 def _extended_level(window: int):
     """The repeated half-length windows with the hash of all that full-length windows around them can hold."""
     half, rest = window // 2, window - window // 2
@@ -91,18 +114,23 @@ def _extended_level(window: int):
 
 
 def _full_level(window: int):
-    """All full-length windows that hold one of the half-length windows at ``places``."""
+    """All full-length windows that hold one of the half-length windows at ``places``, with a second hash."""
 
-    @F.arrow_udf(WINDOWS)
+    @F.arrow_udf("array<struct<hash: bigint, check: bigint, place: int>>")
     def level(texts: pa.Array, halves: pa.Array) -> pa.Array:
-        hashes, places = [], []
+        hashes, checks, places = [], [], []
         for part in word_hashes(texts):
             for row, (start, end) in enumerate(zip(part.bounds[:-1], part.bounds[1:], strict=True), part.first):
                 full = mix(window_hashes(part.hashes[start:end], window))
+                second = window_hashes(mix(part.hashes[start:end] + np.uint64(1)), window)
                 at = halves[row].values.to_numpy()
                 places.append(np.flatnonzero(_covered(at - (window - window // 2), at + 1, len(full))))
                 hashes.append(full[places[-1]])
-        return _window_lists(hashes, places)
+                checks.append(second[places[-1]])
+        windows = _window_lists(hashes, places)
+        check = pa.array(np.concatenate([np.empty(0, dtype=np.uint64), *checks]).view(np.int64))
+        columns = [windows.values.field("hash"), check, windows.values.field("place")]
+        return pa.ListArray.from_arrays(windows.offsets, pa.StructArray.from_arrays(columns, names=["hash", "check", "place"]))
 
     return level
 
@@ -134,17 +162,25 @@ def _without_ranges():
     return without
 
 
+def _repeated_windows(windows: DataFrame) -> DataFrame:
+    """The ``windows`` (doc_id, hash, place) that several documents hold, as one list for each document."""
+    shared = windows.groupBy("hash").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high").select("hash")
+    held = windows.join(cut_lineage(shared), "hash")
+    return cut_lineage(held.groupBy("doc_id").agg(F.collect_list(F.struct("hash", "place")).alias("halves")))
+
+
 def repeated_ranges(docs: DataFrame, first: DataFrame, window: int) -> DataFrame:
     """Ranges of words of each document in windows that also start in a document with a smaller id.
 
-    ``first`` holds the chosen half-length windows of ``docs``.  Returns doc_id and ``ranges``.
+    ``first`` holds the chosen windows of the shortest length of ``docs``.  Returns doc_id and ``ranges``.
     """
     rest = window - window // 2
-    texts = docs.select("doc_id", "text")
-    halves = first.select("doc_id", F.explode("windows").alias("half")).select("doc_id", "half.*")
-    shared = halves.groupBy("hash").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high").select("hash")
-    zones = halves.join(cut_lineage(shared), "hash").groupBy("doc_id").agg(F.collect_list(F.struct("hash", "place")).alias("halves"))
-    zones = cut_lineage(zones)
+    texts, lengths = docs.select("doc_id", "text"), window_lengths(window)
+    zones = _repeated_windows(first.select("doc_id", F.explode("windows").alias("half")).select("doc_id", "half.*"))
+    for before, length in zip(lengths[:-1], lengths[1:], strict=True):
+        longer = _longer_level(before, length, window)("text", "halves").alias("windows")
+        found = cut_lineage(with_ids(texts, zones).join(zones, "doc_id").select("doc_id", longer))
+        zones = _repeated_windows(found.select("doc_id", F.explode("windows").alias("half")).select("doc_id", "half.*"))
 
     extended = with_ids(texts, zones).join(zones, "doc_id").select("doc_id", _extended_level(window)("text", "halves").alias("halves"))
     extended = cut_lineage(extended).select("doc_id", F.explode("halves").alias("half")).select("doc_id", "half.*")
@@ -157,8 +193,8 @@ def repeated_ranges(docs: DataFrame, first: DataFrame, window: int) -> DataFrame
     places = cut_lineage(judged.where("not repeats").groupBy("doc_id").agg(F.collect_list("place").alias("places")))
     full = with_ids(texts, places).join(places, "doc_id").select("doc_id", F.explode(_full_level(window)("text", "places")).alias("full"))
     full = full.select("doc_id", "full.*")
-    low = full.groupBy("hash").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high").select("hash", "low")
-    single = full.join(cut_lineage(low), "hash").where("low < doc_id").select("doc_id", F.col("place").alias("start"), (F.col("place") + window).alias("end"))
+    low = full.groupBy("hash", "check").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
+    single = full.join(cut_lineage(low.drop("high")), ["hash", "check"]).where("low < doc_id").select("doc_id", F.col("place").alias("start"), (F.col("place") + window).alias("end"))
     return whole.union(single).groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("ranges"))
 
 
@@ -168,8 +204,11 @@ def remove_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
     Returns one row per document: doc_id, n_words, n_removed, ``digest`` (SHA-256 of the kept words joined by
     single spaces) and ``kept_text`` (null where nothing was removed, so that whole texts are not copied).
     Windows are judged on the input.  Null and short texts have no windows; an empty table gives an empty result.
+    Of several rows with the same doc_id the one with the smallest text counts.
     """
-    first = cut_lineage(docs.select("doc_id", _first_level(window)("text").alias("first")).select("doc_id", "first.*"))
+    docs = one_row_per_id(docs.select("doc_id", "text"))
+    level = _first_level(window_lengths(window)[0], window)
+    first = cut_lineage(docs.select("doc_id", level("text").alias("first")).select("doc_id", "first.*"))
     ranges = cut_lineage(repeated_ranges(docs, first, window))
     texts = with_ids(docs.select("doc_id", "text"), ranges).join(ranges, "doc_id")
     changed = texts.select("doc_id", _without_ranges()("text", "ranges").alias("rest")).select("doc_id", "rest.*")

@@ -67,6 +67,17 @@ def test_near_groups_match_all_pairs(spark, rows):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == {i: (len(sets[i]), component[i]) for i in sets}
 
 
+def test_near_groups_of_a_template_span_blocks(spark):
+    # Two templates share half their words, so all texts are compared but only those of one template are linked.
+    common, docs = [f"c{j}" for j in range(120)], []
+    for i in range(160):
+        own = [f"t{i % 4 == 0}x{j}" for j in range(90)]
+        docs.append((i, " ".join([*common, *own, *(f"o{i}x{j}" for j in range(10))])))
+    settings = near_dedup.NearSettings(shingle_words=1, node_rows=8, block_rows=20, block_shingles=2500, loose_margin=0.5)
+    found = near_dedup.near_groups(spark.createDataFrame(docs, TEXT), settings).collect()
+    assert {r.doc_id: r.component_id for r in found} == {i: int(i % 4 != 0) for i in range(160)}
+
+
 def test_near_groups_keep_single_links_in_crowds(spark):
     # Each text of the crowd has one near copy that is similar to no other text.
     docs = []
@@ -94,6 +105,13 @@ def test_repeats_match_all_windows(spark, rows):
     assert sum(removed for _, removed, _ in expected.values()) > 1000
 
 
+def test_repeats_of_rows_delivered_twice(spark):
+    passage, own = " ".join(f"p{i}" for i in range(60)), " ".join(f"q{i}" for i in range(70))
+    given = [(1, passage), (1, passage), (2, f"a {passage} b"), (2, f"a {passage} b"), (3, own), (3, f"z {own}"), (4, None), (4, None)]
+    found = substring_dedup.remove_repeats(spark.createDataFrame(given, TEXT)).collect()
+    assert sorted((r.doc_id, r.n_words, r.n_removed) for r in found) == [(1, 60, 0), (2, 62, 60), (3, 70, 0), (4, 0, 0)]
+
+
 def test_window_hashes_do_not_depend_on_place():
     words = np.arange(1, 200, dtype=np.uint64)
     again = np.concatenate([words[5:9], words])
