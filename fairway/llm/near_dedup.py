@@ -207,6 +207,8 @@ def _links_in_groups(docs: DataFrame, loose: DataFrame, settings: NearSettings)
     links = _confirmed_links(docs, members.drop("held"), settings)
 
     large = members.where(F.col("held") > settings.block_rows).drop("held", "open")
+    if large.isEmpty():  # every document has met all others of its group
+        return links
     reached = connected_components(links.join(large.select(F.col("doc_id").alias("a")), "a", "left_semi"))
     large = large.join(reached.withColumnRenamed("component_id", "part"), "doc_id", "left").withColumn("part", F.coalesce("part", "doc_id"))
     large = cut_lineage(large)

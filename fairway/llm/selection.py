@@ -39,5 +39,7 @@ def without_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
 def one_row_per_id(docs: DataFrame) -> DataFrame:
     """``docs`` (doc_id, text) with one row for each doc_id, the one with the smallest text; only repeated rows are shuffled."""
     repeated = cut_lineage(docs.groupBy("doc_id").count().where("count > 1").select("doc_id"))
+    if repeated.isEmpty():
+        return docs
     once = with_ids(docs, repeated).join(repeated, "doc_id").groupBy("doc_id").agg(F.min("text").alias("text"))
     return without_ids(docs, repeated).unionByName(once)
