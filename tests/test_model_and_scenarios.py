@@ -137,6 +137,17 @@ def test_expanded_scenarios_have_the_stated_moments(spark):
     assert table.exceptAll(again).count() == 0
 
 
+def test_expansion_of_few_rows_is_spread_over_the_cluster(spark):
+    params = _params(spark, [(1, model, i, 0.1 * i, 2.5) for i in range(20) for model in ("manual", "other")]).coalesce(1)
+    table = scenarios.expand_scenarios(params, 1050, 5)
+    shares = [r["count"] for r in table.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(shares) == 2 * 20 * 1050 and len(shares) > 4 and max(shares) < sum(shares) / 4
+    assert table.select("model_type", "trial", "player_id").distinct().count() == sum(shares)
+    assert table.agg(F.min("trial"), F.max("trial")).first() == (1, 1050)
+    draws = table.groupBy("trial", "player_id").agg(F.count_distinct("round_scores").alias("n"))
+    assert draws.where("n > 1").count() == 0
+
+
 def test_memory_bound_changes_no_probability(spark):
     """A field is simulated a few trials at a time when it is large; the draws stay the same."""
     from fairway.config import Config, ForecastParams
