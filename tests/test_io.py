@@ -137,3 +137,9 @@ def test_out_of_fold_predictions_are_stored(spark, sf0001):
     root = scratch()
     rows = model.out_of_fold_predictions(spark, sf0001, root)
     assert read_current(spark, f"{root}/ridge_out_of_fold").count() == rows.count() > 0
+
+
+def test_each_partition_is_written_by_one_task(spark, tmp_path):
+    rows = spark.range(0, 400, 1, 8).selectExpr("id % 5 AS event_id", "id AS player_id")
+    assert replace_partitions(rows, f"{tmp_path}/results", ["event_id"]) == 400
+    assert len(list(tmp_path.glob("results/version=*/event_id=*/*.parquet"))) == 5
