@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import math
+import tracemalloc
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -148,6 +150,23 @@ def test_expansion_of_few_rows_is_spread_over_the_cluster(spark):
     assert draws.where("n > 1").count() == 0
 
 
+def test_trials_are_drawn_in_pieces_that_fit_a_cache():
+    """Speed depends on it: 10,000 trials of a whole field at once are several times slower to sort and count."""
+    columns = ["event_id", "model_type", "after_round", "player_id", "trials", *scenarios.COUNTS]
+    field = pd.DataFrame({"event_id": 1, "model_type": "manual", "after_round": 0, "player_id": range(120), "mu": 0.0,
+                          "sigma": 2.5, "score": 0.0, "made_cut": False, "block": 0})
+    run = scenarios._simulate_block_fn(("event_id",), columns, 10_000, 3, DEFAULT)
+    run(field.head(3))
+    tracemalloc.start()
+    try:
+        counts = run(field)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert counts.wins.sum() == 10_000 and counts.top10.sum() == 100_000
+    assert peak < 3_000_000
+
+
 def test_memory_bound_changes_no_probability(spark):
     """A field is simulated a few trials at a time when it is large; the draws stay the same."""
     from fairway.config import Config, ForecastParams
