@@ -45,3 +45,11 @@ def test_unsettled_ratings_are_an_error(spark):
     with pytest.raises(ratings.NotSettledError):
         ratings.adjusted_ratings(spark.createDataFrame(scores(), ROUNDS), most_steps=2)
     assert ratings.adjusted_ratings(spark.createDataFrame([], ROUNDS)).count() == 0
+
+
+def test_no_step_passes_players_or_rounds_through_the_driver(spark):
+    played = spark.sql("SELECT id % 7 AS player_id, struct(id % 5 AS event_id) AS round FROM range(70)")
+    ways = spark.sql("SELECT id AS player_id, double(id) AS way FROM range(7)")
+    shared = ratings.shared_fields(played, ways)
+    assert {r.player_id: r.shared for r in shared.collect()} == {p: pytest.approx(30.0) for p in range(7)}
+    assert "Broadcast" not in shared._jdf.queryExecution().toString()
