@@ -167,6 +167,20 @@ def test_trials_are_drawn_in_pieces_that_fit_a_cache():
     assert peak < 3_000_000
 
 
+def test_tournaments_of_a_task_share_its_draws():
+    """Drawing takes half of the time of a single tournament; its counts do not depend on which others share the task."""
+    columns = ["event_id", "model_type", "after_round", "player_id", "trials", *scenarios.COUNTS]
+    fields = [pd.DataFrame({"event_id": event, "model_type": "manual", "after_round": 0, "player_id": range(size),
+                            "mu": [0.02 * i for i in range(size)], "sigma": 2.5, "score": 0.0, "made_cut": False, "block": 0})
+              for event, size in ((1, 60), (2, 60), (3, 9))]
+    run = scenarios._simulate_block_fn(("event_id",), columns, 2_100, 3, DEFAULT)
+    alone = pd.concat([run(field) for field in fields], ignore_index=True)
+    pd.testing.assert_frame_equal(run(pd.concat(fields)), alone)
+    assert (alone.groupby("event_id").wins.sum() == 2_100).all()
+    same = ["player_id", *scenarios.COUNTS]
+    assert alone[alone.event_id == 1][same].to_numpy().tolist() == alone[alone.event_id == 2][same].to_numpy().tolist()
+
+
 def test_memory_bound_changes_no_probability(spark):
     """A field is simulated a few trials at a time when it is large; the draws stay the same."""
     from fairway.config import Config, ForecastParams
