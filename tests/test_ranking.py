@@ -16,8 +16,9 @@ from tests.conftest import assert_frames_match, duck
 
 
 @pytest.fixture()
-def many_partitions(spark):
-    """Shuffle partitions stay apart, as they do for large inputs."""
+def many_partitions(spark, monkeypatch):
+    """Every group counts as large and shuffle partitions stay apart, as they do for large inputs."""
+    monkeypatch.setattr(ranking, "GROUP_ROWS", 0)
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     yield
     spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
@@ -34,6 +35,21 @@ def _rows(spark):
 
 
 def test_ranks_equal_window_ranks(spark, many_partitions):
+    _check_ranks(spark)
+
+
+def test_ranks_of_small_groups_equal_window_ranks(spark):
+    _check_ranks(spark)
+
+
+def test_small_groups_are_shuffled_once_for_all_their_ranks(spark, capsys):
+    df = _rows(spark)
+    ranked = ranking.with_average_ranks(df, "g", [("v", "a", True), ("n", "b", False)])
+    ranking.with_ordinal(ranked, "g", [("a", False), ("id", False)], "place").explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+
+
+def _check_ranks(spark):
     df = _rows(spark)
     group = Window.partitionBy("g")
     down, up = group.orderBy(F.col("v").desc_nulls_last()), group.orderBy(F.col("v").asc_nulls_last())
