@@ -66,6 +66,15 @@ def test_ridge_against_direct_solve(spark, sf001):
     assert checked > 0
 
 
+def test_ridge_fits_of_few_rows_are_spread_over_the_cluster(spark):
+    measures = [*DEFAULT.ridge.features, DEFAULT.ridge.target]
+    rows = [(event, 2020 + i % 3, i, *[float((i * i + i * j + event) % 11) for j in range(len(measures))])
+            for event in range(40) for i in range(12)]
+    solutions = ridge.ridge_solutions(spark.createDataFrame(rows, ["event_id", "season", "player_id", *measures]))
+    shares = [r["count"] for r in solutions.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(shares) == 40 * len(DEFAULT.ridge.alphas) * 4 and len(shares) > 4 and max(shares) < sum(shares) / 3
+
+
 def test_out_of_fold_rows_never_see_their_season(spark, sf001):
     lake = Lakehouse(spark, sf001)
     oof = lake.oof.toPandas()
